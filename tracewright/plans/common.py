@@ -5,8 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tracewright.sources import output_root, read_report, write_report
 
 
+def output_dest(spark: SparkSession, name: str) -> str:
+    """Folder for one named output of a job under the session's output root."""
+    return f"{output_root(spark)}/{name}"
+
+
 def report_dest(spark: SparkSession, name: str) -> str:
-    return f"{output_root(spark)}/reports/{name}"
+    return output_dest(spark, f"reports/{name}")
 
 
 def publish(spark: SparkSession, name: str, df: DataFrame, sort_by=None, dest=None,
