@@ -26,8 +26,9 @@ def event_log_dedup(spark: SparkSession, root: str, dest: str = None) -> DataFra
     """Writes the task-event log without exact repeats and returns the written table."""
     dest = dest or output_dest(spark, "clean/task_events")
     clean = ops.event_log_dedup(read_table(spark, root, "task_events"))
-    # Rebalance by shard: one writer per shard directory, large shards split by AQE.
-    clean.hint("rebalance", "shard").write.mode("overwrite").partitionBy("shard").parquet(dest)
+    # Rows of a shard go together, so each file covers few shards and a shard
+    # filter skips most row groups; AQE splits a large shard over several files.
+    clean.hint("rebalance", "shard").sortWithinPartitions("shard").write.mode("overwrite").parquet(dest)
     return spark.read.schema(clean.schema).parquet(dest)
 
 
