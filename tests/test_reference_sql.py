@@ -7,18 +7,20 @@ import os
 import pytest
 
 from tracewright.operators import (hygiene_sql, lifecycle_sql, machines_sql, scheduling_sql,
-                                   usage_sql)
-from tracewright.plans import hygiene, lifecycle, machines, scheduling, usage
+                                   timeline_sql, usage_sql)
+from tracewright.plans import hygiene, lifecycle, machines, scheduling, timeline, usage
 
 from oracle import duck, same_rows
 
 CASES = {
     "machine_removal_loss_report": (machines.machine_removal_loss_report,
                                     machines_sql.MACHINE_REMOVAL_LOSS_REPORT_SQL),
-    "machine_lifecycle_cpu": (machines.machine_lifecycle_cpu, machines_sql.MACHINE_LIFECYCLE_CPU_SQL),
+    "machine_lifecycle_cpu": (machines.machine_lifecycle_cpu,
+                              machines_sql.MACHINE_LIFECYCLE_CPU_SQL),
     "machine_lifecycle_memory": (machines.machine_lifecycle_memory,
                                  machines_sql.MACHINE_LIFECYCLE_MEMORY_SQL),
-    "cpu_loss_all_removals": (machines.cpu_loss_all_removals, machines_sql.CPU_LOSS_ALL_REMOVALS_SQL),
+    "cpu_loss_all_removals": (machines.cpu_loss_all_removals,
+                              machines_sql.CPU_LOSS_ALL_REMOVALS_SQL),
     "cpu_loss_maintenance": (machines.cpu_loss_maintenance, machines_sql.CPU_LOSS_MAINTENANCE_SQL),
     "cpu_loss_failures": (machines.cpu_loss_failures, machines_sql.CPU_LOSS_FAILURES_SQL),
     "memory_loss_maintenance": (machines.memory_loss_maintenance,
@@ -73,7 +75,8 @@ CASES = {
                                            usage_sql.FAILED_TASK_RESOURCE_LOSS_AS_CODED_SQL),
     "time_weighted_task_usage": (usage.time_weighted_task_usage,
                                  usage_sql.TIME_WEIGHTED_TASK_USAGE_SQL),
-    "failed_task_cpu_seconds": (usage.failed_task_cpu_seconds, usage_sql.FAILED_TASK_CPU_SECONDS_SQL),
+    "failed_task_cpu_seconds": (usage.failed_task_cpu_seconds,
+                                usage_sql.FAILED_TASK_CPU_SECONDS_SQL),
     "usage_after_failure": (usage.usage_after_failure, usage_sql.USAGE_AFTER_FAILURE_SQL),
     "request_vs_usage_by_class": (usage.request_vs_usage_by_class,
                                   usage_sql.REQUEST_VS_USAGE_BY_CLASS_SQL),
@@ -82,7 +85,8 @@ CASES = {
                                   usage_sql.TASK_USAGE_WITHOUT_EVENTS_SQL),
     "task_final_outcome_by_class": (lifecycle.task_final_outcome_by_class,
                                     lifecycle_sql.TASK_FINAL_OUTCOME_BY_CLASS_SQL),
-    "job_outcome_by_class": (lifecycle.job_outcome_by_class, lifecycle_sql.JOB_OUTCOME_BY_CLASS_SQL),
+    "job_outcome_by_class": (lifecycle.job_outcome_by_class,
+                             lifecycle_sql.JOB_OUTCOME_BY_CLASS_SQL),
     "task_wait_time_by_priority": (lifecycle.task_wait_time_by_priority,
                                    lifecycle_sql.TASK_WAIT_TIME_BY_PRIORITY_SQL),
     "task_runtime_by_outcome": (lifecycle.task_runtime_by_outcome,
@@ -100,6 +104,14 @@ CASES = {
     "late_row_audit": (hygiene.late_row_audit, hygiene_sql.LATE_ROW_AUDIT_SQL),
     "job_task_consistency": (hygiene.job_task_consistency, hygiene_sql.JOB_TASK_CONSISTENCY_SQL),
     "class_mismatch_tasks": (hygiene.class_mismatch_tasks, hygiene_sql.CLASS_MISMATCH_TASKS_SQL),
+    "machine_downtime_share": (timeline.machine_downtime_share,
+                               timeline_sql.MACHINE_DOWNTIME_SHARE_SQL),
+    "cluster_capacity_timeline": (timeline.cluster_capacity_timeline,
+                                  timeline_sql.CLUSTER_CAPACITY_TIMELINE_SQL),
+    "machine_capacity_history": (timeline.machine_capacity_history,
+                                 timeline_sql.MACHINE_CAPACITY_HISTORY_SQL),
+    "machine_hourly_utilization": (timeline.machine_hourly_utilization,
+                                   timeline_sql.MACHINE_HOURLY_UTILIZATION_SQL),
 }
 
 
