@@ -6,10 +6,9 @@ import os
 
 import pytest
 
-from tracewright.operators import (hygiene_sql, lifecycle_sql, machines_sql, scheduling_sql,
-                                   timeline_sql, usage_sql)
-from tracewright.plans import hygiene, lifecycle, machines, scheduling, timeline, usage
-
+from tracewright.operators import (attributes_sql, hygiene_sql, lifecycle_sql, machines_sql,
+                                   scheduling_sql, timeline_sql, usage_sql)
+from tracewright.plans import attributes, hygiene, lifecycle, machines, scheduling, timeline, usage
 from oracle import duck, same_rows
 
 CASES = {
@@ -112,6 +111,12 @@ CASES = {
                                  timeline_sql.MACHINE_CAPACITY_HISTORY_SQL),
     "machine_hourly_utilization": (timeline.machine_hourly_utilization,
                                    timeline_sql.MACHINE_HOURLY_UTILIZATION_SQL),
+    "machine_attribute_snapshot": (attributes.machine_attribute_snapshot,
+                                   attributes_sql.MACHINE_ATTRIBUTE_SNAPSHOT_SQL),
+    "constraint_matching_machines": (attributes.constraint_matching_machines,
+                                     attributes_sql.CONSTRAINT_MATCHING_MACHINES_SQL),
+    "unsatisfiable_constraint_tasks": (attributes.unsatisfiable_constraint_tasks,
+                                       attributes_sql.UNSATISFIABLE_CONSTRAINT_TASKS_SQL),
 }
 
 
