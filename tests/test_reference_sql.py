@@ -6,9 +6,10 @@ import os
 
 import pytest
 
-from tracewright.operators import (attributes_sql, hygiene_sql, lifecycle_sql, machines_sql,
-                                   scheduling_sql, timeline_sql, usage_sql)
-from tracewright.plans import attributes, hygiene, lifecycle, machines, scheduling, timeline, usage
+from tracewright.operators import (attributes_sql, hygiene_sql, ingest_sql, lifecycle_sql,
+                                   machines_sql, scheduling_sql, timeline_sql, usage_sql)
+from tracewright.plans import (attributes, hygiene, ingest, lifecycle, machines, scheduling,
+                               timeline, usage)
 from oracle import duck, same_rows
 
 CASES = {
@@ -117,6 +118,9 @@ CASES = {
                                      attributes_sql.CONSTRAINT_MATCHING_MACHINES_SQL),
     "unsatisfiable_constraint_tasks": (attributes.unsatisfiable_constraint_tasks,
                                        attributes_sql.UNSATISFIABLE_CONSTRAINT_TASKS_SQL),
+    "raw_shard_line_counts": (ingest.raw_shard_line_counts, ingest_sql.RAW_SHARD_LINE_COUNTS_SQL),
+    "ingest_rejected_lines": (ingest.ingest_rejected_lines, ingest_sql.INGEST_REJECTED_LINES_SQL),
+    "trace_shard_ingest": (ingest.trace_shard_ingest, ingest_sql.TRACE_SHARD_INGEST_SQL),
 }
 
 
