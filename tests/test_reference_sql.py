@@ -7,9 +7,11 @@ import os
 import pytest
 
 from tracewright.operators import (attributes_sql, hygiene_sql, ingest_sql, lifecycle_sql,
-                                   machines_sql, scheduling_sql, timeline_sql, usage_sql)
+                                   machines_sql, scheduling_sql, state_sql, timeline_sql,
+                                   usage_sql)
 from tracewright.plans import (attributes, hygiene, ingest, lifecycle, machines, scheduling,
-                               timeline, usage)
+                               state, timeline, usage)
+
 from oracle import duck, same_rows
 
 CASES = {
@@ -121,6 +123,8 @@ CASES = {
     "raw_shard_line_counts": (ingest.raw_shard_line_counts, ingest_sql.RAW_SHARD_LINE_COUNTS_SQL),
     "ingest_rejected_lines": (ingest.ingest_rejected_lines, ingest_sql.INGEST_REJECTED_LINES_SQL),
     "trace_shard_ingest": (ingest.trace_shard_ingest, ingest_sql.TRACE_SHARD_INGEST_SQL),
+    "machine_state_merge": (state.machine_state_merge, state_sql.MACHINE_STATE_MERGE_SQL),
+    "task_state_upsert": (state.task_state_upsert, state_sql.TASK_STATE_UPSERT_SQL),
 }
 
 
