@@ -6,11 +6,11 @@ import os
 
 import pytest
 
-from tracewright.operators import (attributes_sql, hygiene_sql, ingest_sql, lifecycle_sql,
-                                   machines_sql, scheduling_sql, state_sql, timeline_sql,
-                                   usage_sql)
-from tracewright.plans import (attributes, hygiene, ingest, lifecycle, machines, scheduling,
-                               state, timeline, usage)
+from tracewright.operators import (attributes_sql, export_sql, graph_sql, hygiene_sql, ingest_sql,
+                                   lifecycle_sql, machines_sql, scheduling_sql, state_sql,
+                                   timeline_sql, usage_sql)
+from tracewright.plans import (attributes, export, graph, hygiene, ingest, lifecycle, machines,
+                               scheduling, state, timeline, usage)
 
 from oracle import duck, same_rows
 
@@ -125,6 +125,8 @@ CASES = {
     "trace_shard_ingest": (ingest.trace_shard_ingest, ingest_sql.TRACE_SHARD_INGEST_SQL),
     "machine_state_merge": (state.machine_state_merge, state_sql.MACHINE_STATE_MERGE_SQL),
     "task_state_upsert": (state.task_state_upsert, state_sql.TASK_STATE_UPSERT_SQL),
+    "job_machine_components": (graph.job_machine_components, graph_sql.JOB_MACHINE_COMPONENTS_SQL),
+    "report_export": (export.report_export, export_sql.REPORT_EXPORT_SQL),
 }
 
 

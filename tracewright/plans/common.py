@@ -21,3 +21,25 @@ def publish(spark: SparkSession, name: str, df: DataFrame, sort_by=None, dest=No
     write_report(df, dest, fmt=fmt, sort_by=sort_by)
     return read_report(spark, dest, schema=df.schema if fmt != "parquet" else None,
                        fmt=fmt, sort_by=sort_by)
+
+
+def lineage_cutter(spark: SparkSession, run: str):
+    """A function ``cut(df, name)`` that materialises ``df`` and returns it with a
+    short lineage, for iterative jobs.
+
+    It checkpoints to the session's checkpoint folder (``spark.checkpoint.dir``)
+    when one is configured, and otherwise writes a Parquet table under the
+    output folder and reads it back.
+    """
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured and not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+
+    def cut(df: DataFrame, name: str) -> DataFrame:
+        if sc.getCheckpointDir():
+            return df.checkpoint(eager=True)
+        path = output_dest(spark, f"lineage/{run}/{name}")
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+    return cut
