@@ -55,16 +55,12 @@ def merge_batches(spark: SparkSession, dest: str, batches, partial, merge) -> Da
     return state
 
 
-def machine_state_merge(spark: SparkSession, root: str, days_per_batch: int = 7,
-                        dest: str = None) -> DataFrame:
-    """Merges machine events into a machine table, a few days of events per batch.
+def machine_batches(events: DataFrame, days_per_batch: int = 7) -> list:
+    """Numbered batches of machine events, ``days_per_batch`` days of the window each.
 
-    Batch k holds the rows whose time falls in its days of the window; rows
-    before the window go to the first batch and rows after it to the last.
+    Rows before the window go to the first batch and rows after it to the
+    last. Each batch is a time-range filter on the same scan.
     """
-    dest = dest or state_dest(spark, "machine_state", root)
-    events = read_table(spark, root, "machine_events",
-                        ["time", "machine_id", "event_type", "cpu_capacity", "memory_capacity"])
     span = days_per_batch * DAY
     n = -(-29 // days_per_batch)
     bounds = [WINDOW_START + k * span for k in range(1, n)]
@@ -76,8 +72,17 @@ def machine_state_merge(spark: SparkSession, root: str, days_per_batch: int = 7,
         if k < n - 1:
             cond = cond & (F.col("time") < bounds[k])
         batches.append((k, events.where(cond)))
-    state = merge_batches(spark, dest, batches, ops.machine_state_partial,
-                          ops.merge_machine_state)
+    return batches
+
+
+def machine_state_merge(spark: SparkSession, root: str, days_per_batch: int = 7,
+                        dest: str = None) -> DataFrame:
+    """Merges machine events into a machine table, a few days of events per batch."""
+    dest = dest or state_dest(spark, "machine_state", root)
+    events = read_table(spark, root, "machine_events",
+                        ["time", "machine_id", "event_type", "cpu_capacity", "memory_capacity"])
+    state = merge_batches(spark, dest, machine_batches(events, days_per_batch),
+                          ops.machine_state_partial, ops.merge_machine_state)
     return ops.machine_state_view(state)
 
 
