@@ -1,5 +1,7 @@
 """Helpers shared by the jobs."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tracewright.sources import output_root, read_report, write_report
@@ -10,6 +12,12 @@ def output_dest(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}"
 
 
+def input_dest(spark: SparkSession, name: str, root: str) -> str:
+    """Output folder of a job that keeps tables per input, distinct per input folder."""
+    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return output_dest(spark, f"{name}/{digest}")
+
+
 def report_dest(spark: SparkSession, name: str) -> str:
     return output_dest(spark, f"reports/{name}")
 

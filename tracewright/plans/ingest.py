@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracewright.operators import ingest as ops
-from tracewright.plans.common import output_dest
+from tracewright.plans.common import input_dest
 from tracewright.schema import CSV_TABLES
 from tracewright.sources import read_table
 
@@ -65,19 +65,20 @@ def load_shards(spark: SparkSession, lines: DataFrame, dest: str,
                      f"{dest}/quarantine", by=("source_table", "shard"))
     overwrite_shards(ops.ingest_counts(validated).coalesce(1), f"{dest}/ingest_counts",
                      by=("source_table", "shard"))
-    counts = spark.read.parquet(f"{dest}/ingest_counts")
-    return counts.select("source_table", F.col("shard").cast("int"), "lines", "accepted",
-                         "rejected")
+    # The counts of this run's shards, from the staged lines of this run only.
+    return ops.ingest_counts(spark.read.parquet(staging)).select(
+        "source_table", F.col("shard").cast("int"), "lines", "accepted", "rejected")
 
 
 def trace_shard_ingest(spark: SparkSession, root: str, dest: str = None,
                        required: dict = None) -> DataFrame:
     """Loads every raw shard of the input's shard_lines into typed tables.
 
-    ``dest`` defaults to ``trace`` under the session's output folder; the
+    ``dest`` defaults to a folder under ``trace`` in the session's output
+    folder, one per input folder; the
     typed tables are ``dest/<table>`` (partitioned by shard), rejected lines
     are in ``dest/quarantine`` and per-shard counts in ``dest/ingest_counts``.
     ``required`` maps a table to shard numbers that must be present.
     """
-    dest = dest or output_dest(spark, "trace")
+    dest = dest or input_dest(spark, "trace", root)
     return load_shards(spark, _lines(spark, root), dest, required)

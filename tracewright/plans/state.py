@@ -7,22 +7,19 @@ with the next batch; a batch whose snapshot was written but not recorded is
 merged again from the previous snapshot, so no batch is counted twice.
 """
 
-import hashlib
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracewright.operators import state as ops
-from tracewright.plans.common import output_dest
+from tracewright.plans.common import input_dest
 from tracewright.schema import DAY, WINDOW_START
 from tracewright.sources import read_shards, read_table
 
 
 def state_dest(spark: SparkSession, name: str, root: str) -> str:
     """Folder of one state table, distinct per input folder so inputs never mix."""
-    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    return output_dest(spark, f"state/{name}/{digest}")
+    return input_dest(spark, f"state/{name}", root)
 
 
 def last_merged_batch(spark: SparkSession, dest: str) -> int:
