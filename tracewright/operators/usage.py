@@ -47,8 +47,12 @@ def failed_task_resource_loss(task_usage: DataFrame, task_events: DataFrame,
     The per-task usage totals and per-task failure counts are both keyed by
     task, so the join needs no further shuffle of either side.
     """
-    failures = (task_events.where(F.col("event_type").isin(*FAILURE_EVENTS))
-                .groupBy(*TASK).agg(F.count_distinct("event_type").alias("k")))
+    # Distinct failure types per task as a sum of per-type flags: one aggregation
+    # and one shuffle, where a distinct count would need two.
+    et = F.col("event_type")
+    kinds = sum(F.max((et == code).cast("int")) for code in FAILURE_EVENTS)
+    failures = (task_events.where(et.isin(*FAILURE_EVENTS))
+                .groupBy(*TASK).agg(kinds.alias("k")))
     weight = F.col("k") if as_coded else F.lit(1)
     return (task_usage_totals(task_usage).join(failures, TASK)
             .agg(sum_or_zero(weight * F.col("cpu_total")).alias("cpu_lost"),
