@@ -1,6 +1,8 @@
 """Readers for trace tables (Parquet and raw CSV shards) and report sinks."""
 
 from tracewright.sources.tables import read_shards, read_table, table_path
+from tracewright.sources.raw import read_csv_shards, read_csv_table, shard_file_name
 from tracewright.sources.sinks import output_root, read_report, write_report
 
-__all__ = ["read_shards", "read_table", "table_path", "output_root", "read_report", "write_report"]
+__all__ = ["read_csv_shards", "read_csv_table", "read_shards", "read_table", "shard_file_name",
+           "table_path", "output_root", "read_report", "write_report"]
