@@ -85,3 +85,14 @@ def test_task_state_upsert_matches_whole_table(spark, scratch_dir, data_dir):
     again = state.task_state_upsert(spark, root, shards_per_batch=125, dest=f"{scratch_dir}/a")
     assert same_rows(again.collect(), a.collect())
     assert os.path.isdir(f"{scratch_dir}/a/_progress")
+
+
+def test_session_merge_rules():
+    from tracewright.streaming.sessions import GAP, _merge
+    # Made-up submissions: a gap of exactly GAP stays in the session, a larger one splits it,
+    # and a late row between two sessions merges them.
+    merged = _merge([], [(0, 1), (GAP, 2), (3 * GAP, 3)])
+    assert [(s, e, n, len(j)) for s, e, n, j, _ in merged] == [(0, GAP, 2, 2),
+                                                               (3 * GAP, 3 * GAP, 1, 1)]
+    late = _merge([(s, e, n, list(j)) for s, e, n, j, _ in merged], [(2 * GAP, 1)])
+    assert [(s, e, n, len(j), t) for s, e, n, j, t in late] == [(0, 3 * GAP, 4, 3, True)]

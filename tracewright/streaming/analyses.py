@@ -10,10 +10,12 @@ and watermarks work on it directly.
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tracewright.functions import count_where, in_window, pct, sum_or_zero
 from tracewright.operators import ingest
 from tracewright.schema import CSV_TABLES, EVICT, HOUR, KILL_OR_EVICT_EVENTS, SUBMIT, WINDOW_START
+from tracewright.streaming import sessions
 from tracewright.streaming.sinks import (append_files, publish_complete, publish_updates,
                                          read_updates)
 
@@ -96,28 +98,46 @@ def stream_user_submit_sessions(job_events: DataFrame, dest: str,
     """Bursts of job submissions per user: a gap over 30 minutes starts a new session.
 
     SUBMIT rows with a user and a real time, exact repeats once (the repeat
-    check is bounded by the watermark). A session window ends one microsecond
-    after 30 minutes past its last submission, so a gap of exactly 30 minutes
-    stays in the session; late rows join or merge sessions. Spark emits
-    session windows in append or complete mode only; complete mode is used so
-    that the published table always holds every session, open ones included.
-    ``jobs`` counts the distinct job ids collected for a session.
+    check is bounded by the watermark). Each user's open sessions are kept by
+    :func:`tracewright.streaming.sessions.update_sessions`; every batch
+    publishes the sessions it changed, and late rows (within
+    :data:`LATENESS`) join or merge sessions. The current result is the
+    newest version of each session, without sessions merged into a bigger one.
     """
     submits = (job_events
                .where((F.col("event_type") == SUBMIT) & F.col("user_name").isNotNull()
                       & in_window("time"))
                .withColumn("ts", event_time())
                .withWatermark("ts", LATENESS)
-               .dropDuplicates())
-    sessions = (submits
-                .groupBy("user_name",
-                         F.session_window("ts", "30 minutes 1 microsecond").alias("s"))
-                .agg(F.min("time").alias("session_start"), F.max("time").alias("session_end"),
-                     F.count(F.lit(1)).alias("submits"),
-                     F.size(F.collect_set("job_id")).cast("bigint").alias("jobs"))
-                .select("user_name", "session_start", "session_end", "submits", "jobs"))
-    publish_complete(sessions, f"{dest}/result", f"{dest}/checkpoint", until_done)
-    return job_events.sparkSession.read.parquet(f"{dest}/result")
+               .dropDuplicates()
+               .select("user_name", "time", "job_id", "ts"))
+    changed = (submits.groupBy("user_name").applyInPandasWithState(
+        sessions.update_sessions, sessions.OUTPUT_SCHEMA, sessions.STATE_SCHEMA, "update",
+        GroupStateTimeout.EventTimeTimeout))
+    publish_updates(changed, f"{dest}/result", f"{dest}/checkpoint", until_done)
+    current = read_updates(job_events.sparkSession, f"{dest}/result",
+                           ["user_name", "session_start"])
+    return _drop_merged_sessions(current)
+
+
+def _drop_merged_sessions(sessions: DataFrame) -> DataFrame:
+    """Removes published sessions that a later row merged into a bigger one.
+
+    A session that grew keeps or changes its start; an older, smaller version
+    lying inside a newer session of the same user is superseded. Sessions of
+    one user never overlap, so the anti join pairs a session only with the
+    few sessions of its user that contain it.
+    """
+    s = sessions.alias("s")
+    b = sessions.alias("b")
+    inside = ((F.col("s.user_name") == F.col("b.user_name"))
+              & (F.col("b.session_start") <= F.col("s.session_start"))
+              & (F.col("b.session_end") >= F.col("s.session_end"))
+              & ((F.col("b.session_start") != F.col("s.session_start"))
+                 | (F.col("b.session_end") != F.col("s.session_end"))
+                 | (F.col("b.submits") > F.col("s.submits"))))
+    return (s.join(b, inside, "left_anti")
+            .select("user_name", "session_start", "session_end", "submits", "jobs"))
 
 
 def stream_task_event_dedup(task_events: DataFrame, dest: str,

@@ -1,0 +1,77 @@
+"""Per-user submission sessions kept by a custom stateful operator.
+
+Spark's session windows emit only in append or complete mode. To publish
+every session, open ones included, while keeping state small, each user's
+state holds only its open sessions: start, end, submissions and the set of
+job ids of each. A batch merges the user's new submissions into them
+(sessions closer than the gap join), emits every session it touched, and
+drops sessions the watermark has passed, since no later row can reach them.
+"""
+
+import sys
+from typing import Iterator, Tuple
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+# Ship this module's functions to the Python workers by value, so executors
+# need no copy of the package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+GAP = 1_800_000_000  # microseconds; a larger gap starts a new session
+
+OUTPUT_SCHEMA = ("user_name string, session_start long, session_end long, submits long, "
+                 "jobs long")
+STATE_SCHEMA = ("starts array<long>, ends array<long>, submits array<long>, "
+                "jobs array<array<long>>")
+
+
+def _merge(sessions, rows):
+    """Adds (time, job) rows to a list of [start, end, submits, jobs] sessions and
+    merges sessions whose gap is at most GAP. Returns the sorted list and the
+    indices of sessions that changed."""
+    items = [(s, e, n, set(j), False) for s, e, n, j in sessions]
+    for t, job in rows:
+        items.append((t, t, 1, {job}, True))
+    items.sort(key=lambda x: (x[0], x[1]))
+    merged = []
+    for s, e, n, jobs, touched in items:
+        if merged and s - merged[-1][1] <= GAP:
+            ms, me, mn, mj, mt = merged[-1]
+            merged[-1] = (ms, max(me, e), mn + n, mj | jobs, mt or touched)
+        else:
+            merged.append((s, e, n, set(jobs), touched))
+    return merged
+
+
+def update_sessions(key: Tuple, batches: Iterator[pd.DataFrame],
+                    state: GroupState) -> Iterator[pd.DataFrame]:
+    """applyInPandasWithState function, keyed by user_name."""
+    user = key[0]
+    if state.hasTimedOut:
+        state.remove()
+        return
+    open_sessions = []
+    if state.exists:
+        starts, ends, submits, jobs = state.get
+        open_sessions = [(s, e, n, list(j)) for s, e, n, j in zip(starts, ends, submits, jobs)]
+    rows = []
+    for pdf in batches:
+        rows.extend(zip(pdf["time"].tolist(), pdf["job_id"].tolist()))
+    merged = _merge(open_sessions, rows)
+    changed = [m for m in merged if m[4]]
+    if changed:
+        yield pd.DataFrame({"user_name": [user] * len(changed),
+                            "session_start": [m[0] for m in changed],
+                            "session_end": [m[1] for m in changed],
+                            "submits": [m[2] for m in changed],
+                            "jobs": [len(m[3]) for m in changed]})
+    watermark = state.getCurrentWatermarkMs() * 1000
+    still_open = [m for m in merged if m[1] + GAP >= watermark]
+    if still_open:
+        state.update(([m[0] for m in still_open], [m[1] for m in still_open],
+                      [m[2] for m in still_open], [sorted(m[3]) for m in still_open]))
+        state.setTimeoutTimestamp(max(m[1] for m in still_open) // 1000 + GAP // 1000 + 1)
+    else:
+        state.remove()
