@@ -72,7 +72,8 @@ TASK_RESUBMISSION_CHAINS_SQL = f"""
   g AS (SELECT *, k - sum(link) OVER (PARTITION BY job_id, task_index ORDER BY k
                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS grp
         FROM l),
-  r AS (SELECT job_id, task_index, coalesce(grp, 1) AS grp, count(*) AS chain FROM g GROUP BY 1, 2, 3)
+  r AS (SELECT job_id, task_index, coalesce(grp, 1) AS grp, count(*) AS chain
+        FROM g GROUP BY 1, 2, 3)
   SELECT job_id, task_index, sum(chain)::BIGINT AS attempts, max(chain) AS longest_chain
   FROM r GROUP BY 1, 2
 """

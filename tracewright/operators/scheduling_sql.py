@@ -53,8 +53,9 @@ TASK_CLASS_DISTRIBUTION_AS_CODED_SQL = _DISTRIBUTION.format(
 JOB_CLASS_DISTRIBUTION_SQL = _DISTRIBUTION.format(
     cols="job_id", table="job_events", where="", source="") + " ORDER BY 1"
 SHARD_CLASS_DISTRIBUTION_SQL = (
-    "SELECT * FROM (" + _DISTRIBUTION.format(cols="job_id", table="task_events", where=" WHERE shard = 190",
-                         source="'task' AS source, ")
+    "SELECT * FROM (" + _DISTRIBUTION.format(cols="job_id", table="task_events",
+                                             where=" WHERE shard = 190",
+                                             source="'task' AS source, ")
     + ") UNION ALL SELECT * FROM ("
     + _DISTRIBUTION.format(cols="job_id", table="job_events", where=" WHERE shard = 0",
                            source="'job' AS source, ") + ")")

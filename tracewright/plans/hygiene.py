@@ -28,7 +28,8 @@ def event_log_dedup(spark: SparkSession, root: str, dest: str = None) -> DataFra
     clean = ops.event_log_dedup(read_table(spark, root, "task_events"))
     # Rows of a shard go together, so each file covers few shards and a shard
     # filter skips most row groups; AQE splits a large shard over several files.
-    clean.hint("rebalance", "shard").sortWithinPartitions("shard").write.mode("overwrite").parquet(dest)
+    (clean.hint("rebalance", "shard").sortWithinPartitions("shard")
+     .write.mode("overwrite").parquet(dest))
     return spark.read.schema(clean.schema).parquet(dest)
 
 
