@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracewright.llm.bitfilter import bit_filter, in_filter
 from tracewright.sources.stored import store
 
 WINDOW_WORDS = 10
@@ -73,27 +74,6 @@ def item_windows(benchmark: DataFrame, window_words: int, shingle_words: int) ->
             .mapInArrow(run, "item_id string, window string, size int, shingles array<long>"))
 
 
-def bit_filter(keys: DataFrame) -> np.ndarray:
-    """A bit for the first ``FILTER_BITS`` bits of each key, as 64-bit blocks.
-
-    What reaches Spark's driver is at most ``2 ** FILTER_BITS`` bits, whatever the input.
-    """
-    place = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    blocks = (keys.select(F.shiftright(place, 6).alias("block"),
-                          F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - FILTER_BITS}) & 63 as int))")
-                          .alias("bits"))
-              .groupBy("block").agg(F.bit_or("bits").alias("bits")).toArrow())
-    found = np.zeros(1 << FILTER_BITS - 6, np.uint64)
-    found[blocks["block"].to_numpy()] = blocks["bits"].to_numpy().view(np.uint64)
-    return found
-
-
-def in_filter(found: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The positions of the keys whose bit is set."""
-    place = keys >> np.uint64(64 - FILTER_BITS)
-    return np.nonzero(found[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1))[0]
-
-
 def corpus_counts(docs: DataFrame, wanted, sizes: list[int]) -> DataFrame:
     """``key, n``: how often the shingles that pass the filter occur in all documents."""
     def run(batches):
@@ -162,11 +142,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WIN
     windows = store(item_windows(benchmark, window_words, shingle_words).distinct())
     sizes = [r["size"] for r in windows.select("size").distinct().collect()]
     shingles = windows.select("window", F.posexplode("shingles").alias("offset", "key"))
-    counts = corpus_counts(docs, spark.sparkContext.broadcast(bit_filter(shingles)), sizes)
+    counts = corpus_counts(docs, spark.sparkContext.broadcast(bit_filter(shingles, FILTER_BITS)), sizes)
     rarest = store(shingles.join(counts, "key").groupBy("window")
                    .agg(F.min(F.struct("n", "key", "offset")).alias("rarest"))
                    .select("window", "rarest.key", "rarest.offset"))
-    read = store(lookups(docs, spark.sparkContext.broadcast(bit_filter(rarest)), sizes, window_words))
+    read = store(lookups(docs, spark.sparkContext.broadcast(bit_filter(rarest, FILTER_BITS)), sizes, window_words))
 
     places = read.select("row", F.explode("places").alias("p")).select("row", "p.*")
     start = F.col("at") - F.col("offset")
