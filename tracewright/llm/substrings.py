@@ -63,11 +63,9 @@ def run_hashes(docs: DataFrame, run_sentences: int, run_words: int) -> DataFrame
     """``key``: a 64-bit hash of each run of each document."""
     def run(batches):
         for batch in batches:
-            for text in batch.column("text").cast(pa.binary()):
-                keys = [xxhash.xxh3_64_intdigest(content) for _, _, content in
-                        sentence_runs(text.as_py() or b"", run_sentences, run_words)]
-                yield pa.RecordBatch.from_arrays([pa.array(np.array(keys, np.uint64).view(np.int64))],
-                                                 ["key"])
+            keys = [xxhash.xxh3_64_intdigest(content) for text in batch.column("text").cast(pa.binary())
+                    for _, _, content in sentence_runs(text.as_py() or b"", run_sentences, run_words)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.array(keys, np.uint64).view(np.int64))], ["key"])
 
     return docs.select("text").mapInArrow(run, "key long")
 
@@ -116,8 +114,9 @@ def repeated_passages(docs: DataFrame, run_sentences: int = RUN_SENTENCES,
     wanted = docs.sparkSession.sparkContext.broadcast(bit_filter(again, FILTER_BITS))
     places = store(run_places(docs, wanted, run_sentences, run_words))
     place = F.struct("doc_id", "version", "start")
-    first = (places.groupBy("high", "low").agg(F.count("*").alias("n"), F.min(place).alias("first"))
-             .where("n > 1").drop("n"))
+    # Stored, so that the join below has shuffles of its own and can split a passage that is everywhere.
+    first = store(places.groupBy("high", "low").agg(F.count("*").alias("n"), F.min(place).alias("first"))
+                  .where("n > 1").drop("n"))
     return places.join(first, ["high", "low"]).where(place != F.col("first")).select(
         "doc_id", "version", "start", "end")
 
