@@ -117,12 +117,13 @@ def document_shares(docs: DataFrame, model: LanguageModel) -> DataFrame:
     score 0, as is any text if nothing was learned. Repeated rows stay repeated; columns
     besides ``doc_id`` and ``text`` are ignored.
     """
-    known = docs.sparkSession.sparkContext.broadcast(model)
+    known = docs.sparkSession.sparkContext.broadcast((model.languages, model.log_likelihood))
     found_type = pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())]))
 
     def run(batches):
+        model = LanguageModel(*known.value)
         for batch in batches:
-            found = [[{"lang": lang, "share": share} for lang, share in identify(t.as_py(), known.value)]
+            found = [[{"lang": lang, "share": share} for lang, share in identify(t.as_py(), model)]
                      for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, found_type)],
                                              ["doc_id", "languages"])
