@@ -5,9 +5,9 @@ whose score is the sum of its pieces' scores. A forward Viterbi pass gives the b
 to each position; those scores are the exact remaining cost for an A-star search backwards
 from the end, which therefore yields the paths best first.
 
-No piece reaches across most character pairs, so a text falls into short units that are
-searched once per task and remembered. The n best segmentations of a document follow from the
-best ones of its units and the cheapest changes to them.
+No piece reaches across words, so a text falls into short units and each distinct one is searched
+once. The n best segmentations of a document follow from the best ones of its units and the
+cheapest changes to them.
 """
 
 import gc
@@ -15,10 +15,12 @@ import heapq
 import math
 import os
 import re
-from itertools import chain, combinations, pairwise
+from collections import Counter
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -29,8 +31,10 @@ REMEMBERED = 400_000
 UNKNOWN_PENALTY = 10.0
 # Pieces or characters in one batch of results.
 BATCH_SIZE = 1_000_000
+# Characters that are read together before they are encoded.
+TEXT_SIZE = 30_000_000
 # Stretches that no piece reaches across: pieces have spaces at their start only, and no line ends.
-CHUNK = re.compile(r" *[^ \n]+| +|\n")
+UNIT = re.compile(r" *[^ \n]+| +|\n")
 
 
 class Vocabulary:
@@ -49,42 +53,60 @@ class Vocabulary:
             else:
                 self.pieces[piece.replace("▁", " ")] = (processor.get_score(i), (i,))
                 self.text.append(piece.replace("▁", " ").encode())
-        if len(self.bytes) < 256 or not all(CHUNK.fullmatch(piece) for piece in self.pieces):
+        if len(self.bytes) < 256 or not all(UNIT.fullmatch(piece) for piece in self.pieces):
             raise ValueError("only vocabularies with a piece for every byte and none across words")
         self.longest = max(map(len, self.pieces))
         self.unknown = min(score for score, _ in self.pieces.values()) - UNKNOWN_PENALTY
-        self.joined = {pair for piece in self.pieces for pair in pairwise(piece)}
 
 
-def lattice(unit: str, vocabulary: Vocabulary) -> list[list[tuple[float, int, tuple[int, ...]]]]:
-    """The edges into each position: the best score of a path over the edge, its start and its piece ids.
+class Lattice:
+    """The edges into each position of a text: the best score of a path over the edge, its start and its piece ids.
 
-    The best edge into a position gives the position's own forward score. A character that
-    is no piece is written as its bytes, at less than the lowest score.
+    The best edge into a position gives the position's own forward score, in ``best``. A character that
+    is no piece is written as its bytes, at less than the lowest score. :meth:`read` goes on from what
+    the text shares with the one before, so sorted texts are read fastest.
     """
-    get, longest, best, edges = vocabulary.pieces.get, vocabulary.longest, [0.0], [[]]
-    for end, last in enumerate(unit, 1):
-        into = [(best[start] + found[0], start, found[1])
-                for start in range(end - longest if end > longest else 0, end) if (found := get(unit[start:end]))]
-        if last not in vocabulary.pieces:
-            into.append((best[-1] + vocabulary.unknown, end - 1, tuple(vocabulary.bytes[b] for b in last.encode())))
-        best.append(max(into)[0])
-        edges.append(into)
-    return edges
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary, self.text, self.best, self.edges = vocabulary, "", [0.0], [[]]
+
+    def read(self, text: str) -> list[list[tuple[float, int, tuple[int, ...]]]]:
+        best, edges, vocabulary, same = self.best, self.edges, self.vocabulary, 0
+        for a, b in zip(text, self.text):
+            if a != b:
+                break
+            same += 1
+        del best[same + 1:], edges[same + 1:]
+        get, longest = vocabulary.pieces.get, vocabulary.longest
+        for end in range(same + 1, len(text) + 1):
+            into = [(best[start] + found[0], start, found[1])
+                    for start in range(end - longest if end > longest else 0, end) if (found := get(text[start:end]))]
+            last = text[end - 1]
+            if last not in vocabulary.pieces:
+                into.append((best[-1] + vocabulary.unknown, end - 1, tuple(vocabulary.bytes[b] for b in last.encode())))
+            into.sort(reverse=True)
+            best.append(into[0][0])
+            edges.append(into)
+        self.text = text
+        return edges
 
 
 def segmentations(unit: str, vocabulary: Vocabulary, n: int) -> list[tuple[float, tuple[int, ...]]]:
     """The ``n`` best paths through a unit's lattice as score and piece ids, best first."""
-    edges = lattice(unit, vocabulary)
-    best = [max(into, default=(0.0,))[0] for into in edges]
+    lattice = Lattice(vocabulary)
+    edges, best = lattice.read(unit), lattice.best
     paths, agenda = [], [(-best[-1], len(unit), 0.0, ())]
     while agenda and len(paths) < n:
-        _, end, behind, ids = heapq.heappop(agenda)
+        _, end, behind, later = heapq.heappop(agenda)
         if not end:
-            paths.append((behind, ids))
+            ids = []
+            while later:
+                ids += later[0]
+                later = later[1]
+            paths.append((behind, tuple(ids)))
             continue
         for ahead, start, piece in edges[end]:
-            heapq.heappush(agenda, (-(ahead + behind), start, ahead - best[start] + behind, piece + ids))
+            heapq.heappush(agenda, (-(ahead + behind), start, ahead - best[start] + behind, (piece, later)))
     return paths
 
 
@@ -94,68 +116,66 @@ class Unit:
     The second best path joins the best one at some position and follows it from there, so its score
     follows from the forward scores; the search for it is left to the few units where it is wanted.
     """
-    __slots__ = ("text", "score", "ids", "loss")
+    __slots__ = ("score", "ids", "loss")
 
-    def __init__(self, text: str, vocabulary: Vocabulary):
-        edges = lattice(text, vocabulary)
-        self.text, self.score, self.loss = text, max(edges[-1])[0], math.inf
-        end, ids = len(text), ()
+    def __init__(self, text: str, lattice: Lattice):
+        edges = lattice.read(text)
+        self.score, self.loss = edges[-1][0][0], math.inf
+        end, path = len(text), []
         while end:
             into = edges[end]
-            if len(into) > 1:
-                into.sort(reverse=True)
-                if into[0][0] - into[1][0] < self.loss:
-                    self.loss = into[0][0] - into[1][0]
-            _, end, piece = into[0]
-            ids = piece + ids
-        self.ids = ids
+            if len(into) > 1 and into[0][0] - into[1][0] < self.loss:
+                self.loss = into[0][0] - into[1][0]
+            end = into[0][1]
+            path.append(into[0][2])
+        self.ids = tuple(chain.from_iterable(reversed(path)))
 
 
 class Units(dict):
-    """Chunk of text to its units; remembers a bounded part of what it has searched."""
+    """The units of the texts that were read last; those that came more than once are kept."""
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
-        self.vocabulary, self.searched = vocabulary, {}
-
-    def __missing__(self, chunk: str) -> tuple[Unit, ...]:
-        joined = self.vocabulary.joined
-        cuts = [i for i, pair in enumerate(pairwise(chunk), 1) if pair not in joined]
-        found = tuple(self.search(chunk[a:b]) for a, b in pairwise([0, *cuts, len(chunk)]))
-        if len(self) < REMEMBERED:
-            self[chunk] = found
-        return found
-
-    def search(self, text: str) -> Unit:
-        unit = self.searched.get(text)
-        if not unit:
-            unit = Unit(text, self.vocabulary)
-            if len(self.searched) < REMEMBERED:
-                self.searched[text] = unit
-        return unit
-
-
-def encode(text: str, units: Units, n: int) -> list[tuple[float, list[int]]]:
+        self.vocabulary, self.rare = vocabulary, []
+
+    def read(self, texts: list[str]) -> None:
+        """Searches the new units of ``texts``, after which they can be encoded."""
+        for unit in self.rare:
+            del self[unit]
+        if len(self) > REMEMBERED:
+            self.clear()
+        counts = Counter()
+        for text in texts:
+            counts.update(UNIT.findall(f" {text}"))
+        lattice, new = Lattice(self.vocabulary), sorted(counts.keys() - self.keys())
+        self.update((unit, Unit(unit, lattice)) for unit in new)
+        self.rare = [unit for unit in new if counts[unit] == 1]
+
+
+def encode(text: str, units: Units, n: int) -> list[tuple[float, np.ndarray]]:
     """The ``n`` best segmentations of a text, best first; an empty text has one without pieces."""
-    parts = list(chain.from_iterable(map(units.__getitem__, CHUNK.findall(f" {text}")))) if text else []
-    total, best = sum(part.score for part in parts), [part.ids for part in parts]
+    words = UNIT.findall(f" {text}") if text else []
+    parts = [units[word] for word in words]
+    total, best = sum([part.score for part in parts]), [part.ids for part in parts]
     # Of all single changes only the n - 1 cheapest can take part, and those are in as many units.
     changes = []
     if n > 1:
         losses = [part.loss for part in parts]
         for at in heapq.nsmallest(n - 1, range(len(parts)), key=losses.__getitem__):
             changes += [(parts[at].score - score, at, ids)
-                        for score, ids in segmentations(parts[at].text, units.vocabulary, n) if ids != best[at]]
+                        for score, ids in segmentations(words[at], units.vocabulary, n) if ids != best[at]]
     changes = heapq.nsmallest(n - 1, changes, key=lambda change: change[:2])
     found = [(sum(loss for loss, _, _ in some), {at: ids for _, at, ids in some})
              for size in range(len(changes) + 1) for some in combinations(changes, size)
              if len({at for _, at, _ in some}) == size]
-    result = []
+    ids, result = np.fromiter(chain.from_iterable(best), np.int32), []
     for loss, swaps in heapq.nsmallest(n, found, key=lambda x: x[0]):
-        ids = best.copy() if swaps else best
-        for at, other in swaps.items():
-            ids[at] = other
-        result.append((total - loss, list(chain.from_iterable(ids))))
+        changed, done = [], 0
+        for at in sorted(swaps):
+            start = sum(map(len, best[:at]))
+            changed += [ids[done:start], np.array(swaps[at], np.int32)]
+            done = start + len(best[at])
+        result.append((total - loss, np.concatenate([*changed, ids[done:]])))
     return result
 
 
@@ -176,10 +196,10 @@ def encode_texts(docs: DataFrame, model_path: str, n: int = BEST) -> DataFrame:
     segmentation without pieces. Repeated rows stay repeated.
     """
     held = docs.sparkSession.sparkContext.broadcast({"model": read_model(model_path)})
-    kept = [c for c in docs.columns if c != "text"]
+    kept = [c for c in docs.columns if c not in ("text", "segmentations")]
 
     def arrow(rows, found):
-        ids = [np.fromiter(ids, np.int32, len(ids)) for doc in found for _, ids in doc]
+        ids = [ids for doc in found for _, ids in doc]
         lists = pa.ListArray.from_arrays(
             pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(np.concatenate(ids)))
         scores = pa.array([score for doc in found for score, _ in doc], pa.float64())
@@ -201,13 +221,17 @@ def encode_texts(docs: DataFrame, model_path: str, n: int = BEST) -> DataFrame:
 
     def encode_batches(batches, units):
         for batch in batches:
-            start, found, size = 0, [], 0
-            for i, text in enumerate(batch.column("text"), 1):
-                found.append(encode(text.as_py() or "", units, n))
-                size += sum(len(ids) for _, ids in found[-1])
-                if size >= BATCH_SIZE or i == len(batch):
-                    yield arrow(batch.slice(start, len(found)), found)
-                    start, found, size = i, [], 0
+            sizes = np.cumsum(pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
+            for part in np.split(np.arange(len(batch)), np.searchsorted(sizes, np.arange(TEXT_SIZE, sizes[-1], TEXT_SIZE))):
+                texts = [text or "" for text in batch.column("text").take(pa.array(part)).to_pylist()]
+                units.read(texts)
+                found, size = [], 0
+                for at, text in zip(part.tolist(), texts):
+                    found.append(encode(text, units, n))
+                    size += sum(len(ids) for _, ids in found[-1])
+                    if size >= BATCH_SIZE or at == part[-1]:
+                        yield arrow(batch.slice(at + 1 - len(found), len(found)), found)
+                        found, size = [], 0
 
     columns = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept]
     return docs.mapInArrow(run, ", ".join([*columns, "segmentations array<struct<score: double, ids: array<int>>>"]))
