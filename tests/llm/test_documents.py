@@ -112,9 +112,7 @@ def all_paths(text, vocabulary):
 @pytest.mark.parametrize("text", ["hello", "the cat", "a  b", "in in in", "x"])
 def test_best_segmentations_match_all_segmentations(vocabulary, text):
     expected = sorted(all_paths(f" {text}", vocabulary), reverse=True)
-    units = pieces.Units(vocabulary)
-    units.read([text])
-    found = pieces.encode(text, units, 5)
+    found = pieces.encode(text, pieces.Units([text], vocabulary), 5)
     assert [score for score, _ in found] == pytest.approx([score for score, _ in expected[:5]])
     assert len({tuple(ids) for _, ids in found}) == len(found)
     assert all((pytest.approx(score), tuple(ids)) in expected for score, ids in found)

@@ -6,17 +6,16 @@ to each position; those scores are the exact remaining cost for an A-star search
 from the end, which therefore yields the paths best first.
 
 No piece reaches across words, so a text falls into short units and each distinct one is searched
-once. The n best segmentations of a document follow from the best ones of its units and the
+once, in sorted order. The n best segmentations of a document follow from the best ones of its units and the
 cheapest changes to them.
 """
 
-import gc
 import heapq
 import math
 import os
 import re
-from collections import Counter
-from itertools import chain, combinations
+from array import array
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,6 @@ from sentencepiece import SentencePieceProcessor
 
 MODEL_FILE = "piece_bpe_32k.model"
 BEST = 2
-REMEMBERED = 400_000
 UNKNOWN_PENALTY = 10.0
 # Pieces or characters in one batch of results.
 BATCH_SIZE = 1_000_000
@@ -110,72 +108,62 @@ def segmentations(unit: str, vocabulary: Vocabulary, n: int) -> list[tuple[float
     return paths
 
 
-class Unit:
-    """The best path of a unit, and how much worse the second best is.
+class Units:
+    """The best path of each distinct unit of some texts, and how much worse its second best is.
 
     The second best path joins the best one at some position and follows it from there, so its score
     follows from the forward scores; the search for it is left to the few units where it is wanted.
     """
-    __slots__ = ("score", "ids", "loss")
 
-    def __init__(self, text: str, lattice: Lattice):
-        edges = lattice.read(text)
-        self.score, self.loss = edges[-1][0][0], math.inf
-        end, path = len(text), []
-        while end:
-            into = edges[end]
-            if len(into) > 1 and into[0][0] - into[1][0] < self.loss:
-                self.loss = into[0][0] - into[1][0]
-            end = into[0][1]
-            path.append(into[0][2])
-        self.ids = tuple(chain.from_iterable(reversed(path)))
-
-
-class Units(dict):
-    """The units of the texts that were read last; those that came more than once are kept."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
-        self.vocabulary, self.rare = vocabulary, []
-
-    def read(self, texts: list[str]) -> None:
-        """Searches the new units of ``texts``, after which they can be encoded."""
-        for unit in self.rare:
-            del self[unit]
-        if len(self) > REMEMBERED:
-            self.clear()
-        counts = Counter()
+    def __init__(self, texts: list[str], vocabulary: Vocabulary):
+        self.vocabulary, found = vocabulary, set()
         for text in texts:
-            counts.update(UNIT.findall(f" {text}"))
-        lattice, new = Lattice(self.vocabulary), sorted(counts.keys() - self.keys())
-        self.update((unit, Unit(unit, lattice)) for unit in new)
-        self.rare = [unit for unit in new if counts[unit] == 1]
+            found.update(UNIT.findall(f" {text}"))
+        self.index = {unit: i for i, unit in enumerate(sorted(found))}
+        lattice, ids, scores, losses, ends = Lattice(vocabulary), array("i"), array("d"), array("d"), array("q", [0])
+        for unit in self.index:
+            edges, end, path, loss = lattice.read(unit), len(unit), [], math.inf
+            while end:
+                into = edges[end]
+                if len(into) > 1 and into[0][0] - into[1][0] < loss:
+                    loss = into[0][0] - into[1][0]
+                end = into[0][1]
+                path.append(into[0][2])
+            for piece in reversed(path):
+                ids.extend(piece)
+            scores.append(edges[-1][0][0])
+            losses.append(loss)
+            ends.append(len(ids))
+        self.ids, self.scores, self.losses, self.ends = map(np.asarray, (ids, scores, losses, ends))
 
 
 def encode(text: str, units: Units, n: int) -> list[tuple[float, np.ndarray]]:
-    """The ``n`` best segmentations of a text, best first; an empty text has one without pieces."""
+    """The ``n`` best segmentations of one of the texts of ``units``, best first.
+
+    An empty text has a single one, without pieces.
+    """
     words = UNIT.findall(f" {text}") if text else []
-    parts = [units[word] for word in words]
-    total, best = sum([part.score for part in parts]), [part.ids for part in parts]
+    at = np.fromiter(map(units.index.__getitem__, words), np.int64, len(words))
+    starts, sizes = units.ends[at], units.ends[at + 1] - units.ends[at]
+    ends = np.cumsum(sizes)
+    ids = units.ids[np.repeat(starts - ends + sizes, sizes) + np.arange(sizes.sum())]
     # Of all single changes only the n - 1 cheapest can take part, and those are in as many units.
     changes = []
-    if n > 1:
-        losses = [part.loss for part in parts]
-        for at in heapq.nsmallest(n - 1, range(len(parts)), key=losses.__getitem__):
-            changes += [(parts[at].score - score, at, ids)
-                        for score, ids in segmentations(words[at], units.vocabulary, n) if ids != best[at]]
+    for word in np.argsort(units.losses[at], kind="stable")[:n - 1].tolist():
+        own = tuple(ids[ends[word] - sizes[word]:ends[word]].tolist())
+        changes += [(units.scores[at[word]] - score, word, other)
+                    for score, other in segmentations(words[word], units.vocabulary, n) if other != own]
     changes = heapq.nsmallest(n - 1, changes, key=lambda change: change[:2])
-    found = [(sum(loss for loss, _, _ in some), {at: ids for _, at, ids in some})
+    found = [(sum(loss for loss, _, _ in some), {word: other for _, word, other in some})
              for size in range(len(changes) + 1) for some in combinations(changes, size)
-             if len({at for _, at, _ in some}) == size]
-    ids, result = np.fromiter(chain.from_iterable(best), np.int32), []
+             if len({word for _, word, _ in some}) == size]
+    total, result = float(units.scores[at].sum()), []
     for loss, swaps in heapq.nsmallest(n, found, key=lambda x: x[0]):
-        changed, done = [], 0
-        for at in sorted(swaps):
-            start = sum(map(len, best[:at]))
-            changed += [ids[done:start], np.array(swaps[at], np.int32)]
-            done = start + len(best[at])
-        result.append((total - loss, np.concatenate([*changed, ids[done:]])))
+        parts, done = [], 0
+        for word in sorted(swaps):
+            parts += [ids[done:ends[word] - sizes[word]], np.array(swaps[word], np.int32)]
+            done = ends[word]
+        result.append((total - loss, np.concatenate([*parts, ids[done:]])))
     return result
 
 
@@ -195,7 +183,7 @@ def encode_texts(docs: DataFrame, model_path: str, n: int = BEST) -> DataFrame:
     Each has a ``score`` and its piece ``ids``. A null text counts as empty and has a single
     segmentation without pieces. Repeated rows stay repeated.
     """
-    held = docs.sparkSession.sparkContext.broadcast({"model": read_model(model_path)})
+    model = docs.sparkSession.sparkContext.broadcast(read_model(model_path))
     kept = [c for c in docs.columns if c not in ("text", "segmentations")]
 
     def arrow(rows, found):
@@ -209,22 +197,12 @@ def encode_texts(docs: DataFrame, model_path: str, n: int = BEST) -> DataFrame:
         return pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), column], [*kept, "segmentations"])
 
     def run(batches):
-        # A broadcast value stays with its worker process, so later tasks find what earlier ones searched.
-        if "units" not in held.value:
-            held.value["units"] = Units(Vocabulary(held.value["model"]))
-        units = held.value["units"]
-        gc.disable()  # no cycles here, and hundreds of thousands of remembered units to look through
-        try:
-            yield from encode_batches(batches, units)
-        finally:
-            gc.enable()
-
-    def encode_batches(batches, units):
+        vocabulary = Vocabulary(model.value)
         for batch in batches:
             sizes = np.cumsum(pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
             for part in np.split(np.arange(len(batch)), np.searchsorted(sizes, np.arange(TEXT_SIZE, sizes[-1], TEXT_SIZE))):
                 texts = [text or "" for text in batch.column("text").take(pa.array(part)).to_pylist()]
-                units.read(texts)
+                units = Units(texts, vocabulary)
                 found, size = [], 0
                 for at, text in zip(part.tolist(), texts):
                     found.append(encode(text, units, n))
