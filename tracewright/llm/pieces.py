@@ -40,19 +40,22 @@ class Vocabulary:
 
     def __init__(self, model: bytes):
         processor = SentencePieceProcessor(model_proto=model)
-        self.pieces, self.bytes, self.text = {}, {}, []
+        self.pieces, self.bytes, text = {}, {}, []
         for i in range(processor.get_piece_size()):
             piece = processor.id_to_piece(i)
             if processor.is_byte(i):
                 self.bytes[int(piece[3:5], 16)] = i
-                self.text.append(bytes([int(piece[3:5], 16)]))
+                text.append(bytes([int(piece[3:5], 16)]))
             elif processor.is_control(i) or processor.is_unknown(i):
-                self.text.append(b"")
+                text.append(b"")
             else:
                 self.pieces[piece.replace("▁", " ")] = (processor.get_score(i), (i,))
-                self.text.append(piece.replace("▁", " ").encode())
+                text.append(piece.replace("▁", " ").encode())
         if len(self.bytes) < 256 or not all(UNIT.fullmatch(piece) for piece in self.pieces):
             raise ValueError("only vocabularies with a piece for every byte and none across words")
+        self.text = np.frombuffer(b"".join(text), np.uint8)
+        self.sizes = np.array([len(piece) for piece in text])
+        self.starts = np.cumsum(self.sizes) - self.sizes
         self.longest = max(map(len, self.pieces))
         self.unknown = min(score for score, _ in self.pieces.values()) - UNKNOWN_PENALTY
 
@@ -137,6 +140,12 @@ class Units:
         self.ids, self.scores, self.losses, self.ends = map(np.asarray, (ids, scores, losses, ends))
 
 
+def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The stretches of ``values`` with the given starts and sizes, one after another."""
+    ends = np.cumsum(sizes)
+    return values[np.repeat(starts - ends + sizes, sizes) + np.arange(sizes.sum())]
+
+
 def encode(text: str, units: Units, n: int) -> list[tuple[float, np.ndarray]]:
     """The ``n`` best segmentations of one of the texts of ``units``, best first.
 
@@ -144,9 +153,8 @@ def encode(text: str, units: Units, n: int) -> list[tuple[float, np.ndarray]]:
     """
     words = UNIT.findall(f" {text}") if text else []
     at = np.fromiter(map(units.index.__getitem__, words), np.int64, len(words))
-    starts, sizes = units.ends[at], units.ends[at + 1] - units.ends[at]
-    ends = np.cumsum(sizes)
-    ids = units.ids[np.repeat(starts - ends + sizes, sizes) + np.arange(sizes.sum())]
+    sizes = units.ends[at + 1] - units.ends[at]
+    ends, ids = np.cumsum(sizes), gather(units.ids, units.ends[at], sizes)
     # Of all single changes only the n - 1 cheapest can take part, and those are in as many units.
     changes = []
     for word in np.argsort(units.losses[at], kind="stable")[:n - 1].tolist():
@@ -167,9 +175,10 @@ def encode(text: str, units: Units, n: int) -> list[tuple[float, np.ndarray]]:
     return result
 
 
-def decode(ids: list[int], vocabulary: Vocabulary) -> str:
+def decode(ids: np.ndarray, vocabulary: Vocabulary) -> str:
     """The text of a segmentation, without the space that encoding puts in front."""
-    return b"".join(map(vocabulary.text.__getitem__, ids)).decode(errors="replace")[1:]
+    data = gather(vocabulary.text, vocabulary.starts[ids], vocabulary.sizes[ids])
+    return data.tobytes().decode(errors="replace")[1:]
 
 
 def read_model(path: str) -> bytes:
@@ -223,7 +232,7 @@ def decode_texts(encoded: DataFrame, model_path: str) -> DataFrame:
     def run(batches):
         vocabulary = Vocabulary(model.value)
         for batch in batches:
-            texts = [decode(ids.values.to_pylist(), vocabulary) if ids.is_valid else None
+            texts = [decode(ids.values.to_numpy(), vocabulary) if ids.is_valid else None
                      for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(texts, pa.string())],
                                              [*kept, "text"])
