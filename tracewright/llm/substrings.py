@@ -140,17 +140,17 @@ def without_repeats(docs: DataFrame, run_sentences: int = RUN_SENTENCES,
     cuts = (repeated_passages(docs, run_sentences, run_words).groupBy("doc_id", "version")
             .agg(F.aggregate(F.array_sort(F.collect_set(F.struct("start", "end"))), start, keep_gap)
                  .alias("cut")))
-    doc, utf8 = F.struct(*docs.columns), F.col("doc.text").cast("binary")
-    rest = F.array(F.struct(F.col("cut.upto").alias("start"), F.octet_length("doc.text").cast("long").alias("size")))
+    doc, utf8 = F.struct(*docs.columns), F.col("_row.text").cast("binary")
+    rest = F.array(F.struct(F.col("cut.upto").alias("start"), F.octet_length("_row.text").cast("long").alias("size")))
     pieces = F.transform(F.concat("cut.kept", rest),
                          lambda k: F.substring(utf8, (k["start"] + 1).cast("int"), k["size"].cast("int"))
                          .cast("string"))
-    text = F.when(F.col("cut").isNull(), F.col("doc.text")).otherwise(F.array_join(pieces, ""))
-    joined = (docs.select(doc.alias("doc"), F.xxhash64("text").alias("key"))
-              .join(cuts, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("version")),
+    text = F.when(F.col("cut").isNull(), F.col("_row.text")).otherwise(F.array_join(pieces, ""))
+    joined = (docs.select(doc.alias("_row"), F.xxhash64("text").alias("key"))
+              .join(cuts, F.col("_row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("version")),
                     "left"))
-    return joined.select(*[(text if c == "text" else F.col(f"doc.`{c}`")).alias(c) for c in docs.columns],
-                         (F.octet_length("doc.text") - F.octet_length(text)).alias("removed_bytes"))
+    return joined.select(*[(text if c == "text" else F.col(f"_row.`{c}`")).alias(c) for c in docs.columns],
+                         (F.octet_length("_row.text") - F.octet_length(text)).alias("removed_bytes"))
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
