@@ -1,6 +1,8 @@
 """Helpers shared by the jobs."""
 
 import hashlib
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,36 +20,22 @@ def input_dest(spark: SparkSession, name: str, root: str) -> str:
     return output_dest(spark, f"{name}/{digest}")
 
 
-def report_dest(spark: SparkSession, name: str) -> str:
-    return output_dest(spark, f"reports/{name}")
+def run_dest(spark: SparkSession, name: str) -> str:
+    """A new folder for this run's output, so what earlier runs returned stays readable.
+
+    Folders sort by time, and Spark marks a complete one with ``_SUCCESS``.
+    """
+    now = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return output_dest(spark, f"{name}/{now}-{uuid.uuid4().hex[:8]}")
 
 
 def publish(spark: SparkSession, name: str, df: DataFrame, sort_by=None, dest=None,
             fmt: str = "parquet") -> DataFrame:
-    """Writes a report (replacing any earlier run) and returns it read back, sorted."""
-    dest = dest or report_dest(spark, name)
+    """Writes a report to a folder of its own and returns it read back, sorted.
+
+    A ``dest`` given by the caller is replaced instead.
+    """
+    dest = dest or run_dest(spark, f"reports/{name}")
     write_report(df, dest, fmt=fmt, sort_by=sort_by)
     return read_report(spark, dest, schema=df.schema if fmt != "parquet" else None,
                        fmt=fmt, sort_by=sort_by)
-
-
-def lineage_cutter(spark: SparkSession, run: str):
-    """A function ``cut(df, name)`` that materialises ``df`` and returns it with a
-    short lineage, for iterative jobs.
-
-    It checkpoints to the session's checkpoint folder (``spark.checkpoint.dir``)
-    when one is configured, and otherwise writes a Parquet table under the
-    output folder and reads it back.
-    """
-    sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured and not sc.getCheckpointDir():
-        sc.setCheckpointDir(configured)
-
-    def cut(df: DataFrame, name: str) -> DataFrame:
-        if sc.getCheckpointDir():
-            return df.checkpoint(eager=True)
-        path = output_dest(spark, f"lineage/{run}/{name}")
-        df.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-    return cut

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracewright.operators import hygiene as ops
-from tracewright.plans.common import output_dest
+from tracewright.plans.common import run_dest
 from tracewright.schema import SHARDED_TABLES
 from tracewright.sources import read_shards, read_table
 
@@ -24,7 +24,7 @@ def task_event_pruned_read(spark: SparkSession, root: str, first: int = 0,
 
 def event_log_dedup(spark: SparkSession, root: str, dest: str = None) -> DataFrame:
     """Writes the task-event log without exact repeats and returns the written table."""
-    dest = dest or output_dest(spark, "clean/task_events")
+    dest = dest or run_dest(spark, "clean/task_events")
     clean = ops.event_log_dedup(read_table(spark, root, "task_events"))
     # Rows of a shard go together, so each file covers few shards and a shard
     # filter skips most row groups; AQE splits a large shard over several files.

@@ -1,33 +1,22 @@
 """Writing reports and reading them back.
 
-Reports are written as Parquet (or another Spark format) to a folder that is
-replaced on each run, so a rerun never appends to an earlier result.
-The default output folder comes from the session: ``spark.tracewright.outputDir``
-if set, otherwise a ``tracewright`` folder under ``spark.checkpoint.dir`` (the
-shared location a cluster names for durable intermediate data), otherwise
-under the warehouse folder.
+Reports are written as Parquet (or another Spark format), never added to an
+earlier result. The default output folder comes from the session:
+``spark.tracewright.outputDir`` if set, otherwise a ``tracewright`` folder under
+``spark.checkpoint.dir``, the location that a cluster's machines share.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tracewright.sources.stored import shared_folder
 
 OUTPUT_CONF = "spark.tracewright.outputDir"
 
 
 def output_root(spark: SparkSession) -> str:
-    """Shared folder for job outputs, taken from the session configuration.
-
-    ``spark.tracewright.outputDir`` if set; else ``tracewright`` under the
-    cluster's ``spark.checkpoint.dir``; else under the session's warehouse
-    folder, where Spark keeps its managed tables.
-    """
+    """Shared folder for job outputs, taken from the session configuration."""
     out = spark.conf.get(OUTPUT_CONF, None)
-    if out:
-        return out.rstrip("/")
-    base = (spark.conf.get("spark.checkpoint.dir", None)
-            or spark.sparkContext.getCheckpointDir()
-            or spark.conf.get("spark.sql.warehouse.dir"))
-    return base.rstrip("/") + "/tracewright"
+    return out.rstrip("/") if out else f"{shared_folder(spark)}/tracewright"
 
 
 def write_report(df: DataFrame, dest: str, fmt: str = "parquet", sort_by=None,

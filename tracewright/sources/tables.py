@@ -10,14 +10,24 @@ filter on a single file.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SHARDS_CONF = "spark.tracewright.shards"
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str, columns=None) -> DataFrame:
-    """Reads one trace table. ``columns`` narrows the scan to those columns."""
+    """Reads one trace table. ``columns`` narrows the scan to those columns.
+
+    If the session sets ``spark.tracewright.shards`` to a range such as ``0-99``, a sharded table is
+    read for those shards only.
+    """
     df = spark.read.parquet(table_path(root, name))
+    shards = spark.conf.get(SHARDS_CONF, None)
+    if shards and "shard" in df.columns:
+        first, last = map(int, shards.split("-"))
+        df = df.where(F.col("shard").between(first, last))
     if columns:
         df = df.select(*columns)
     return df
