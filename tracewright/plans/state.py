@@ -1,100 +1,54 @@
-"""Jobs that keep keyed state tables current by merging event batches in order.
+"""Jobs that keep keyed state tables current as event data arrives.
 
-Each merge writes a new snapshot of the state (the previous snapshot merged
-with the batch) and then appends the batch number to a progress table. A
-restart reads the last recorded batch, reopens its snapshot and carries on
-with the next batch; a batch whose snapshot was written but not recorded is
-merged again from the previous snapshot, so no batch is counted twice.
+A state table is stored as one mergeable partial state per key and part of the input
+(a shard, or a week of machine events). Each run compares the parts of the input with those
+merged before and merges only the parts that are new or have other row counts, so a stop, a
+repeated run or a part that arrives late or twice never loses or doubles an event. All new
+parts are merged in one pass, and nothing already merged is written again.
 """
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracewright.operators import state as ops
 from tracewright.plans.common import input_dest
-from tracewright.schema import DAY, WINDOW_START
-from tracewright.sources import read_shards, read_table
+from tracewright.schema import DAY
+from tracewright.sources import exists, read_table, store
 
 
-def state_dest(spark: SparkSession, name: str, root: str) -> str:
-    """Folder of one state table, distinct per input folder so inputs never mix."""
-    return input_dest(spark, f"state/{name}", root)
+def merge_parts(events: DataFrame, part: Column, dest: str, partial) -> DataFrame:
+    """Merges the new parts of ``events`` into the partial states at ``dest`` and returns all current ones.
 
-
-def last_merged_batch(spark: SparkSession, dest: str) -> int:
-    """Number of the last batch recorded in ``dest``'s progress table, -1 if none."""
-    try:
-        last = spark.read.parquet(f"{dest}/_progress").agg(F.max("batch")).first()[0]
-    except AnalysisException:
-        return -1
-    return -1 if last is None else last
-
-
-def merge_batches(spark: SparkSession, dest: str, batches, partial, merge) -> DataFrame:
-    """Merges ``batches`` (pairs of batch number and events) into the state at ``dest``.
-
-    Batches already recorded are skipped. Returns the final state snapshot.
-    """
-    done = last_merged_batch(spark, dest)
-    state = spark.read.parquet(f"{dest}/snapshots/{done:05d}") if done >= 0 else None
-    for number, events in batches:
-        if number <= done:
-            continue
-        path = f"{dest}/snapshots/{number:05d}"
-        merge(state, partial(events)).write.mode("overwrite").parquet(path)
-        (spark.createDataFrame([(number,)], "batch int")
-         .write.mode("append").parquet(f"{dest}/_progress"))
-        state = spark.read.parquet(path)
-        done = number
-    if state is None:
-        raise ValueError("no batch to merge and no earlier state")
-    return state
-
-
-def machine_batches(events: DataFrame, days_per_batch: int = 7) -> list:
-    """Numbered batches of machine events, ``days_per_batch`` days of the window each.
-
-    Rows before the window go to the first batch and rows after it to the
-    last. Each batch is a time-range filter on the same scan.
+    ``part`` numbers a row's part, and ``partial(events, ["part"])`` computes the mergeable states of each
+    part. The list of parts, a few thousand numbers at most, is all that reaches Spark's driver.
     """
-    span = days_per_batch * DAY
-    n = -(-29 // days_per_batch)
-    bounds = [WINDOW_START + k * span for k in range(1, n)]
-    batches = []
-    for k in range(n):
-        cond = F.lit(True)
-        if k > 0:
-            cond = cond & (F.col("time") >= bounds[k - 1])
-        if k < n - 1:
-            cond = cond & (F.col("time") < bounds[k])
-        batches.append((k, events.where(cond)))
-    return batches
-
-
-def machine_state_merge(spark: SparkSession, root: str, days_per_batch: int = 7,
-                        dest: str = None) -> DataFrame:
-    """Merges machine events into a machine table, a few days of events per batch."""
-    dest = dest or state_dest(spark, "machine_state", root)
+    spark = events.sparkSession
+    parts = store(events.groupBy(part.alias("part")).agg(F.count("*").alias("rows")))
+    states = partial(events.withColumn("part", part), ["part"]).join(parts, "part")
+    # A part's folder names its row count, so one that has grown is merged anew and its old states are passed over.
+    merged = spark.read.schema(states.schema).parquet(dest) if exists(spark, dest) else None
+    new = parts if merged is None else parts.join(merged.select("part", "rows").distinct(), ["part", "rows"], "left_anti")
+    numbers = [r["part"] for r in new.collect()]
+    if numbers or merged is None:
+        fresh = partial(events.where(part.isin(numbers)).withColumn("part", part), ["part"]).join(parts, "part")
+        (fresh.hint("rebalance", "part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("part", "rows").parquet(dest))
+    return spark.read.schema(states.schema).parquet(dest).join(parts, ["part", "rows"], "left_semi")
+
+
+def machine_state_merge(spark: SparkSession, root: str, days_per_part: int = 7, dest: str = None) -> DataFrame:
+    """Merges machine events into a machine table, a few days of events per part."""
+    dest = dest or input_dest(spark, f"state/machine_state_{days_per_part}_days", root)
     events = read_table(spark, root, "machine_events",
                         ["time", "machine_id", "event_type", "cpu_capacity", "memory_capacity"])
-    state = merge_batches(spark, dest, machine_batches(events, days_per_batch),
-                          ops.machine_state_partial, ops.merge_machine_state)
-    return ops.machine_state_view(state)
-
+    part = F.floor(F.col("time") / F.lit(days_per_part * DAY)).cast("long")
+    return ops.machine_state_view(ops.merge_states(
+        merge_parts(events, part, dest, ops.machine_state_partial), ops.MACHINE_KEY))
 
-def task_state_upsert(spark: SparkSession, root: str, shards_per_batch: int = 50,
-                      dest: str = None) -> DataFrame:
-    """Merges task events into a task table, ``shards_per_batch`` shards at a time.
 
-    Each batch reads only its shard range (a filter pushed into the scan).
-    """
-    dest = dest or state_dest(spark, "task_state", root)
-    last_shard = read_table(spark, root, "task_events", ["shard"]).agg(F.max("shard")).first()[0]
-    batches = []
-    if last_shard is not None:
-        for k, first in enumerate(range(0, last_shard + 1, shards_per_batch)):
-            batches.append((k, read_shards(spark, root, "task_events", first,
-                                           first + shards_per_batch - 1)))
-    state = merge_batches(spark, dest, batches, ops.task_state_partial, ops.merge_task_state)
-    return ops.task_state_view(state)
+def task_state_upsert(spark: SparkSession, root: str, dest: str = None) -> DataFrame:
+    """Merges task events into a task table, shard by shard; only new shards are read in full."""
+    dest = dest or input_dest(spark, "state/task_state", root)
+    events = read_table(spark, root, "task_events")
+    return ops.task_state_view(ops.merge_states(
+        merge_parts(events, F.col("shard"), dest, ops.task_state_partial), ops.TASK_KEY))

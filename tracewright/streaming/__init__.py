@@ -3,6 +3,7 @@
 from tracewright.streaming.analyses import (
     stream_eviction_rate_by_priority,
     stream_hourly_task_event_counts,
+    stream_job_state_upsert,
     stream_kill_evict_rate_by_class,
     stream_reader,
     stream_shard_ingest,
@@ -14,6 +15,7 @@ from tracewright.streaming.analyses import (
 __all__ = [
     "stream_eviction_rate_by_priority",
     "stream_hourly_task_event_counts",
+    "stream_job_state_upsert",
     "stream_kill_evict_rate_by_class",
     "stream_reader",
     "stream_shard_ingest",

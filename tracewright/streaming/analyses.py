@@ -1,206 +1,149 @@
 """Analyses over trace tables that arrive as a stream of shard files.
 
-Each function takes a streaming DataFrame and a folder for its outputs and
-checkpoints, runs the query until the files present have been consumed
-(``until_done``) or keeps it running, and returns a reader for the current
-result. Event time is the trace time (microseconds) as a timestamp; windows
-and watermarks work on it directly.
+Each function takes a streaming DataFrame and a folder for its result and
+checkpoint. It consumes the files present and returns the result; with
+``until_done=False`` it keeps running and returns the query with a reader for
+the result so far. Every row counts, however late it arrives: a trace covers one
+month, which bounds the state.
 """
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tracewright.functions import count_where, in_window, pct, sum_or_zero
 from tracewright.operators import ingest
+from tracewright.operators.state import JOB_KEY, job_state_view, job_submit_state
 from tracewright.schema import CSV_TABLES, EVICT, HOUR, KILL_OR_EVICT_EVENTS, SUBMIT, WINDOW_START
-from tracewright.streaming import sessions
-from tracewright.streaming.sinks import (append_files, publish_complete, publish_updates,
-                                         read_updates)
+from tracewright.sources import store, table_path
+from tracewright.streaming.sinks import read_updates, read_whole, run_stream, write_batches
 
-# How late a row may arrive, in event time, and still count. Shards hold
-# rows up to a few hours late; state older than this is dropped.
-LATENESS = "6 hours"
+SESSION_GAP = "30 minutes"
 
 
 def event_time(micros="time"):
-    """Trace time in microseconds as a timestamp for windows and watermarks."""
+    """Trace time in microseconds as a timestamp for windows."""
     return F.timestamp_micros(F.col(micros))
 
 
-def stream_eviction_rate_by_priority(task_events: DataFrame, dest: str,
-                                     until_done: bool = True) -> DataFrame:
-    """Eviction events, all events and their share per priority, over all rows so far.
-
-    Every row counts, late or repeated; the result has one row per priority,
-    so it is republished whole after each batch.
-    """
+def stream_eviction_rate_by_priority(task_events: DataFrame, dest: str, until_done: bool = True):
+    """Eviction events, all events and their share per priority, over all rows so far."""
     counts = task_events.groupBy("priority").agg(
         count_where(F.col("event_type") == EVICT).alias("evictions"),
         F.count(F.lit(1)).alias("events"))
-    publish_complete(counts, f"{dest}/result", f"{dest}/checkpoint", until_done)
-    spark = task_events.sparkSession
-    return (spark.read.parquet(f"{dest}/result")
-            .withColumn("eviction_pct", pct("evictions", "events")).orderBy("priority"))
+    return run_stream(
+        write_batches(counts, dest, "complete"), dest,
+        lambda: read_whole(task_events.sparkSession, dest)
+        .withColumn("eviction_pct", pct("evictions", "events")).orderBy("priority"), until_done)
 
 
-def stream_kill_evict_rate_by_class(task_events: DataFrame, dest: str,
-                                    until_done: bool = True) -> DataFrame:
+def stream_kill_evict_rate_by_class(task_events: DataFrame, dest: str, until_done: bool = True):
     """Evict-or-kill events, all events and their rate per scheduling class, over all rows."""
     counts = task_events.groupBy("scheduling_class").agg(
         count_where(F.col("event_type").isin(*KILL_OR_EVICT_EVENTS)).alias("hits"),
         F.count(F.lit(1)).alias("events"))
-    publish_complete(counts, f"{dest}/result", f"{dest}/checkpoint", until_done)
-    spark = task_events.sparkSession
-    return (spark.read.parquet(f"{dest}/result")
-            .withColumn("rate_pct", pct("hits", "events")).orderBy("scheduling_class"))
+    return run_stream(
+        write_batches(counts, dest, "complete"), dest,
+        lambda: read_whole(task_events.sparkSession, dest)
+        .withColumn("rate_pct", pct("hits", "events")).orderBy("scheduling_class"), until_done)
 
 
-def stream_hourly_task_event_counts(task_events: DataFrame, dest: str,
-                                    until_done: bool = True) -> DataFrame:
+def stream_hourly_task_event_counts(task_events: DataFrame, dest: str, until_done: bool = True):
     """Task events per hour of event time and event type.
 
-    Hours start 600 s after the trace start, hence the window offset. Rows up
-    to :data:`LATENESS` behind the latest event time count in their own hour.
+    Hours start 600 s after the trace start, hence the window offset.
     """
-    rows = (task_events.where(in_window("time"))
-            .select(event_time().alias("ts"), "event_type")
-            .withWatermark("ts", LATENESS))
-    counts = (rows.groupBy(F.window("ts", "1 hour", "1 hour", "10 minutes").alias("w"),
-                           "event_type")
+    counts = (task_events.where(in_window("time"))
+              .groupBy(F.window(event_time(), "1 hour", "1 hour", "10 minutes").alias("w"), "event_type")
               .agg(F.count(F.lit(1)).alias("events"))
               .select(((F.unix_micros(F.col("w.start")) - F.lit(WINDOW_START)) / F.lit(HOUR))
                       .cast("int").alias("hour"), "event_type", "events"))
-    publish_updates(counts, f"{dest}/result", f"{dest}/checkpoint", until_done)
-    return read_updates(task_events.sparkSession, f"{dest}/result", ["hour", "event_type"])
+    return run_stream(write_batches(counts, dest, "complete"), dest,
+                      lambda: read_whole(task_events.sparkSession, dest), until_done)
 
 
-def stream_usage_sliding_cpu(task_usage: DataFrame, dest: str,
-                             until_done: bool = True) -> DataFrame:
+def stream_usage_sliding_cpu(task_usage: DataFrame, dest: str, until_done: bool = True):
     """Per machine, usage rows and summed CPU rate in one-hour windows every 15 minutes.
 
     A row belongs to the four windows that contain its start time.
     """
-    rows = (task_usage.select("machine_id", event_time("start_time").alias("ts"), "cpu_rate")
-            .withWatermark("ts", LATENESS))
-    sums = (rows.groupBy("machine_id", F.window("ts", "1 hour", "15 minutes").alias("w"))
+    sums = (task_usage
+            .groupBy("machine_id", F.window(event_time("start_time"), "1 hour", "15 minutes").alias("w"))
             .agg(F.count(F.lit(1)).alias("usage_rows"), sum_or_zero("cpu_rate").alias("cpu_sum"))
             .select("machine_id", F.unix_micros(F.col("w.start")).alias("window_start"),
                     "usage_rows", "cpu_sum"))
-    publish_updates(sums, f"{dest}/result", f"{dest}/checkpoint", until_done)
-    return read_updates(task_usage.sparkSession, f"{dest}/result",
-                        ["machine_id", "window_start"])
+    return run_stream(write_batches(sums, dest, "update"), dest,
+                      lambda: read_updates(task_usage.sparkSession, dest, ["machine_id", "window_start"]),
+                      until_done)
 
 
-def stream_user_submit_sessions(job_events: DataFrame, dest: str,
-                                until_done: bool = True) -> DataFrame:
+def stream_user_submit_sessions(job_events: DataFrame, dest: str, until_done: bool = True):
     """Bursts of job submissions per user: a gap over 30 minutes starts a new session.
 
-    SUBMIT rows with a user and a real time, exact repeats once (the repeat
-    check is bounded by the watermark). Each user's open sessions are kept by
-    :func:`tracewright.streaming.sessions.update_sessions`; every batch
-    publishes the sessions it changed, and late rows (within
-    :data:`LATENESS`) join or merge sessions. The current result is the
-    newest version of each session, without sessions merged into a bigger one.
+    SUBMIT rows with a user and a real time count, exact repeats once. A late row joins or
+    merges the sessions that it belongs to.
     """
-    submits = (job_events
-               .where((F.col("event_type") == SUBMIT) & F.col("user_name").isNotNull()
-                      & in_window("time"))
-               .withColumn("ts", event_time())
-               .withWatermark("ts", LATENESS)
-               .dropDuplicates()
-               .select("user_name", "time", "job_id", "ts"))
-    changed = (submits.groupBy("user_name").applyInPandasWithState(
-        sessions.update_sessions, sessions.OUTPUT_SCHEMA, sessions.STATE_SCHEMA, "update",
-        GroupStateTimeout.EventTimeTimeout))
-    publish_updates(changed, f"{dest}/result", f"{dest}/checkpoint", until_done)
-    current = read_updates(job_events.sparkSession, f"{dest}/result",
-                           ["user_name", "session_start"])
-    return _drop_merged_sessions(current)
-
-
-def _drop_merged_sessions(sessions: DataFrame) -> DataFrame:
-    """Removes published sessions that a later row merged into a bigger one.
-
-    A session that grew keeps or changes its start; an older, smaller version
-    lying inside a newer session of the same user is superseded. Sessions of
-    one user never overlap, so the anti join pairs a session only with the
-    few sessions of its user that contain it.
-    """
-    s = sessions.alias("s")
-    b = sessions.alias("b")
-    inside = ((F.col("s.user_name") == F.col("b.user_name"))
-              & (F.col("b.session_start") <= F.col("s.session_start"))
-              & (F.col("b.session_end") >= F.col("s.session_end"))
-              & ((F.col("b.session_start") != F.col("s.session_start"))
-                 | (F.col("b.session_end") != F.col("s.session_end"))
-                 | (F.col("b.submits") > F.col("s.submits"))))
-    return (s.join(b, inside, "left_anti")
-            .select("user_name", "session_start", "session_end", "submits", "jobs"))
-
-
-def stream_task_event_dedup(task_events: DataFrame, dest: str,
-                            until_done: bool = True) -> DataFrame:
-    """Appends each distinct task event once to a clean table, whatever batch a repeat is in.
-
-    The rows already seen live in the query's state store, kept in its
-    checkpoint; the clean table is written by the exactly-once file sink.
+    submits = job_events.where((F.col("event_type") == SUBMIT) & F.col("user_name").isNotNull()
+                               & in_window("time"))
+    rows = (submits.groupBy("user_name", F.session_window(event_time(), SESSION_GAP).alias("w"))
+            .agg(F.collect_set(F.struct(*job_events.columns)).alias("rows")))
+    sessions = rows.select(
+        "user_name", F.array_min("rows.time").alias("session_start"), F.array_max("rows.time").alias("session_end"),
+        F.size("rows").cast("long").alias("submits"),
+        F.size(F.array_distinct("rows.job_id")).cast("long").alias("jobs"))
+    return run_stream(write_batches(sessions, dest, "complete"), dest,
+                      lambda: read_whole(job_events.sparkSession, dest), until_done)
+
+
+def stream_job_state_upsert(job_events: DataFrame, dest: str, until_done: bool = True):
+    """Each job's latest event, class and user, first submission and number of distinct events."""
+    return run_stream(write_batches(job_submit_state(job_events), dest, "update"), dest,
+                      lambda: job_state_view(read_updates(job_events.sparkSession, dest, JOB_KEY)), until_done)
+
+
+def stream_task_event_dedup(task_events: DataFrame, dest: str, until_done: bool = True):
+    """Adds each distinct task event once to a clean table, whatever batch a repeat is in.
+
+    The rows already seen live in the query's state store, kept in its checkpoint.
     """
-    append_files(task_events.dropDuplicates(), f"{dest}/clean", f"{dest}/checkpoint",
-                 until_done)
-    return task_events.sparkSession.read.parquet(f"{dest}/clean")
+    return run_stream(write_batches(task_events.dropDuplicates(), dest, "append"), dest,
+                      lambda: task_events.sparkSession.read.parquet(f"{dest}/result").drop("batch"), until_done)
 
 
-def stream_shard_ingest(lines: DataFrame, dest: str, until_done: bool = True) -> DataFrame:
-    """Loads raw trace lines as their files arrive: typed tables, quarantine and counts.
+def stream_shard_ingest(lines: DataFrame, dest: str, until_done: bool = True):
+    """Loads raw trace lines as they arrive: typed tables, quarantine and counts.
 
-    Each batch validates its lines, skips files of a (table, shard) already
-    loaded in an earlier batch (a shard arriving in both spellings loads
-    once), writes typed rows and rejected lines with dynamic partition
-    overwrite by shard, and records the files it loaded. A replayed batch
-    rewrites the same partitions, so every file is loaded exactly once.
+    A shard may arrive over several batches, and in two spellings, of which the one seen first
+    is loaded. Every table is partitioned by batch, so a replayed batch replaces only itself,
+    and the typed tables can be analysed with ``dest`` as their root.
     """
     spark = lines.sparkSession
-    loaded_path = f"{dest}/_loaded"
+    shard = ["source_table", "shard"]
 
     def load(batch: DataFrame, batch_id: int):
         files = (batch.select("source_table", "file_name").distinct()
                  .withColumn("shard", ingest.shard_of()))
-        try:
-            earlier = (spark.read.parquet(loaded_path).where(F.col("batch") < batch_id)
-                       .select("source_table", "shard"))
-            files = files.join(earlier, ["source_table", "shard"], "left_anti")
-        except AnalysisException:
-            pass  # nothing loaded yet
-        new_lines = batch.join(files.select("source_table", "file_name"),
-                               ["source_table", "file_name"], "left_semi")
-        validated = ingest.validate_lines(new_lines).persist()
-        try:
-            def overwrite(df, path, by):
-                (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy(*by).parquet(path))
-            for table in CSV_TABLES:
-                overwrite(ingest.typed_rows(validated, table), f"{dest}/{table}", ["shard"])
-            overwrite(ingest.rejected_lines(validated).withColumn("shard", ingest.shard_of()),
-                      f"{dest}/quarantine", ["source_table", "shard"])
-            overwrite(ingest.ingest_counts(validated), f"{dest}/ingest_counts",
-                      ["source_table", "shard"])
-            (validated.select("source_table", "shard").distinct()
-             .withColumn("batch", F.lit(batch_id))
-             .write.mode("overwrite").parquet(f"{loaded_path}/batch={batch_id}"))
-        finally:
-            validated.unpersist()
-
-    writer = lines.writeStream.foreachBatch(load).option("checkpointLocation",
-                                                         f"{dest}/checkpoint")
-    if until_done:
-        writer.trigger(availableNow=True).start().awaitTermination()
-    else:
-        writer.start()
-    counts = spark.read.parquet(f"{dest}/ingest_counts")
-    return counts.select("source_table", F.col("shard").cast("int"), "lines", "accepted",
-                         "rejected")
+        if batch_id:
+            earlier = (spark.read.parquet(f"{dest}/files").where(F.col("batch") < batch_id)
+                       .select(*shard, F.col("file_name").alias("loaded")).distinct())
+            files = (files.join(earlier, shard, "left")
+                     .where(F.coalesce(F.col("loaded") == F.col("file_name"), F.lit(True))).drop("loaded"))
+        files = store(files)
+        validated = store(ingest.validate_lines(
+            batch.join(files.drop("shard"), ["source_table", "file_name"], "left_semi")))
+
+        def write(df: DataFrame, name: str, by=()):
+            df.write.mode("overwrite").partitionBy(*by).parquet(f"{name}/batch={batch_id}")
+        for table in CSV_TABLES:
+            write(ingest.typed_rows(validated, table), table_path(dest, table), ["shard"])
+        write(ingest.rejected_lines(validated), table_path(dest, "quarantine"))
+        write(ingest.ingest_counts(validated), table_path(dest, "ingest_counts"))
+        # The one spelling of each shard that this batch has loaded.
+        write(ingest.preferred_files(files.drop("shard")).select(*shard, "file_name"), f"{dest}/files")
+
+    def read() -> DataFrame:
+        counts = spark.read.parquet(table_path(dest, "ingest_counts"))
+        return counts.groupBy(*shard).agg(*[F.sum(c).alias(c) for c in ("lines", "accepted", "rejected")])
+    return run_stream(lines.writeStream.foreachBatch(load), dest, read, until_done)
 
 
 def stream_reader(spark: SparkSession, folder: str, schema, files_per_batch: int = None):

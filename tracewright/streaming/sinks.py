@@ -1,62 +1,64 @@
 """Running streaming queries to durable results, restartably.
 
 Every query keeps its progress (and any aggregation state) in a checkpoint
-folder, so a restart after a stop resumes where it left off: Spark replays an
-unfinished micro-batch with the same batch id, and the sinks below make that
-replay harmless.
-
-* :func:`publish_complete` rewrites a small result table after each batch
-  (complete output mode; for results with a bounded number of keys).
-* :func:`publish_updates` writes each batch's changed keys to a folder of its
-  own, named by batch id; the current result is the newest row per key. This
-  suits results with many keys, whose state the watermark keeps bounded.
-* :func:`append_files` appends rows with Spark's file sink, which commits each
-  batch exactly once through its own log.
+folder, so a restart after a stop resumes where it left off. Spark replays an
+unfinished micro-batch with the same batch id; each batch writes to a folder of its
+own, named by that id, so a replay replaces only itself and readers never see a
+result half written.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def _run(writer, checkpoint: str, until_done: bool):
-    writer = writer.option("checkpointLocation", checkpoint)
-    if until_done:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    if until_done:
-        query.awaitTermination()
-    return query
 
+@dataclass
+class RunningStream:
+    """A continuous query, and ``read()`` for its result so far."""
+    query: StreamingQuery
+    read: Callable[[], DataFrame]
+
+
+def run_stream(writer, dest: str, read: Callable[[], DataFrame], until_done: bool):
+    """Starts a query with its checkpoint under ``dest``.
+
+    Runs until the files present are consumed and returns the result, or, without
+    ``until_done``, returns a :class:`RunningStream` at once.
+    """
+    writer = writer.option("checkpointLocation", f"{dest}/checkpoint")
+    if not until_done:
+        return RunningStream(writer.start(), read)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return read()
 
-def publish_complete(result: DataFrame, dest: str, checkpoint: str, until_done: bool = True):
-    """Keeps ``dest`` equal to the full current result, rewritten after each batch."""
-    def write(batch: DataFrame, batch_id: int):
-        batch.write.mode("overwrite").parquet(dest)
-    return _run(result.writeStream.outputMode("complete").foreachBatch(write),
-                checkpoint, until_done)
 
+def write_batches(result: DataFrame, dest: str, mode: str):
+    """A writer of each batch's rows to ``dest/result/batch=<id>``.
+
+    Aggregation state is kept on disk by RocksDB, so it may outgrow the executors' memory.
+    """
+    result.sparkSession.conf.set(STATE_STORE_CONF, ROCKSDB)
 
-def publish_updates(result: DataFrame, dest: str, checkpoint: str, until_done: bool = True):
-    """Writes each batch's updated rows to ``dest/batch=<id>``; a replayed batch
-    overwrites its own folder."""
     def write(batch: DataFrame, batch_id: int):
-        batch.write.mode("overwrite").parquet(f"{dest}/batch={batch_id}")
-    return _run(result.writeStream.outputMode("update").foreachBatch(write),
-                checkpoint, until_done)
+        batch.write.mode("overwrite").parquet(f"{dest}/result/batch={batch_id}")
+    return result.writeStream.outputMode(mode).foreachBatch(write)
 
 
-def read_updates(spark: SparkSession, dest: str, keys) -> DataFrame:
-    """The current result kept by :func:`publish_updates`: the newest row per key."""
-    rows = spark.read.parquet(dest)
-    newest = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
-    return (rows.withColumn("_n", F.row_number().over(newest))
-            .where(F.col("_n") == 1).drop("_n", "batch"))
+def read_whole(spark: SparkSession, dest: str) -> DataFrame:
+    """The newest complete result of a query in complete mode."""
+    rows = spark.read.parquet(f"{dest}/result")
+    newest = rows.agg(F.max("batch")).first()[0]
+    return rows.where(F.col("batch") == newest).drop("batch")
 
 
-def append_files(result: DataFrame, dest: str, checkpoint: str, until_done: bool = True,
-                 partition_by=None):
-    """Appends the stream's rows to Parquet files at ``dest``, exactly once per batch."""
-    writer = result.writeStream.outputMode("append").format("parquet").option("path", dest)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    return _run(writer, checkpoint, until_done)
+def read_updates(spark: SparkSession, dest: str, keys) -> DataFrame:
+    """The current result of a query in update mode: the newest row per key."""
+    rows = spark.read.parquet(f"{dest}/result")
+    newest = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
+    return rows.withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n", "batch")
