@@ -1,49 +1,24 @@
-"""Graph views of the trace: machines linked by the jobs they share.
-
-Connected components are found by min-label propagation over the bipartite
-job-machine edge list: each round, a job takes the smallest label among its
-machines and a machine the smallest label among its jobs. Both steps are
-grouped aggregations with map-side combining, so a job spread over thousands
-of machines is reduced in many tasks. The labels are cut from their lineage
-after every round.
-"""
+"""Graph views of the trace: machines linked by the jobs they share."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def job_machine_edges(task_events: DataFrame) -> DataFrame:
-    """Distinct (job_id, machine_id) placements."""
-    return (task_events.where(F.col("machine_id").isNotNull())
-            .select("job_id", "machine_id").distinct())
+from tracewright.operators.components import connected_components
+from tracewright.sources.stored import store
 
 
-def connected_machine_components(edges: DataFrame, cut_lineage, max_rounds: int = 100) -> DataFrame:
-    """``machine_id, component_id, component_size`` for every machine in ``edges``.
+def connected_machine_components(task_events: DataFrame) -> DataFrame:
+    """``machine_id, component_id, component_size`` for every machine that ran a task.
 
-    ``component_id`` is the smallest machine id of the component.
-    ``cut_lineage(df, name)`` must return ``df`` materialised (a checkpoint or
-    a written table), so each round starts from stored labels.
+    Two machines connect if one job placed tasks on both; ``component_id`` is the
+    smallest machine id of the component. Each job links its machines to the smallest
+    of them, so a job on thousands of machines adds as many links and no pairs.
     """
-    edges = cut_lineage(edges, "edges")
-    labels = cut_lineage(edges.select("machine_id").distinct()
-                         .withColumn("label", F.col("machine_id")), "labels-0")
-    for round_no in range(1, max_rounds + 1):
-        job_label = (edges.join(labels, "machine_id")
-                     .groupBy("job_id").agg(F.min("label").alias("label")))
-        offered = (edges.join(job_label, "job_id")
-                   .groupBy("machine_id").agg(F.min("label").alias("offered")))
-        updated = cut_lineage(
-            labels.join(offered, "machine_id", "left")
-            .select("machine_id", F.least("label", F.coalesce("offered", "label")).alias("label"),
-                    (F.coalesce(F.col("offered"), F.col("label")) < F.col("label"))
-                    .alias("changed")),
-            f"labels-{round_no}")
-        labels = updated.select("machine_id", "label")
-        if updated.where("changed").limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "machine_id", F.col("label").alias("component_id"), "component_size")
+    placed = store(task_events.where("machine_id is not null").select("job_id", "machine_id").distinct())
+    first = placed.groupBy("job_id").agg(F.min("machine_id").alias("first"))
+    components = connected_components(placed.join(first, "job_id"), "machine_id", "first")
+    labels = (placed.select("machine_id").distinct()
+              .join(components.withColumnRenamed("node", "machine_id"), "machine_id", "left")
+              .select("machine_id", F.coalesce("component", "machine_id").alias("component_id")))
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select("machine_id", "component_id", "component_size")

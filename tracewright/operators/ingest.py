@@ -6,22 +6,23 @@ characters), each field is trimmed of white space and an empty field is null.
 A line is accepted when it has its table's field count, every required field
 is present, and every numeric field is a number of the field's type; otherwise
 it is rejected with the first reason that applies:
-``field_count``, ``missing_required`` or ``bad_value``.
+``bad_file_name`` (no shard number), ``field_count``, ``missing_required`` or ``bad_value``.
 
 All checks are built-in column expressions (split, regular expressions,
 ``try_cast``), so parsing runs in the JVM inside whole-stage code generation.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType
 
+from tracewright.functions import as_number
 from tracewright.schema import CSV_TABLES, REQUIRED_FIELDS
 
 _INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 _SHARD = r"part-([0-9]+)-of-[0-9]+[.]csv"
 
+BAD_FILE_NAME = "bad_file_name"
 FIELD_COUNT = "field_count"
 MISSING_REQUIRED = "missing_required"
 BAD_VALUE = "bad_value"
@@ -50,18 +51,15 @@ def raw_shard_line_counts(lines: DataFrame) -> DataFrame:
 
 def preferred_files(lines: DataFrame) -> DataFrame:
     """The lines of one spelling per (source_table, shard): the .csv.gz file when
-    both it and the plain .csv are present.
-
-    The choice is made on the list of files (at most two per table and shard,
-    so a few thousand rows), which is broadcast back to the lines.
+    both it and the plain .csv are present. Files without a shard number all stay.
     """
     files = (lines.select("source_table", "file_name").distinct()
              .withColumn("shard", shard_of())
              .withColumn("gz", F.col("file_name").endswith(".gz").cast("int")))
-    best = files.groupBy("source_table", "shard").agg(F.max("gz").alias("gz"))
-    chosen = files.join(best, ["source_table", "shard", "gz"]).select("source_table", "file_name",
-                                                                      "shard")
-    return lines.join(F.broadcast(chosen), ["source_table", "file_name"])
+    both = Window.partitionBy("source_table", F.coalesce(F.col("shard").cast("string"), "file_name"))
+    chosen = (files.withColumn("best", F.max("gz").over(both)).where("gz = best")
+              .select("source_table", "file_name", "shard"))
+    return lines.join(chosen, ["source_table", "file_name"])
 
 
 def split_fields(line="line") -> Column:
@@ -75,9 +73,7 @@ def _valid_number(value: Column, dtype) -> Column:
     if isinstance(dtype, (IntegerType, LongType)):
         name = "int" if isinstance(dtype, IntegerType) else "bigint"
         return F.regexp_like(value, F.lit(_INTEGER)) & value.try_cast(name).isNotNull()
-    number = value.try_cast("double")
-    return (F.regexp_like(value, F.lit(_DECIMAL)) & number.isNotNull()
-            & (F.abs(number) < F.lit(float("inf"))))
+    return as_number(value).isNotNull()
 
 
 def _reason(table: str, fields: Column) -> Column:
@@ -110,6 +106,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     for table in CSV_TABLES:
         reason = F.when(F.col("source_table") == table, _reason(table, F.col("fields"))) \
             .otherwise(reason)
+    reason = F.when(F.col("shard").isNull(), F.lit(BAD_FILE_NAME)).otherwise(reason)
     return kept.withColumn("fields", fields).withColumn("reason", reason)
 
 

@@ -1,16 +1,12 @@
 """Jobs over the machine graph."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tracewright.operators import graph as ops
-from tracewright.plans.common import lineage_cutter
 from tracewright.sources import read_table
 
 
 def job_machine_components(spark: SparkSession, root: str) -> DataFrame:
     """Connected components of machines linked by shared jobs."""
-    te = read_table(spark, root, "task_events", ["job_id", "machine_id"])
-    cut = lineage_cutter(spark, f"components-{uuid.uuid4().hex[:12]}")
-    return ops.connected_machine_components(ops.job_machine_edges(te), cut)
+    return ops.connected_machine_components(
+        read_table(spark, root, "task_events", ["job_id", "machine_id"]))

@@ -1,12 +1,11 @@
 """Jobs that load raw trace shards: line counts, quarantine and the typed load."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tracewright.operators import ingest as ops
-from tracewright.plans.common import input_dest
+from tracewright.plans.common import run_dest
 from tracewright.schema import CSV_TABLES
-from tracewright.sources import read_table
+from tracewright.sources import read_shard_lines, read_table, store, table_path
 
 
 def _lines(spark, root):
@@ -34,51 +33,38 @@ def check_shards_present(validated_files: DataFrame, required: dict) -> None:
         raise FileNotFoundError(f"requested shard files are missing: {missing[:20]}")
 
 
-def load_shards(spark: SparkSession, lines: DataFrame, dest: str,
-                required: dict = None) -> DataFrame:
-    """Validates raw lines and loads them: four typed tables partitioned by shard
-    under ``dest``, a quarantine of rejected lines, and per-shard counts.
+def load_shards(lines: DataFrame, dest: str, required: dict = None) -> DataFrame:
+    """Validates raw lines and loads them as a set of trace tables at ``dest``.
 
-    The validated lines are written once to a staging table, so the raw text
-    is parsed once however many outputs read it. Outputs are written with
-    dynamic partition overwrite, so loading a shard again replaces it: a rerun
-    after a stop loads each shard exactly once. Returns the per-(table, shard)
-    counts read back from ``dest``.
+    Writes four typed tables partitioned by shard, which every analysis can read with ``dest`` as its
+    root, a ``quarantine`` of rejected lines, and ``ingest_counts`` per table and shard, which are
+    returned. Each table is replaced as a whole, so a rerun after a stop, or with mended
+    files, leaves nothing of the load before. The lines are parsed once, into a stored table.
     """
+    spark = lines.sparkSession
     if required:
-        files = lines.select("source_table", "file_name").distinct().withColumn(
-            "shard", ops.shard_of())
+        files = lines.select("source_table", "file_name").distinct().withColumn("shard", ops.shard_of())
         check_shards_present(files, required)
-    staging = f"{dest}/_staging"
-    (ops.validate_lines(lines).hint("rebalance", "source_table", "shard")
-     .write.mode("overwrite").partitionBy("source_table").parquet(staging))
-    validated = spark.read.parquet(staging)
+    validated = store(ops.validate_lines(lines).hint("rebalance", "source_table", "shard"))
+    for table in CSV_TABLES:
+        (ops.typed_rows(validated, table).hint("rebalance", "shard")
+         .write.mode("overwrite").partitionBy("shard").parquet(table_path(dest, table)))
+    ops.rejected_lines(validated).write.mode("overwrite").parquet(table_path(dest, "quarantine"))
+    counts = table_path(dest, "ingest_counts")
+    ops.ingest_counts(validated).write.mode("overwrite").parquet(counts)
+    return spark.read.parquet(counts)
 
-    def overwrite_shards(df: DataFrame, path: str, by=("shard",)):
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*by).parquet(path))
 
-    for table in CSV_TABLES:
-        overwrite_shards(ops.typed_rows(validated, table).hint("rebalance", "shard"),
-                         f"{dest}/{table}")
-    overwrite_shards(ops.rejected_lines(validated).withColumn("shard", ops.shard_of()),
-                     f"{dest}/quarantine", by=("source_table", "shard"))
-    overwrite_shards(ops.ingest_counts(validated).coalesce(1), f"{dest}/ingest_counts",
-                     by=("source_table", "shard"))
-    # The counts of this run's shards, from the staged lines of this run only.
-    return ops.ingest_counts(spark.read.parquet(staging)).select(
-        "source_table", F.col("shard").cast("int"), "lines", "accepted", "rejected")
+def load_raw_folder(spark: SparkSession, folder: str, dest: str, required: dict = None) -> DataFrame:
+    """Loads the raw files under ``folder`` (``<table>/part-NNNNN-of-MMMMM.csv[.gz]``) as :func:`load_shards`."""
+    return load_shards(read_shard_lines(spark, folder), dest, required)
 
 
 def trace_shard_ingest(spark: SparkSession, root: str, dest: str = None,
                        required: dict = None) -> DataFrame:
     """Loads every raw shard of the input's shard_lines into typed tables.
 
-    ``dest`` defaults to a folder under ``trace`` in the session's output
-    folder, one per input folder; the
-    typed tables are ``dest/<table>`` (partitioned by shard), rejected lines
-    are in ``dest/quarantine`` and per-shard counts in ``dest/ingest_counts``.
+    ``dest`` defaults to a new folder for each run, under ``trace`` in the session's output folder.
     ``required`` maps a table to shard numbers that must be present.
     """
-    dest = dest or input_dest(spark, "trace", root)
-    return load_shards(spark, _lines(spark, root), dest, required)
+    return load_shards(_lines(spark, root), dest or run_dest(spark, "trace"), required)
