@@ -5,7 +5,7 @@ import math
 import pytest
 
 from tracewright.operators import approximate_sql
-from tracewright.plans import approximate
+from tracewright.plans import approximate, scheduling
 
 from oracle import duck
 
@@ -57,10 +57,11 @@ def test_heavy_hitters(spark, folder):
         assert abs(est - exact[user][0]) <= 0.001 * total
 
 
-def test_sampled_rate_is_close(spark, folder):
-    rows = approximate.sampled_eviction_rate_by_priority(spark, folder).collect()
-    assert rows
-    for r in rows:
-        assert 0 <= r.eviction_pct <= 100
-        assert r.sampled_evictions <= r.sampled_events
-        assert r.est_events == pytest.approx(r.sampled_events * 10)
+def test_sampled_error_covers_the_exact_rate(spark, data_dir):
+    root = f"{data_dir}/sf0.1"
+    exact = {r.priority: r for r in scheduling.eviction_rate_by_priority(spark, root).collect()}
+    rows = approximate.sampled_eviction_rate_by_priority(spark, root).collect()
+    assert {r.priority for r in rows} <= set(exact) and len(rows) >= len(exact) - 2
+    near = [abs(r.eviction_pct - exact[r.priority].eviction_pct) <= 3 * r.stderr_pct + 0.1 for r in rows]
+    assert sum(near) >= len(rows) - 1
+    assert sum(r.sampled_events for r in rows) < 0.2 * sum(r.events for r in exact.values())

@@ -1,6 +1,7 @@
 """Column expressions shared by the analyses."""
 
 from tracewright.functions.columns import (
+    as_number,
     count_where,
     event_hour,
     in_window,
@@ -11,6 +12,7 @@ from tracewright.functions.columns import (
 )
 
 __all__ = [
+    "as_number",
     "count_where",
     "event_hour",
     "in_window",

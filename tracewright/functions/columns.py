@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tracewright.schema import HOUR, TIME_AFTER, TIME_BEFORE, WINDOW_START
 
+DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -56,3 +58,9 @@ def event_hour(time_col="time") -> Column:
 def seconds(micros) -> Column:
     """Microseconds as seconds (double)."""
     return _col(micros) / F.lit(1_000_000.0)
+
+
+def as_number(text) -> Column:
+    """The value of a plain decimal or exponent number, null for any other text."""
+    number = _col(text).try_cast("double")
+    return F.when(F.regexp_like(_col(text), F.lit(DECIMAL)) & (F.abs(number) < F.lit(float("inf"))), number)

@@ -4,6 +4,8 @@ partitions (HyperLogLog++, a quantile summary, per-key counts), so one hot job
 or user never gathers its rows into one task.
 """
 
+import random
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,23 +57,31 @@ def approx_top_users_by_events(task_events: DataFrame, share: float = 0.01) -> D
     return per_user.where(F.col("approx_events") >= F.lit(share) * total)
 
 
-def sampled_eviction_rate_by_priority(task_events: DataFrame, fraction: float = 0.1,
+def sampled_eviction_rate_by_priority(task_events: DataFrame, shards: list, fraction: float = 0.1,
                                       seed: int = 7) -> DataFrame:
-    """Eviction share per priority estimated from a Bernoulli sample of the events.
+    """Eviction share per priority estimated from a random sample of the ``shards``.
 
-    ``sampled_events`` and ``sampled_evictions`` are counts in the sample;
-    ``est_events`` and ``est_evictions`` scale them by 1/``fraction``;
-    ``eviction_pct`` is the sample share and ``stderr_pct`` its binomial
-    standard error, both in percent.
+    Only the chosen shards are read. ``sampled_events`` and ``sampled_evictions`` are their counts, and
+    ``est_events`` and ``est_evictions`` scale them to all shards. ``stderr_pct`` is the standard error of
+    ``eviction_pct``: from how much the chosen shards differ among themselves, and no less than
+    independent events would give, so that a few events without an eviction don't look certain.
     """
-    sample = task_events.select("priority", "event_type").sample(fraction=fraction, seed=seed)
-    counts = sample.groupBy("priority").agg(
-        count_where(F.col("event_type") == EVICT).alias("sampled_evictions"),
-        F.count(F.lit(1)).alias("sampled_events"))
-    p = F.col("sampled_evictions") / F.col("sampled_events")
+    chosen = random.Random(seed).sample(sorted(shards), min(len(shards), max(2, round(fraction * len(shards)))))
+    used, n = len(chosen) / max(1, len(shards)), len(chosen)
+    counts = (task_events.where(F.col("shard").isin(chosen)).groupBy("priority", "shard").agg(
+        count_where(F.col("event_type") == EVICT).alias("e"), F.count(F.lit(1)).alias("n"))
+        .groupBy("priority").agg(
+            F.sum("e").alias("sampled_evictions"), F.sum("n").alias("sampled_events"),
+            F.sum(F.col("e") * F.col("e")).alias("ee"), F.sum(F.col("e") * F.col("n")).alias("en"),
+            F.sum(F.col("n") * F.col("n")).alias("nn")))
+    share = F.col("sampled_evictions") / F.col("sampled_events")
+    likely = (F.col("sampled_evictions") + 1) / (F.col("sampled_events") + 2)
+    spread = F.greatest(F.col("ee") - 2 * share * F.col("en") + share * share * F.col("nn"), F.lit(0.0))
     return counts.select(
         "priority", "sampled_events", "sampled_evictions",
-        (F.col("sampled_events") / F.lit(fraction)).alias("est_events"),
-        (F.col("sampled_evictions") / F.lit(fraction)).alias("est_evictions"),
+        (F.col("sampled_events") / F.lit(used)).alias("est_events"),
+        (F.col("sampled_evictions") / F.lit(used)).alias("est_evictions"),
         pct("sampled_evictions", "sampled_events").alias("eviction_pct"),
-        (F.lit(100.0) * F.sqrt(p * (F.lit(1) - p) / F.col("sampled_events"))).alias("stderr_pct"))
+        (F.lit(100 * max(0.0, 1 - used) ** 0.5) * F.greatest(
+            F.sqrt(spread * n / max(1, n - 1)) / F.col("sampled_events"),
+            F.sqrt(likely * (1 - likely) / F.col("sampled_events")))).alias("stderr_pct"))

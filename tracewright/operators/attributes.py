@@ -15,6 +15,9 @@ number of machines carrying an attribute, not with the size of the logs.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracewright.functions import as_number
+from tracewright.sources import store
+
 EQUAL, LESS, GREATER, NOT_EQUAL = 0, 1, 2, 3
 PRED = ["comparison_operator", "attribute_name", "attribute_value"]
 
@@ -47,19 +50,18 @@ def _numeric_counts(snap: DataFrame, thresholds: DataFrame) -> DataFrame:
     """For each (name, numeric threshold): machines whose numeric value of that
     attribute is below it and above it.
 
-    Machine values and thresholds are merged and ordered per attribute name;
-    two running counts of machine rows give "below" and "at or below", so no
-    threshold is paired with machines one by one.
+    Machines are counted per distinct value first. Values and thresholds are then
+    merged and ordered per attribute name; two running sums of those counts give
+    "below" and "at or below", so no threshold is paired with machines one by one.
     """
-    values = (snap.select("attribute_name",
-                          F.col("attribute_value").try_cast("double").alias("x"))
+    values = (snap.select("attribute_name", as_number("attribute_value").alias("x"))
               .where(F.col("x").isNotNull())
-              .select("attribute_name", "x", F.lit(1).alias("is_machine"),
-                      F.lit(None).cast("string").alias("attribute_value")))
+              .groupBy("attribute_name", "x").agg(F.count(F.lit(1)).alias("is_machine"))
+              .withColumn("attribute_value", F.lit(None).cast("string")))
     marks = (thresholds.select("attribute_name", "attribute_value",
-                               F.col("attribute_value").try_cast("double").alias("x"))
+                               as_number("attribute_value").alias("x"))
              .where(F.col("x").isNotNull())
-             .select("attribute_name", "x", F.lit(0).alias("is_machine"), "attribute_value"))
+             .select("attribute_name", "x", F.lit(0).cast("bigint").alias("is_machine"), "attribute_value"))
     both = values.unionByName(marks)
     by_name = Window.partitionBy("attribute_name")
     # Thresholds before equal machine values: the count stops short of them (strictly below).
@@ -124,15 +126,22 @@ def unsatisfiable_constraint_tasks(task_constraints: DataFrame, machine_attribut
     """Tasks whose constraints no single machine satisfies all at once.
 
     Tasks are grouped by their set of distinct predicates, and each distinct
-    set is checked once. A set with operators 0-2 ("positive") finds the
+    set is checked once, against one machine of each attribute profile. A set with operators 0-2 ("positive") finds the
     machines meeting all of them by joining each predicate with the machines
     that carry its attribute, then removes machines that break one of its
     operator-3 predicates. A set of operator-3 predicates only is satisfiable
     unless every machine breaks one of them.
     """
     machines, snap = _machines_and_attributes(machine_events, machine_attributes)
-    total = machines.agg(F.count(F.lit(1))).scalar()
     constraints = task_constraints.select("job_id", "task_index", *PRED).distinct()
+    # Machines that agree on every constrained attribute are alike here, so one of them is enough.
+    snap = snap.join(constraints.select("attribute_name").distinct(), "attribute_name", "left_semi")
+    profiles = snap.groupBy("machine_id").agg(
+        F.array_sort(F.collect_list(F.struct("attribute_name", "attribute_value"))).alias("profile"))
+    machines = store(machines.join(profiles, "machine_id", "left")
+                     .groupBy("profile").agg(F.min("machine_id").alias("machine_id")).select("machine_id"))
+    snap = store(snap.join(machines, "machine_id", "left_semi"))
+    total = machines.agg(F.count(F.lit(1))).scalar()
     pred = F.struct(*PRED)
     tasks = (constraints.groupBy("job_id", "task_index")
              .agg(F.array_sort(F.collect_set(pred)).alias("preds")))
@@ -144,8 +153,7 @@ def unsatisfiable_constraint_tasks(task_constraints: DataFrame, machine_attribut
 
     positive = members.where(F.col("comparison_operator") != NOT_EQUAL)
     pos_preds = positive.select(*PRED).distinct()
-    mx = F.col("attribute_value").try_cast("double")
-    px = F.col("p_value").try_cast("double")
+    mx, px = as_number("attribute_value"), as_number("p_value")
     op = F.col("comparison_operator")
     pos_sat = (pos_preds.withColumnRenamed("attribute_value", "p_value")
                .join(snap, "attribute_name")

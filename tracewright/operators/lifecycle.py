@@ -42,8 +42,11 @@ def job_outcome_by_class(job_events: DataFrame) -> DataFrame:
 
 
 def _clean_events(task_events: DataFrame) -> DataFrame:
-    """Distinct rows with a real time (no before/after sentinels)."""
-    return task_events.where(in_window("time")).dropDuplicates()
+    """Distinct rows with a real time (no before/after sentinels), dealt out by task.
+
+    What follows per task then needs no shuffle of its own.
+    """
+    return task_events.where(in_window("time")).repartition(*TASK).dropDuplicates()
 
 
 def task_wait_time_by_priority(task_events: DataFrame) -> DataFrame:
@@ -143,18 +146,18 @@ def task_colocation_per_job(task_events: DataFrame) -> DataFrame:
     """Per job: distinct tasks and machines, the most tasks on one machine, and tasks
     that shared a machine with another task of the same job at any time.
 
-    Placements are (job, task, machine) triples; counts per (job, machine)
-    are windowed on that pair, so a huge job spreads over its machines.
+    Placements are (job, task, machine) triples, counted per (job, machine), then per task and
+    per job, so a huge job spreads over its machines and tasks. The first placement on each
+    machine stands for the machine.
     """
+    pair = Window.partitionBy("job_id", "machine_id")
     placed = (task_events.where(F.col("machine_id").isNotNull())
-              .select("job_id", "task_index", "machine_id").distinct())
-    per_pair = placed.withColumn(
-        "n", F.count(F.lit(1)).over(Window.partitionBy("job_id", "machine_id")))
-    per_task = (per_pair.groupBy(*TASK).agg(F.max((F.col("n") > 1).cast("int")).alias("shared"))
-                .groupBy("job_id").agg(F.count(F.lit(1)).alias("tasks"),
-                                       count_where(F.col("shared") == 1).alias("colocated_tasks")))
-    per_machine = (per_pair.groupBy("job_id", "machine_id").agg(F.max("n").alias("n"))
-                   .groupBy("job_id").agg(F.count(F.lit(1)).alias("machines"),
-                                          F.max("n").alias("max_tasks_per_machine")))
-    return per_task.join(per_machine, "job_id").select(
-        "job_id", "tasks", "machines", "max_tasks_per_machine", "colocated_tasks")
+              .select("job_id", "task_index", "machine_id").distinct()
+              .withColumn("n", F.count(F.lit(1)).over(pair))
+              .withColumn("first", (F.row_number().over(pair.orderBy("task_index")) == 1).cast("bigint")))
+    return (placed.groupBy(*TASK)
+            .agg(F.max("n").alias("n"), F.sum("first").alias("machines"))
+            .groupBy("job_id")
+            .agg(F.count(F.lit(1)).alias("tasks"), F.sum("machines").alias("machines"),
+                 F.max("n").alias("max_tasks_per_machine"),
+                 count_where(F.col("n") > 1).alias("colocated_tasks")))

@@ -38,11 +38,13 @@ def eviction_rate_evicted_only(task_events: DataFrame) -> DataFrame:
 def eviction_rate_by_priority_and_class(task_events: DataFrame) -> DataFrame:
     """Eviction share by (priority, class), with subtotals per priority, per class and overall.
 
-    A CUBE over the two keys: subtotal rows carry null in the rolled-up key.
+    A CUBE over the two keys: subtotal rows carry null in the rolled-up key. The events are
+    counted by both keys first, so only those few counts are copied for the subtotals.
     """
-    return (task_events.cube("priority", "scheduling_class")
-            .agg(count_where(F.col("event_type") == EVICT).alias("evictions"),
-                 F.count(F.lit(1)).alias("events"))
+    counts = task_events.groupBy("priority", "scheduling_class").agg(
+        count_where(F.col("event_type") == EVICT).alias("evictions"), F.count(F.lit(1)).alias("events"))
+    return (counts.cube("priority", "scheduling_class")
+            .agg(F.sum("evictions").alias("evictions"), F.sum("events").alias("events"))
             .withColumn("eviction_pct", pct("evictions", "events")))
 
 

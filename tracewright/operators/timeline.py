@@ -157,7 +157,7 @@ def machine_hourly_utilization(task_usage: DataFrame, machine_events: DataFrame)
     last_h = F.floor((end - F.lit(WINDOW_START) - F.lit(1)) / F.lit(HOUR)).cast("int")
     lo = F.greatest(first_h, F.lit(0))
     hi = F.least(last_h, F.lit(HOURS_IN_WINDOW - 1))
-    rows = (task_usage.where(F.col("cpu_rate").isNotNull()).dropDuplicates()
+    rows = (task_usage.where(F.col("cpu_rate").isNotNull()).repartition("machine_id").dropDuplicates()
             .where((end > start) & (lo <= hi))
             .select("machine_id", "start_time", "end_time", "cpu_rate",
                     F.explode(F.sequence(lo, hi)).alias("hour")))

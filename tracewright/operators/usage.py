@@ -70,7 +70,8 @@ def time_weighted_task_usage(task_usage: DataFrame) -> DataFrame:
     nothing, but their windows still count as observed time.
     """
     d = _window_seconds()
-    return (task_usage.dropDuplicates()
+    # Dealt out by task first, so that repeats and sums need no shuffle of their own.
+    return (task_usage.repartition(*TASK).dropDuplicates()
             .groupBy(*TASK)
             .agg(F.count(F.lit(1)).alias("windows"),
                  sum_or_zero(d).alias("observed_seconds"),
@@ -116,16 +117,15 @@ def request_vs_usage_by_class(task_events: DataFrame, task_usage: DataFrame) ->
     task in two classes counts in both.
     """
     requests = (task_events.groupBy(*TASK)
-                .agg(F.max("cpu_request").alias("cpu_req"),
-                     F.max("memory_request").alias("mem_req")))
+                .agg(F.max("cpu_request").alias("cpu_req"), F.max("memory_request").alias("mem_req"),
+                     F.collect_set("scheduling_class").alias("classes")))
     used = (task_usage.groupBy(*TASK)
             .agg(F.avg("cpu_rate").alias("cpu_used"),
                  F.avg("canonical_memory").alias("mem_used")))
     qualifying = (requests.join(used, TASK)
                   .where(F.col("cpu_req").isNotNull() & F.col("mem_req").isNotNull()
                          & F.col("cpu_used").isNotNull() & F.col("mem_used").isNotNull()))
-    classes = task_events.select(*TASK, "scheduling_class").distinct()
-    return (classes.join(qualifying, TASK)
+    return (qualifying.withColumn("scheduling_class", F.explode("classes"))
             .groupBy("scheduling_class")
             .agg(F.count(F.lit(1)).alias("tasks"),
                  F.avg("cpu_req").alias("avg_cpu_request"),

@@ -23,5 +23,6 @@ def approx_top_users_by_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sampled_eviction_rate_by_priority(spark: SparkSession, root: str) -> DataFrame:
-    te = read_table(spark, root, "task_events", ["priority", "event_type"])
-    return ops.sampled_eviction_rate_by_priority(te).orderBy("priority")
+    te = read_table(spark, root, "task_events", ["priority", "event_type", "shard"])
+    shards = [r["shard"] for r in te.select("shard").distinct().collect()]
+    return ops.sampled_eviction_rate_by_priority(te, shards).orderBy("priority")
