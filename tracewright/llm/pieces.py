@@ -122,7 +122,8 @@ class Units:
         self.vocabulary, found = vocabulary, set()
         for text in texts:
             found.update(UNIT.findall(f" {text}"))
-        self.index = {unit: i for i, unit in enumerate(sorted(found))}
+        found = sorted(found)
+        self.index = dict(zip(found, range(len(found))))
         lattice, ids, scores, losses, ends = Lattice(vocabulary), array("i"), array("d"), array("d"), array("q", [0])
         for unit in self.index:
             edges, end, path, loss = lattice.read(unit), len(unit), [], math.inf
