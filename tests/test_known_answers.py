@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from tracewright import cli, schema
 from tracewright.operators import attributes, efficiency, graph, learning, lifecycle
 from tracewright.operators.components import connected_components
-from tracewright.plans import bundle, ingest, scheduling
+from tracewright.plans import bundle, ingest, refresh, scheduling
 from tracewright.schema import (EVICT, FAIL, FINISH, HOUR, KILL, MACHINE_ADD, MACHINE_REMOVE, SCHEDULE, SUBMIT,
                                 WINDOW_END, WINDOW_START)
 
@@ -168,3 +168,30 @@ def test_jobs_run_without_arguments_on_a_range_of_shards(spark, scratch_dir, dat
             spark.conf.unset(name)
     shards = {r.shard for r in spark.read.parquet(f"{scratch_dir}/results/shard_row_counts/*").collect()}
     assert shards and shards <= set(range(10, 20))
+
+
+def test_load_at_evictions(spark):
+    cells = spark.createDataFrame([(5, h, 0.1 * h, 10.0 * h if h else None) for h in range(5)],
+                                  "machine_id long, hour int, cpu_used double, utilization_pct double")
+    events = task_events(spark, [(WINDOW_START + 4 * HOUR + 1, 1, 0, EVICT, 0, 0, 5)] * 2)
+    assert rows_of(efficiency.machine_load_at_evictions(cells, events)) == [
+        (False, 4, pytest.approx(0.15), 20.0, 20.0), (True, 1, pytest.approx(0.4), 40.0, 40.0)]
+
+
+def test_refresh_reports_what_new_lines_change(spark, scratch_dir):
+    root = f"{scratch_dir}/trace"
+    machine_events(spark, [(1, 1, MACHINE_ADD, 0.5, 0.5)]).write.parquet(f"{root}/machine_events.parquet")
+    spark.createDataFrame([], with_shard(schema.JOB_EVENTS)).write.parquet(f"{root}/job_events.parquet")
+    task_events(spark, [(1, 1, 0, SUBMIT, 2)]).write.parquet(f"{root}/task_events.parquet")
+    task_usage(spark, []).write.parquet(f"{root}/task_usage.parquet")
+    # Made-up new lines: an eviction at a known priority, one at a new priority, and a malformed line.
+    lines = ["20,,1,0,5,2,u1,0,2,0.1,0.2,0.0,0", "20,,1,1,5,2,u1,0,7,0.1,0.2,0.0,0", "short"]
+    spark.createDataFrame([(i, "task_events", "part-00003-of-00500.csv.gz", i, line) for i, line in enumerate(lines)],
+                          "line_id long, source_table string, file_name string, line_number long, line string"
+                          ).write.parquet(f"{root}/shard_lines.parquet")
+    for _ in range(2):
+        found = {(r.report, r.group_value): (r.value_before, r.value_after)
+                 for r in refresh.trace_refresh_report(spark, root).collect()}
+        assert found["eviction_rate_by_priority", 2] == (0.0, 50.0)
+        assert found["eviction_rate_by_priority", 7] == (None, 100.0)
+        assert found["cpu_loss_all_removals", None] == (0.0, 0.0)

@@ -15,8 +15,8 @@ import argparse
 from pyspark.sql import SparkSession
 
 from tracewright.plans import (approximate, attributes, bundle, efficiency, export, graph, hygiene,
-                               ingest, learning, lifecycle, machines, scheduling, state, timeline,
-                               usage)
+                               ingest, learning, lifecycle, machines, refresh, scheduling, state,
+                               timeline, usage)
 from tracewright.plans.common import run_dest
 from tracewright.sources.sinks import OUTPUT_CONF
 from tracewright.sources.tables import SHARDS_CONF
@@ -24,7 +24,7 @@ from tracewright.sources.tables import SHARDS_CONF
 JOB_CONF = "spark.tracewright.job"
 ROOT_CONF = "spark.tracewright.root"
 _MODULES = (machines, scheduling, usage, lifecycle, hygiene, timeline, attributes, ingest, state,
-            graph, approximate, export, bundle, learning, efficiency)
+            graph, approximate, export, bundle, learning, efficiency, refresh)
 
 
 def jobs() -> dict:

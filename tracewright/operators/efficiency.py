@@ -4,7 +4,7 @@ work thrown away with failed attempts, requests against use, and job run times."
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracewright.functions import count_where, in_window, pct, seconds, sum_or_zero
+from tracewright.functions import count_where, event_hour, in_window, pct, seconds, sum_or_zero
 from tracewright.schema import (DAY, EVICT, HOUR, LOST, MACHINE_ADD, MACHINE_REMOVE, SCHEDULE, SUBMIT,
                                 TIME_AFTER, TIME_BEFORE, WINDOW_END, WINDOW_START)
 
@@ -153,3 +153,25 @@ def event_transition_counts(machine_events: DataFrame, job_events: DataFrame, ta
     return (transitions(machine_events, "machine", ["machine_id"])
             .unionByName(transitions(job_events, "job", ["job_id"]))
             .unionByName(transitions(task_events, "task", TASK)))
+
+
+def machine_load_at_evictions(cells: DataFrame, task_events: DataFrame) -> DataFrame:
+    """How busy machines are in hours in which they evict tasks, and in other hours.
+
+    ``cells`` has a machine's load per hour (``machine_id, hour, cpu_used, utilization_pct``). The median is the
+    smallest utilization that at least half of the known ones do not exceed.
+    """
+    evicted = (task_events.where((F.col("event_type") == EVICT) & F.col("machine_id").isNotNull() & in_window("time"))
+               .select("machine_id", event_hour("time").alias("hour")).distinct().withColumn("had_eviction", F.lit(True)))
+    cells = (cells.join(evicted, ["machine_id", "hour"], "left")
+             .withColumn("had_eviction", F.coalesce("had_eviction", F.lit(False))))
+    group = Window.partitionBy("had_eviction")
+    # Equal utilizations are counted first, so the running count is over distinct values only.
+    ranked = (cells.where("utilization_pct is not null").groupBy("had_eviction", "utilization_pct").count()
+              .withColumn("upto", F.sum("count").over(group.orderBy("utilization_pct")))
+              .withColumn("known", F.sum("count").over(group)))
+    medians = ranked.where("2 * upto >= known").groupBy("had_eviction").agg(
+        F.min("utilization_pct").alias("median_utilization_pct"))
+    return (cells.groupBy("had_eviction").agg(
+        F.count(F.lit(1)).alias("machine_hours"), F.avg("cpu_used").alias("avg_cpu_used"),
+        F.avg("utilization_pct").alias("avg_utilization_pct")).join(medians, "had_eviction", "left"))

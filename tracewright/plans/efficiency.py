@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracewright.operators import efficiency as ops
 from tracewright.plans.common import publish
-from tracewright.plans.timeline import cluster_capacity_timeline
+from tracewright.plans.timeline import cluster_capacity_timeline, machine_hourly_utilization
 from tracewright.sources import read_table
 
 
@@ -33,3 +33,7 @@ def attempt_work_by_outcome(spark: SparkSession, root: str) -> DataFrame:
 def event_transition_counts(spark: SparkSession, root: str) -> DataFrame:
     return ops.event_transition_counts(*(read_table(spark, root, name)
                                          for name in ("machine_events", "job_events", "task_events")))
+
+
+def machine_load_at_evictions(spark: SparkSession, root: str) -> DataFrame:
+    return ops.machine_load_at_evictions(machine_hourly_utilization(spark, root), read_table(spark, root, "task_events"))
