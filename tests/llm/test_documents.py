@@ -165,6 +165,103 @@ def test_license_rules_take_the_longest_sequence(spark):
     assert found == {1: ["BSD-3-Clause"], 2: ["BSD-2-Clause"], 3: ["MIT", "All-Rights-Reserved"], 4: [], 5: [], 6: ["MIT"]}
 
 
+NOTICES = {
+    "Apache-2.0": """Copyright 2024 The Authors
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License.""",
+    "GPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.
+
+You should have received a copy of the GNU General Public License
+along with this program.  If not, see <https://www.gnu.org/licenses/>.""",
+    "GPL-2.0-or-later": """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version.
+
+You should have received a copy of the GNU General Public License along
+with this program; if not, write to the Free Software Foundation, Inc.,
+51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "MIT": """MIT License
+
+Copyright (c) 2024 The Authors
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.""",
+    "ISC": """Copyright (c) 2024 The Authors
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+    "BSD-2-Clause": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.""",
+    "GPL-3.0-only": "This work is licensed under the GNU General Public License, version 3.",
+    "CC-BY-4.0": """This work is licensed under the Creative Commons Attribution 4.0 International
+License. To view a copy of this license, visit http://creativecommons.org/licenses/by/4.0/.""",
+    "CC-BY-SA-4.0": """This work is licensed under the Creative Commons Attribution-ShareAlike 4.0
+International License. To view a copy of this license, visit http://creativecommons.org/licenses/by-sa/4.0/.""",
+    "CC-BY-NC-4.0": """This work is licensed under the Creative Commons Attribution-NonCommercial 4.0
+International License. To view a copy of this license, visit http://creativecommons.org/licenses/by-nc/4.0/.""",
+    "All-Rights-Reserved": "Copyright 2024 The Authors. All rights reserved.",
+}
+NOTICES["BSD-3-Clause"] = NOTICES["BSD-2-Clause"] + """
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+
+
+def test_the_notice_of_every_license_is_recognised(spark):
+    assert set(NOTICES) == {name for name, _ in licenses.RULES}
+    rows = [(name, layout, "\n".join(mark + line for line in text.split("\n")))
+            for name, text in NOTICES.items() for layout, mark in (("plain", ""), ("comment", "# "), ("block", " * "))]
+    docs = spark.createDataFrame([(f"{name} {layout}", text) for name, layout, text in rows], "doc_id string, text string")
+    found = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
+    assert {i: r.licenses for i, r in found.items()} == {f"{name} {layout}": [name] for name, layout, _ in rows}
+    assert found["Apache-2.0 plain"].sentences == ["apache-grant", "apache-copy", "apache-terms"]
+
+
+def test_parts_of_a_license_sentence_count_only_together(spark):
+    start = "This Source Code Form is subject to the terms of the Mozilla Public License, v. "
+    rows = [(1, start + "1.1. Version 2. 2.0."), (2, "This program is free software; take it. No licence."), (3, start + "2.0.")]
+    found = {r.doc_id: (r.licenses, r.sentences) for r in licenses.scan_licenses(texts(spark, rows)).collect()}
+    assert found == {1: ([], []), 2: ([], []), 3: (["MPL-2.0"], ["mpl2-grant"])}
+
+
 def test_every_known_license_sentence_has_a_mark_and_a_rule():
     named = {i for _, ids in licenses.RULES for i in ids}
     assert all(re.search(licenses.MARKS, text) for texts_ in licenses.SENTENCES.values() for text in texts_)

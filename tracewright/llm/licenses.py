@@ -1,23 +1,27 @@
 """Licences that documents state, recognised sentence by sentence.
 
-A text's sentences are normalised and looked up in a list of known licence sentences. What
-remains of a document is a short sequence of sentence identifiers, and a licence is an
-ordered rule over them: three clauses in a row are one licence, the first two alone are
+A text is split into pieces, which are normalised and looked up among the pieces of known
+licence sentences, split in the same way. What remains of a document is a short sequence of
+sentence identifiers, and a licence is an ordered rule over them: three clauses in a row are one licence, the first two alone are
 another. Rules are tried from the most to the least specific, and each consumes the
 identifiers it explains. All of it runs in Spark's own functions, within each row.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Known licence sentences, by identifier.
+# Known licence sentences, by identifier. A blank line stands where a notice starts a new paragraph.
 SENTENCES = {
     "apache-named": ["Licensed under the Apache License, Version 2.0",
                      "This work is licensed under the Apache License, Version 2.0"],
     "apache-grant": ['Licensed under the Apache License, Version 2.0 (the "License"); you may not use this '
                      "file except in compliance with the License"],
     "apache-copy": ["You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-                    "You may obtain a copy of the License at https://www.apache.org/licenses/LICENSE-2.0"],
+                    "You may obtain a copy of the License at https://www.apache.org/licenses/LICENSE-2.0",
+                    "You may obtain a copy of the License at\n\nhttp://www.apache.org/licenses/LICENSE-2.0",
+                    "You may obtain a copy of the License at\n\nhttps://www.apache.org/licenses/LICENSE-2.0"],
     "apache-terms": ["See the License for the specific language governing permissions and limitations under "
                      "the License"],
     "mit-named": ["Released under the MIT License", "Licensed under the MIT License",
@@ -46,20 +50,31 @@ SENTENCES = {
                    "Licensed under the GNU General Public License, version 3"],
     "gpl3-grant": ["This program is free software: you can redistribute it and/or modify it under the terms of "
                    "the GNU General Public License as published by the Free Software Foundation, either version "
+                   "3 of the License, or (at your option) any later version",
+                   "This program is free software: you can redistribute it and/or modify it under the terms of "
+                   "the GNU General Public License as published by the Free Software Foundation; either version "
                    "3 of the License, or (at your option) any later version"],
     "gpl2-grant": ["This program is free software; you can redistribute it and/or modify it under the terms of "
                    "the GNU General Public License as published by the Free Software Foundation; either version "
+                   "2 of the License, or (at your option) any later version",
+                   "This program is free software: you can redistribute it and/or modify it under the terms of "
+                   "the GNU General Public License as published by the Free Software Foundation, either version "
                    "2 of the License, or (at your option) any later version"],
     "gpl-copy": ["You should have received a copy of the GNU General Public License along with this program"],
     "mpl2-grant": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0",
                  "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
+                 "License",
+                 "This work is licensed under the Creative Commons Attribution-NonCommercial 4.0 International "
                  "License"],
     "cc-by-sa": ["Licensed under CC BY-SA 4.0",
                  "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International "
+                 "License",
+                 "This work is licensed under the Creative Commons Attribution-ShareAlike 4.0 International "
                  "License"],
     "cc-by": ["Licensed under CC BY 4.0",
-              "This work is licensed under a Creative Commons Attribution 4.0 International License"],
+              "This work is licensed under a Creative Commons Attribution 4.0 International License",
+              "This work is licensed under the Creative Commons Attribution 4.0 International License"],
     "reserved": ["All rights reserved"],
 }
 # Licence and the sentences that state it, in order; a rule is tried before those that it contains.
@@ -87,8 +102,10 @@ RULES = [
 ]
 # Each known sentence has one of these, so texts without any need no closer look.
 MARKS = "(?i)licen[sc]e|copyright|permission|redistribut|rights reserved"
-SENTENCE_END = r"[.!?:;]+\s+|\n\s*\n|[.!?:;]+$"
-LINE_END = r"[.!?:;]+\s+|\s*\n\s*|[.!?:;]+$"
+STOP = r"[.!?:;]+\s+|[.!?:;]+$"
+# A line without words, as between the paragraphs of a comment, ends a sentence too.
+SENTENCE_END = STOP + r"|\n[^\p{L}\p{N}]*\n"
+LINE_END = STOP + r"|\s*\n\s*"
 
 
 def normal(sentence: Column) -> Column:
@@ -96,10 +113,33 @@ def normal(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
 
 
-def sentence_ids(text: Column, known: Column, end: str) -> Column:
+def known_pieces() -> tuple[dict[str, str], dict[str, str]]:
+    """The identifier of each normalised piece, and the sentence that a sequence of pieces makes.
+
+    A piece that is a whole sentence bears its identifier. Longer sequences come first.
+    """
+    split = [(name, [words for piece in re.split(LINE_END, text)
+                     if (words := re.sub(r"[\W_]+", " ", piece.lower()).strip())])
+             for name, texts in SENTENCES.items() for text in texts]
+    split.sort(key=lambda sentence: len(sentence[1]))
+    pieces, sequences = {}, {}
+    for name, parts in split:
+        for part in parts:
+            pieces.setdefault(part, name if len(parts) == 1 else f"part {len(pieces)}")
+        if len(parts) > 1:
+            sequences["".join(f"<{pieces[part]}>" for part in parts)] = f"<{name}>"
+    return pieces, dict(reversed(sequences.items()))
+
+
+def sentence_ids(text: Column, known: Column, sequences: dict[str, str], end: str) -> Column:
     """The identifiers of the known sentences in ``text``, in order."""
-    ids = F.transform(F.split(text, end), lambda s: F.try_element_at(known, normal(s)))
-    return F.filter(ids, lambda i: i.isNotNull())
+    pieces = F.filter(F.transform(F.split(text, end), normal), lambda p: p != "")
+    found = F.transform(pieces, lambda p: F.concat(F.lit("<"), F.coalesce(F.try_element_at(known, p), F.lit("")),
+                                                   F.lit(">")))
+    sequence = F.array_join(found, "")
+    for parts, name in sequences.items():
+        sequence = F.replace(sequence, F.lit(parts), F.lit(name))
+    return F.regexp_extract_all(sequence, F.lit("<([a-z0-9-]+)>"), F.lit(1))
 
 
 def match_rules(ids: Column) -> Column:
@@ -127,10 +167,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     them counts. Both lists are empty for a null or empty text. Repeated rows stay repeated;
     columns besides ``doc_id`` and ``text`` are ignored.
     """
-    pairs = [(text, i) for i, texts in SENTENCES.items() for text in texts]
-    known = F.map_from_arrays(F.array(*[normal(F.lit(text)) for text, _ in pairs]),
-                              F.array(*[F.lit(i) for _, i in pairs]))
-    wrapped, by_line = (sentence_ids(F.col("text"), known, end) for end in (SENTENCE_END, LINE_END))
+    pieces, sequences = known_pieces()
+    known = F.map_from_arrays(F.array(*map(F.lit, pieces)), F.array(*map(F.lit, pieces.values())))
+    wrapped, by_line = (sentence_ids(F.col("text"), known, sequences, end) for end in (SENTENCE_END, LINE_END))
     ids = F.when(F.col("text").rlike(MARKS),
                  F.when(F.size(wrapped) > F.size(by_line), wrapped).otherwise(by_line))
     return (docs.select("doc_id", F.coalesce(ids, F.array().cast("array<string>")).alias("sentences"))
