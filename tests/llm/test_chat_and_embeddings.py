@@ -72,6 +72,34 @@ def test_vectors_match_all_pairs(spark, block, monkeypatch):
     assert all(r.kept == (i == r.component_id) for i, r in found.items())
 
 
+@pytest.mark.parametrize("count", [2_000, 10_000_000])
+@pytest.mark.parametrize("offset", [0, 0.8])
+def test_pairs_at_the_threshold_share_a_cell(offset, count):
+    rng = np.random.default_rng(9)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    centre = unit(rng.normal(size=(1, 64)))
+    vectors = unit(offset * centre + (1 - offset ** 2) ** 0.5 * unit(rng.normal(size=(24_000, 64))))
+    tables = embeddings.learn_planes(vectors[:4_000], count, 0.98)
+    held_out = vectors[4_000:]
+    away = rng.normal(size=held_out.shape)
+    away = unit(away - (away * held_out).sum(axis=1, keepdims=True) * held_out)
+    near = 0.98 * held_out + (1 - 0.98 ** 2) ** 0.5 * away
+    met = (embeddings.table_cells(held_out, tables) == embeddings.table_cells(near, tables)).any(axis=1)
+    assert met.mean() > 0.998
+
+
+def test_off_centre_vectors_match_all_pairs(spark):
+    rng = np.random.default_rng(10)
+    vectors = np.float32(0.2 * rng.normal(size=(1, 32)) + 0.1 * rng.normal(size=(400, 32)))
+    vectors = np.vstack([vectors, np.float32(vectors + 0.035 * rng.normal(size=vectors.shape))])
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    found = embeddings.near_duplicates(spark.createDataFrame(
+        [(i, 0, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, label int, embedding array<float>")).collect()
+    assert links.sum() > 200 and sum(r.n_links for r in found) >= 0.995 * links.sum()
+    assert all(r.n_links <= links[r.vec_id] for r in found)
+
+
 def test_no_vectors(spark):
     assert embeddings.near_duplicates(
         spark.createDataFrame([], "vec_id long, label int, embedding array<float>")).collect() == []

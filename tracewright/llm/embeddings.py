@@ -1,10 +1,11 @@
 """Near-duplicate embeddings with the same label, by cosine similarity.
 
 Iterative quantisation learns a rotation after which the signs of a vector's components
-make a balanced binary code: close vectors differ in few bits. Several hash tables each
-use some of the bits, and enough of them are built that two vectors at the threshold
-agree in one of them with probability ``RECALL``. What shares a cell of a table is compared by
-the original vectors.
+make a balanced binary code: close vectors differ in few bits. Random directions lengthen
+the code, so that each of several hash tables has bits of its own, and enough tables are built
+that two vectors at the threshold agree in one of them with probability ``RECALL``. All planes
+pass through the origin: the chance that one parts two vectors then depends on their angle only,
+wherever the vectors lie. What shares a cell of a table is compared by the original vectors.
 
 Only counts and one link for each vector leave a comparison, never the pairs. A crowded cell is
 cut into blocks that are compared two at a time, and exact copies are one vector with a weight.
@@ -29,24 +30,52 @@ ROUNDS = 50
 BLOCK = 1000
 
 
-def learn_planes(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The mean of the sampled unit vectors and ``CODE_BITS`` directions whose signs make a code.
-
-    With fewer dimensions than bits, random rotations add the missing directions.
-    """
-    size, rng = vectors.shape[1], np.random.default_rng(7)
-    mean = vectors.mean(axis=0) if len(vectors) else np.zeros(size)
-    centred = vectors - mean
+def learn_rotation(vectors: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """At most ``CODE_BITS`` directions whose signs make a balanced code of the sampled unit vectors."""
+    centred = vectors - vectors.mean(axis=0)
     main = np.linalg.eigh(centred.T @ centred)[1][:, ::-1][:, :CODE_BITS]
     turn = np.linalg.qr(rng.normal(size=(main.shape[1],) * 2))[0]
     reduced = centred @ main
-    for _ in range(ROUNDS if len(vectors) else 0):
+    for _ in range(ROUNDS):
         u, _, vt = np.linalg.svd(np.sign(reduced @ turn).T @ reduced)
         turn = (u @ vt).T
-    planes = [main @ turn]
-    while sum(p.shape[1] for p in planes) < CODE_BITS:
-        planes.append(np.linalg.qr(rng.normal(size=(size, size)))[0])
-    return mean, np.hstack(planes)[:, :CODE_BITS]
+    return main @ turn
+
+
+def table_bits(vectors: np.ndarray, count: int) -> int:
+    """The bits of a hash table in which few of ``count`` vectors like the sampled ones share a cell."""
+    typical = np.median((vectors * np.roll(vectors, 1, axis=0)).sum(axis=1)) if len(vectors) else 0
+    same = 1 - math.acos(min(max(typical, 0), 0.999)) / math.pi
+    return min(32, max(8, math.ceil(math.log(count + 1) / -math.log(same))))
+
+
+def pairs_at(vectors: np.ndarray, cosine: float, rng: np.random.Generator) -> np.ndarray:
+    """For each unit vector one at the given cosine, towards another of them and some noise."""
+    away = np.roll(vectors, 1, axis=0) + rng.normal(size=vectors.shape) / math.sqrt(vectors.shape[1])
+    away -= (away * vectors).sum(axis=1, keepdims=True) * vectors
+    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-300)
+    return cosine * vectors + math.sqrt(1 - cosine ** 2) * away
+
+
+def learn_planes(vectors: np.ndarray, count: int, min_cosine: float) -> list[np.ndarray]:
+    """The directions of each hash table, for ``count`` vectors like the sampled unit vectors.
+
+    There are as many tables as independent planes need for ``RECALL``, and more if pairs at the
+    threshold, made from the sample, are still missed.
+    """
+    size, rng = vectors.shape[1], np.random.default_rng(7)
+    bits = table_bits(vectors, count)
+    agree = (1 - math.acos(min_cosine) / math.pi) ** bits
+    least = math.ceil(math.log(1 - RECALL) / math.log(1 - agree)) if agree < 1 else 1
+    near, missed = pairs_at(vectors, min_cosine, rng), np.ones(len(vectors), bool)
+    spare, tables = learn_rotation(vectors, rng) if len(vectors) else np.empty((size, 0)), []
+    while len(tables) < least or missed.sum() > (1 - RECALL) * len(vectors):
+        while spare.shape[1] < bits:
+            spare = np.hstack([spare, np.linalg.qr(rng.normal(size=(size, size)))[0]])
+        tables.append(spare[:, :bits])
+        spare = spare[:, bits:]
+        missed &= ((vectors @ tables[-1] > 0) != (near @ tables[-1] > 0)).any(axis=1)
+    return tables
 
 
 def unit_rows(column: pa.Array, rows: np.ndarray) -> np.ndarray:
@@ -56,57 +85,50 @@ def unit_rows(column: pa.Array, rows: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def codes(vectors: DataFrame, planes) -> DataFrame:
-    """``id, label, size, code`` for each of ``vectors`` (``id, label, embedding``)."""
+def table_cells(vectors: np.ndarray, tables: list[np.ndarray]) -> np.ndarray:
+    """The cell of each vector in each hash table: the signs along its directions as a number."""
+    return np.stack([(vectors @ planes > 0) @ (1 << np.arange(planes.shape[1])) for planes in tables],
+                    axis=1).astype(np.uint32).view(np.int32)
+
+
+def codes(vectors: DataFrame, planes, count: int, min_cosine: float) -> DataFrame:
+    """``id, label, size, cells`` for each of ``vectors`` (``id, label, embedding``)."""
     def run(batches):
         own = dict(planes.value)
         for batch in batches:
             column = batch.column("embedding")
             sizes = column.value_lengths().to_numpy()
-            found = np.zeros(len(sizes), np.int64)
             for size in np.unique(sizes).tolist():
                 rows = np.nonzero(sizes == size)[0]
                 if size not in own:
-                    own[size] = learn_planes(np.empty((0, size)))
-                mean, directions = own[size]
-                signs = (unit_rows(column, rows) - mean) @ directions > 0
-                found[rows] = np.packbits(signs, axis=1, bitorder="little").view(np.int64)[:, 0]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), pa.array(sizes, pa.int32()),
-                                              pa.array(found)], ["id", "label", "size", "code"])
+                    own[size] = learn_planes(np.empty((0, size)), count, min_cosine)
+                cells = table_cells(unit_rows(column, rows), own[size])
+                ends = np.arange(len(rows) + 1, dtype=np.int32) * cells.shape[1]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").take(pa.array(rows)), batch.column("label").take(pa.array(rows)),
+                     pa.array(sizes[rows], pa.int32()), pa.ListArray.from_arrays(pa.array(ends), pa.array(cells.ravel()))],
+                    ["id", "label", "size", "cells"])
 
     return vectors.mapInArrow(run, f"id long, label {vectors.schema['label'].dataType.simpleString()}, "
-                                   "size int, code long")
-
-
-def table_masks(count: int, min_cosine: float) -> list[int]:
-    """The code bits of each hash table, for ``count`` vectors.
-
-    A table has about as many cells as there are vectors. Each shuffle of the bits is dealt
-    into as many tables as it fills.
-    """
-    bits = min(32, max(8, math.ceil(math.log2(count + 1))))
-    agree = (1 - math.acos(min_cosine) / math.pi) ** bits
-    tables = math.ceil(math.log(1 - RECALL) / math.log(1 - agree)) if agree < 1 else 1
-    rng, masks = np.random.default_rng(11), []
-    while len(masks) < tables:
-        order = rng.permutation(CODE_BITS).tolist()
-        masks += [sum(1 << b for b in order[i:i + bits]) for i in range(0, CODE_BITS - bits + 1, bits)]
-    return np.array(masks[:tables], np.uint64).view(np.int64).tolist()
+                                   "size int, cells array<int>")
 
 
-def compare_block(table: pa.Table, masks: list[int], min_cosine: float) -> pa.Table:
+def compare_block(table: pa.Table, min_cosine: float) -> pa.Table:
     """``id, links, root`` for the vectors of one comparison that have a link.
 
     ``links`` leaves out pairs that an earlier hash table has brought together already.
     """
-    ids, weights, code, block = (table[c].to_numpy() for c in ("id", "copies", "code", "block"))
+    ids, weights, block = (table[c].to_numpy() for c in ("id", "copies", "block"))
+    cells = table["cells"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
     vectors = unit_rows(table["embedding"].combine_chunks(), np.arange(len(ids)))
     first, second = table["first"][0].as_py(), table["second"][0].as_py()
     linked = vectors @ vectors.T >= min_cosine
     linked &= ~np.eye(len(ids), dtype=bool) if first == second else block[:, None] != block
-    new, differ = linked.copy(), code[:, None] ^ code
-    for mask in masks[:table["table"][0].as_py()]:
-        new &= (differ & mask) != 0
+    one, other = np.nonzero(linked)
+    for earlier in cells.T[:table["table"][0].as_py()]:
+        apart = earlier[one] != earlier[other]
+        one, other = one[apart], other[apart]
+    links = np.bincount(one, weights[other], len(ids)).astype(np.int64)
     root = ids
     while True:
         lower = np.minimum(root, np.where(linked, root, np.iinfo(np.int64).max).min(axis=1))
@@ -114,7 +136,7 @@ def compare_block(table: pa.Table, masks: list[int], min_cosine: float) -> pa.Ta
             break
         root = lower
     some = linked.any(axis=1)
-    return pa.table({"id": ids[some], "links": (new @ weights)[some], "root": root[some]})
+    return pa.table({"id": ids[some], "links": links[some], "root": root[some]})
 
 
 def near_duplicates(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
@@ -134,15 +156,14 @@ def near_duplicates(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> Da
                    .groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
     sample = groups.orderBy(F.xxhash64("id")).limit(SAMPLE).select("embedding").toArrow()["embedding"].combine_chunks()
     sizes = sample.value_lengths().to_numpy()
+    count = groups.count()
     planes = spark.sparkContext.broadcast(
-        {size: learn_planes(unit_rows(sample, np.nonzero(sizes == size)[0])) for size in np.unique(sizes).tolist()})
-    masks = table_masks(groups.count(), min_cosine)
+        {size: learn_planes(unit_rows(sample, np.nonzero(sizes == size)[0]), count, min_cosine)
+         for size in np.unique(sizes).tolist()})
 
     cell = ["label", "size", "table", "cell"]
-    tables = F.array(*map(F.lit, masks))
-    coded = store(codes(groups.select("id", "label", "embedding"), planes))
-    placed = (coded.select("*", F.posexplode(tables).alias("table", "mask"))
-              .withColumn("cell", F.col("code").bitwiseAND(F.col("mask"))).drop("mask"))
+    coded = store(codes(groups.select("id", "label", "embedding"), planes, count, min_cosine))
+    placed = coded.select("*", F.posexplode("cells").alias("table", "cell"))
     shared = store(placed.groupBy(cell).count().where("count > 1")
                    .withColumn("blocks", F.ceil(F.col("count") / BLOCK)).drop("count"))
     own = F.pmod(F.xxhash64("id"), "blocks")
@@ -152,7 +173,7 @@ def near_duplicates(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> Da
                        .withColumn("second", F.greatest("block", "other")).drop("blocks", "other"))
     links = store(pairs_of_blocks.join(groups.select("id", "copies", "embedding"), "id")
                   .groupBy(*cell, "first", "second")
-                  .applyInArrow(lambda table: compare_block(table, masks, min_cosine),
+                  .applyInArrow(lambda table: compare_block(table, min_cosine),
                                 "id long, links long, root long"))
 
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
