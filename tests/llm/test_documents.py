@@ -84,6 +84,18 @@ def test_repeated_passages_stay_in_their_first_document_only(spark):
     assert found == dict(docs) | {2: f"{own[2]}\n{own[3]}", 3: ""}
 
 
+@pytest.mark.parametrize("passage, own", [
+    ("春天来了，河边的柳树长出了新叶。孩子们在草地上放风筝！", ["我昨天买了一本书。", "他不喜欢喝咖啡。", "火车晚点了。", "明天会下雨。"]),
+    ("春になると川沿いの桜が咲きます。子どもたちは公園で遊びます。", ["昨日は本を買いました。", "彼は魚が嫌いです。", "電車が遅れました。", "明日は雨です。"]),
+    ("ฤดูใบไม้ผลิมาถึงแล้วต้นไม้ริมแม่น้ำแตกใบใหม่ เด็กๆเล่นว่าวอยู่บนสนามหญ้าหน้าโรงเรียน ",
+     ["เมื่อวานฉันซื้อหนังสือ ", "เขาไม่ชอบกาแฟ ", "รถไฟมาสาย ", "พรุ่งนี้ฝนจะตก "]),
+], ids=["Chinese", "Japanese", "Thai"])
+def test_repeated_passages_without_spaces_between_words(spark, passage, own):
+    docs = [(1, own[0] + passage + own[1]), (2, own[2] + passage + own[3]), (3, own[0] + own[3])]
+    found = {r.doc_id: r.text for r in substrings.without_repeats(texts(spark, docs)).collect()}
+    assert found == dict(docs) | {2: own[2] + own[3]}
+
+
 def test_token_counts_match_the_tokenizer(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.TOKENIZER_FILE)
     rows = [(1, "Hello  world, it's 2024!\n\n  ok"), (2, "a<|endoftext|> b<|endoftext|>"), (3, None), (4, "naïve 漢字 🙂 x\x85y"),

@@ -26,8 +26,15 @@ from tracewright.sources.stored import store
 RUN_SENTENCES = 2
 RUN_WORDS = 16
 FILTER_BITS = 27
-# A sentence ends with . ! or ? before white space, with a line, or with an ideographic full stop.
-SENTENCE_END = re.compile(rb"[.!?]+\s+|\n\s*|(?:\xe3\x80\x82)+\s*")
+# A sentence ends with . ! or ? before white space, with a line, with a full-width, Khmer or Burmese stop,
+# or with white space after a Thai, Lao or Tibetan letter, as these scripts have spaces between sentences only.
+SENTENCE_END = re.compile(rb"[.!?]+\s+|\n\s*|(?:\xe3\x80\x82|\xef\xbc[\x81\x9f]|\xe1\x9f\x94|\xe1\x81\x8b)+\s*"
+                          rb"|\xe0[\xb8-\xbf][\x80-\xbf]\s+")
+# What counts as a word in UTF-8 text without spaces: an ideograph or kana, or four letters of Thai, Lao,
+# Tibetan, Burmese or Khmer.
+UNSPACED_WORD = re.compile(rb"\xe3[\x81-\x83\x90-\xbf][\x80-\xbf]|[\xe4-\xe9][\x80-\xbf]{2}|\xef[\xa4-\xab][\x80-\xbf]"
+                           rb"|\xf0[\xa0-\xb3][\x80-\xbf]{2}"
+                           rb"|(?:\xe0[\xb8-\xbf][\x80-\xbf]|\xe1[\x80\x81\x9e\x9f][\x80-\xbf]){4}")
 
 
 def sentence_runs(text: bytes, run_sentences: int, run_words: int):
@@ -38,7 +45,11 @@ def sentence_runs(text: bytes, run_sentences: int, run_words: int):
     ends = [m.end() for m in SENTENCE_END.finditer(text)] + [len(text)]
     pieces = [(a, b, words) for a, b in zip([0, *ends], ends) if (words := text[a:b].lower().split())]
     contents = [b" ".join(words) for _, _, words in pieces]
-    upto = [0, *accumulate(len(words) for _, _, words in pieces)]
+    if text.isascii() or not UNSPACED_WORD.search(text):
+        sizes = (len(words) for _, _, words in pieces)
+    else:
+        sizes = (sum(len(UNSPACED_WORD.findall(word)) or 1 for word in words) for _, _, words in pieces)
+    upto = [0, *accumulate(sizes)]
     n = len(pieces)
 
     def enough(first, last):
