@@ -7,10 +7,10 @@ import os
 import pytest
 
 from tracewright.operators import (attributes_sql, export_sql, graph_sql, hygiene_sql, ingest_sql,
-                                   lifecycle_sql, machines_sql, scheduling_sql, state_sql,
+                                   interruptions_sql, lifecycle_sql, machines_sql, scheduling_sql, state_sql,
                                    timeline_sql, usage_sql)
-from tracewright.plans import (attributes, export, graph, hygiene, ingest, lifecycle, machines,
-                               scheduling, state, timeline, usage)
+from tracewright.plans import (attributes, export, graph, hygiene, ingest, interruptions, lifecycle,
+                               machines, scheduling, state, timeline, usage)
 
 from oracle import duck, same_rows
 
@@ -126,6 +126,14 @@ CASES = {
     "machine_state_merge": (state.machine_state_merge, state_sql.MACHINE_STATE_MERGE_SQL),
     "task_state_upsert": (state.task_state_upsert, state_sql.TASK_STATE_UPSERT_SQL),
     "job_machine_components": (graph.job_machine_components, graph_sql.JOB_MACHINE_COMPONENTS_SQL),
+    "eviction_successor_priority": (interruptions.eviction_successor_priority,
+                                    interruptions_sql.EVICTION_SUCCESSOR_PRIORITY_SQL),
+    "machine_removal_interrupted_tasks": (interruptions.machine_removal_interrupted_tasks,
+                                          interruptions_sql.MACHINE_REMOVAL_INTERRUPTED_TASKS_SQL),
+    "task_survival_by_priority": (interruptions.task_survival_by_priority,
+                                  interruptions_sql.TASK_SURVIVAL_BY_PRIORITY_SQL),
+    "cluster_allocation_timeline": (timeline.cluster_allocation_timeline,
+                                    timeline_sql.CLUSTER_ALLOCATION_TIMELINE_SQL),
     "report_export": (export.report_export, export_sql.REPORT_EXPORT_SQL),
 }
 

@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracewright.functions import count_where, event_hour, in_window, pct, seconds, sum_or_zero
+from tracewright.operators.quantiles import exact_percentiles
 from tracewright.schema import (DAY, EVICT, HOUR, LOST, MACHINE_ADD, MACHINE_REMOVE, SCHEDULE, SUBMIT,
                                 TIME_AFTER, TIME_BEFORE, WINDOW_END, WINDOW_START)
+from tracewright.sources.stored import store
 
 TASK = ["job_id", "task_index"]
 
@@ -61,16 +63,13 @@ def job_runtime_by_class(job_events: DataFrame) -> DataFrame:
         F.collect_set("scheduling_class").alias("classes"))
         .where((F.col("start") != TIME_BEFORE) & (F.col("end") != TIME_AFTER) & (F.col("end") >= F.col("start")))
         .select(F.explode("classes").alias("scheduling_class"), seconds(F.col("end") - F.col("start")).alias("runtime")))
-    # Equal run times are counted first, so the running count is over distinct values only.
-    counts = jobs.groupBy("scheduling_class", "runtime").agg(F.count(F.lit(1)).alias("n"))
-    by_class = Window.partitionBy("scheduling_class")
-    ranked = (counts.withColumn("upto", F.sum("n").over(by_class.orderBy("runtime")))
-              .withColumn("jobs", F.sum("n").over(by_class)))
-    return ranked.groupBy("scheduling_class").agg(
-        F.max("jobs").alias("jobs"), (F.sum(F.col("runtime") * F.col("n")) / F.sum("n")).alias("avg_runtime_seconds"),
-        *[F.min(F.when(F.col("upto") * 100 >= F.col("jobs") * p, F.col("runtime"))).alias(f"p{p}_runtime_seconds")
-          for p in (50, 90, 99)],
+    jobs = store(jobs)
+    percentiles = exact_percentiles(jobs, "scheduling_class", "runtime", {f"p{p}_runtime_seconds": p for p in (50, 90, 99)})
+    return (jobs.groupBy("scheduling_class").agg(
+        F.count(F.lit(1)).alias("jobs"), F.avg("runtime").alias("avg_runtime_seconds"),
         F.max("runtime").alias("max_runtime_seconds"))
+        .join(percentiles, "scheduling_class")
+        .select("scheduling_class", "jobs", "avg_runtime_seconds", *percentiles.columns[1:], "max_runtime_seconds"))
 
 
 def user_resource_fairness(task_usage: DataFrame, task_events: DataFrame, capacity: DataFrame) -> DataFrame:
@@ -163,15 +162,9 @@ def machine_load_at_evictions(cells: DataFrame, task_events: DataFrame) -> DataF
     """
     evicted = (task_events.where((F.col("event_type") == EVICT) & F.col("machine_id").isNotNull() & in_window("time"))
                .select("machine_id", event_hour("time").alias("hour")).distinct().withColumn("had_eviction", F.lit(True)))
-    cells = (cells.join(evicted, ["machine_id", "hour"], "left")
-             .withColumn("had_eviction", F.coalesce("had_eviction", F.lit(False))))
-    group = Window.partitionBy("had_eviction")
-    # Equal utilizations are counted first, so the running count is over distinct values only.
-    ranked = (cells.where("utilization_pct is not null").groupBy("had_eviction", "utilization_pct").count()
-              .withColumn("upto", F.sum("count").over(group.orderBy("utilization_pct")))
-              .withColumn("known", F.sum("count").over(group)))
-    medians = ranked.where("2 * upto >= known").groupBy("had_eviction").agg(
-        F.min("utilization_pct").alias("median_utilization_pct"))
+    cells = store(cells.join(evicted, ["machine_id", "hour"], "left").select(
+        F.coalesce("had_eviction", F.lit(False)).alias("had_eviction"), "cpu_used", "utilization_pct"))
+    medians = exact_percentiles(cells, "had_eviction", "utilization_pct", {"median_utilization_pct": 50})
     return (cells.groupBy("had_eviction").agg(
         F.count(F.lit(1)).alias("machine_hours"), F.avg("cpu_used").alias("avg_cpu_used"),
         F.avg("utilization_pct").alias("avg_utilization_pct")).join(medians, "had_eviction", "left"))

@@ -81,11 +81,11 @@ def task_runtime_by_outcome(task_events: DataFrame) -> DataFrame:
           .where(F.col("event_type").between(SCHEDULE, LOST))
           .select(*TASK, "time", "event_type"))
     is_end = F.col("event_type") != SCHEDULE
-    # At equal times the SCHEDULE row sorts first so that endings at that time follow it.
-    w = (Window.partitionBy(*TASK).orderBy("time", is_end.cast("int"), "event_type")
-         .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    # Backwards in time the ending seen last is the next one; endings come before a SCHEDULE row at their time.
+    w = (Window.partitionBy(*TASK).orderBy(F.desc("time"), is_end.desc(), F.desc("event_type"))
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ending = F.when(is_end, F.struct(F.col("time").alias("t"), F.col("event_type").alias("e")))
-    paired = (ev.withColumn("end", F.first(ending, ignorenulls=True).over(w))
+    paired = (ev.withColumn("end", F.last(ending, ignorenulls=True).over(w))
               .where(~is_end & F.col("end").isNotNull())
               .select(F.col("end.e").alias("event_type"),
                       seconds(F.col("end.t") - F.col("time")).alias("runtime")))

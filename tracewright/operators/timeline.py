@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracewright.functions import pct, seconds, sum_or_zero
-from tracewright.schema import (HOUR, HOURS_IN_WINDOW, MACHINE_ADD, MACHINE_REMOVE, TIME_AFTER,
-                                WINDOW_END, WINDOW_START)
+from tracewright.schema import (HOUR, HOURS_IN_WINDOW, MACHINE_ADD, MACHINE_REMOVE, SCHEDULE, SUBMIT,
+                                TIME_AFTER, WINDOW_END, WINDOW_START)
 
 
 def machine_downtime_share(machine_events: DataFrame) -> DataFrame:
@@ -107,6 +107,36 @@ def cluster_capacity_timeline(machine_events: DataFrame, hours: DataFrame) -> Da
                     .alias("memory_capacity_up")))
 
 
+def cluster_allocation_timeline(states: DataFrame, capacity: DataFrame) -> DataFrame:
+    """Per hourly instant: tasks running and pending, and the running ones' requests against the capacity up.
+
+    ``states`` has each task's state from ``time`` to ``until`` (null: for good) and its requests, ``capacity`` the result
+    of :func:`cluster_capacity_timeline`. A state adds to the first hour that it covers and takes away after the last.
+    """
+    first = _first_hour_at_or_after(F.col("time"))
+    after_last = (F.when(F.col("until").isNull(), F.lit(HOURS_IN_WINDOW))
+                  .otherwise(_first_hour_at_or_after(F.col("until"))))
+    running = (F.col("event_type") == SCHEDULE).cast("int")
+    weights = {"running": running, "pending": 1 - running, "cpu": running * F.col("cpu"), "memory": running * F.col("memory")}
+    deltas = (states.where(F.col("event_type").isin(SUBMIT, SCHEDULE) & (first < after_last))
+              .select(F.explode(F.array(*[
+                  F.struct(hour.alias("hour"), *[(sign * weight).alias(name) for name, weight in weights.items()])
+                  for hour, sign in ((first, 1), (after_last, -1))])).alias("d"))
+              .select("d.*").groupBy("hour").agg(*[F.sum(name).alias(name) for name in weights]))
+    # At most one row per hour of the window: the running sum runs in one small partition.
+    so_far = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    summed = capacity.join(deltas, "hour", "left").select(
+        "hour", "cpu_capacity_up", "memory_capacity_up",
+        *[F.coalesce(F.sum(name).over(so_far), F.lit(0)).alias(name) for name in weights])
+    # Sums that end at no task at all end at nothing.
+    requested = {name: F.when(F.col("running") > 0, F.col(name)).otherwise(F.lit(0.0)) for name in ("cpu", "memory")}
+    return summed.select(
+        "hour", F.col("running").cast("bigint").alias("running_tasks"), F.col("pending").cast("bigint").alias("pending_tasks"),
+        *[value.alias(f"{name}_requested") for name, value in requested.items()],
+        *[pct(value, f"{name}_capacity_up").alias(f"{name}_allocated_pct")
+          for name, value in requested.items()])
+
+
 def window_hours(spark) -> DataFrame:
     """The hours 0..695 of the trace window as a one-column ``hour`` DataFrame."""
     return spark.range(HOURS_IN_WINDOW).select(F.col("id").cast("int").alias("hour"))

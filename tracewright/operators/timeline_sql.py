@@ -85,3 +85,19 @@ MACHINE_HOURLY_UTILIZATION_SQL = """
          CASE WHEN capacity <> 0 THEN 100 * cpu_used / capacity END AS utilization_pct
   FROM c
 """
+
+CLUSTER_ALLOCATION_TIMELINE_SQL = f"""
+with capacity as ({CLUSTER_CAPACITY_TIMELINE_SQL}),
+last as (select h.hour, job_id, task_index, arg_max(event_type, (time, event_type)) as state
+         from capacity h join task_events e on e.event_type between 0 and 6 and time <= 600000000 + h.hour * 3600000000
+         group by all),
+tasks as (select job_id, task_index, coalesce(max(cpu_request), 0) as cpu, coalesce(max(memory_request), 0) as memory
+          from task_events group by all),
+sums as (select hour, count(*) filter (state = 1) as running, count(*) filter (state = 0) as pending,
+           sum(cpu) filter (state = 1) as cpu, sum(memory) filter (state = 1) as memory
+         from last join tasks using (job_id, task_index) group by hour)
+select hour, coalesce(running, 0) as running_tasks, coalesce(pending, 0) as pending_tasks, coalesce(cpu, 0) as cpu_requested,
+  coalesce(memory, 0) as memory_requested, 100 * coalesce(cpu, 0) / nullif(cpu_capacity_up, 0) as cpu_allocated_pct,
+  100 * coalesce(memory, 0) / nullif(memory_capacity_up, 0) as memory_allocated_pct
+from capacity left join sums using (hour)
+"""
