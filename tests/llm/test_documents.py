@@ -1,12 +1,16 @@
 """Document operators against plain versions of the same rule, on small made-up texts."""
 
+import math
 import os
 import random
 import re
 from itertools import combinations, product
+from zlib import crc32
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tracewright.llm import (decontamination, languages, licenses, pieces, simhash, substrings,
@@ -130,6 +134,26 @@ def test_best_segmentations_match_all_segmentations(vocabulary, text):
     assert all((pytest.approx(score), tuple(ids)) in expected for score, ids in found)
 
 
+@pytest.mark.parametrize("text, best", [("The quick house", ["▁The", "▁quick", "▁house"]), ("in the water", ["▁in", "▁the", "▁water"])])
+def test_common_words_stay_whole(vocabulary, text, best):
+    processor = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
+    _, ids = pieces.encode(text, pieces.Units([text], vocabulary), 2)[0]
+    assert [processor.id_to_piece(int(i)) for i in ids] == best
+    assert sum(math.exp(score) for score, _ in vocabulary.pieces.values()) == pytest.approx(1)
+
+
+def test_token_ids_are_those_of_the_library(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE)
+    rng = random.Random(12)
+    parts = ["a", "the", "Word", " ", "  ", "\n", "\t", "é", "漢字", "🙂", "▁", "Ａ", "\x00", "\x85", "\xa0", "<s>", "12", "!"]
+    rows = [(None, None), (1, ""), (2, " "), (3, "a "), (4, "a "), (5, "word " * 9000)]
+    rows += [(i, "".join(rng.choices(parts, k=rng.randint(1, 15)))) for i in range(10, 400)]
+    found = pieces.token_ids(texts(spark, rows).withColumn("ids", F.lit("x")), path)
+    processor = SentencePieceProcessor(model_file=path)
+    key = lambda row: (row[0] is None, *map(str, row))
+    assert sorted(map(tuple, found.collect()), key=key) == sorted(((i, processor.encode(t or "")) for i, t in rows), key=key)
+
+
 def test_pieces_decode_to_the_text(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE)
     rows = [(1, " two  spaces "), (2, ""), (3, None), (4, "line\n\tend 漢字 🙂 ▁ é"), (5, "word " * 2000)]
@@ -248,6 +272,27 @@ License. To view a copy of this license, visit http://creativecommons.org/licens
 International License. To view a copy of this license, visit http://creativecommons.org/licenses/by-sa/4.0/.""",
     "CC-BY-NC-4.0": """This work is licensed under the Creative Commons Attribution-NonCommercial 4.0
 International License. To view a copy of this license, visit http://creativecommons.org/licenses/by-nc/4.0/.""",
+    "GPL-2.0-only": """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License version 2 as
+published by the Free Software Foundation.""",
+    "LGPL-2.1-or-later": """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.""",
+    "LGPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU Lesser General Public License as published
+by the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "AGPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU Affero General Public License as published
+by the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "EPL-2.0": """This program and the accompanying materials are made
+available under the terms of the Eclipse Public License 2.0
+which is available at https://www.eclipse.org/legal/epl-2.0/""",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "CC0-1.0": """To the extent possible under law, Jane Q. Doe of Example Ltd. has waived all
+copyright and related or neighboring rights to this work.""",
     "All-Rights-Reserved": "Copyright 2024 The Authors. All rights reserved.",
 }
 NOTICES["BSD-3-Clause"] = NOTICES["BSD-2-Clause"] + """
@@ -258,7 +303,7 @@ NOTICES["BSD-3-Clause"] = NOTICES["BSD-2-Clause"] + """
 
 
 def test_the_notice_of_every_license_is_recognised(spark):
-    assert set(NOTICES) == {name for name, _ in licenses.RULES}
+    assert set(NOTICES) == {name for name, ids in licenses.RULES if not ids[0].startswith("tag-")}
     rows = [(name, layout, "\n".join(mark + line for line in text.split("\n")))
             for name, text in NOTICES.items() for layout, mark in (("plain", ""), ("comment", "# "), ("block", " * "))]
     docs = spark.createDataFrame([(f"{name} {layout}", text) for name, layout, text in rows], "doc_id string, text string")
@@ -267,6 +312,16 @@ def test_the_notice_of_every_license_is_recognised(spark):
     assert found["Apache-2.0 plain"].sentences == ["apache-grant", "apache-copy", "apache-terms"]
 
 
+def test_owners_names_and_license_tags(spark):
+    bsd = NOTICES["BSD-3-Clause"]
+    rows = [(1, bsd.replace("the copyright holder", "Example Inc.")), (2, bsd.replace("the copyright holder", "the U.S. Office\n   of Examples")),
+            (3, "// SPDX-License-Identifier: GPL-2.0-only\nint main;"), (4, "/* SPDX-License-Identifier: (MIT OR Apache-2.0) */"),
+            (5, "# SPDX-License-Identifier: LGPL-2.1-or-later"), (6, "SPDX-License-Identifier: Unknown-1.0"), (7, "MIT\nZlib")]
+    found = {r.doc_id: r.licenses for r in licenses.scan_licenses(texts(spark, rows)).collect()}
+    assert found == {1: ["BSD-3-Clause"], 2: ["BSD-3-Clause"], 3: ["GPL-2.0-only"], 4: ["Apache-2.0", "MIT"],
+                     5: ["LGPL-2.1-or-later"], 6: [], 7: []}
+
+
 def test_parts_of_a_license_sentence_count_only_together(spark):
     start = "This Source Code Form is subject to the terms of the Mozilla Public License, v. "
     rows = [(1, start + "1.1. Version 2. 2.0."), (2, "This program is free software; take it. No licence."), (3, start + "2.0.")]
@@ -280,3 +335,12 @@ def test_every_known_license_sentence_has_a_mark_and_a_rule():
     assert set(licenses.SENTENCES) - named <= {"apache-terms"}
     order = ["".join(f"<{i}>" for i in ids) for _, ids in licenses.RULES]
     assert not any(a in b for (i, a), (j, b) in product(enumerate(order), repeat=2) if i < j)
+
+
+def test_few_labels_still_teach_toxicity(spark):
+    # Made-up insults. Toxic labels lie in one part only of those that the steps of learning use.
+    toxic = [i for i in range(2000) if crc32(str(i).encode()) % 5 == 1][:60]
+    rows = [(i, "you idiot, you scum! shut up" if i in toxic else f"a calm note about {i} trees") for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i in toxic)) for i, _ in rows] + [(toxic[0], 0)], "doc_id long, toxic int")
+    found = {r.doc_id: r.score for r in toxicity.toxicity(texts(spark, rows), labels).collect()}
+    assert min(found[i] for i, _ in rows if i in toxic) > 0.5 > max(found[i] for i, _ in rows if i not in toxic)

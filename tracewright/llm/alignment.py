@@ -12,7 +12,6 @@ texts needn't be read again once the pairs of linked tokens have been counted ov
 
 import hashlib
 import os
-import re
 from itertools import pairwise
 
 import numpy as np
@@ -23,12 +22,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tracewright.llm.pieces import MODEL_FILE, gather, read_model
+from tracewright.llm.pieces import MODEL_FILE, WORD, gather, read_model
 from tracewright.llm.token_counts import TOKENIZER_FILE
 from tracewright.sources.stored import store
 
-# A space and what follows, up to the next space that has no white space before it.
-UNIT = re.compile(r" [^ ]*(?:(?<=\s) [^ ]*)*")
 UNITS_AT_ONCE = 1000
 CHUNK_CHARACTERS = 20_000_000
 # The most frequent pairs, whose counts every task gets; the counts of the others are joined.
@@ -156,7 +153,7 @@ def distinct(values: np.ndarray, seen: np.ndarray) -> np.ndarray:
 def align_chunk(aligner: Aligner, ids: pa.Array, texts: list[str]) -> dict[str, pa.Array]:
     """One stored row: the documents' own results and, as arrays, what counts of pairs are added up by."""
     aligner.clear()
-    split = [UNIT.findall(f" {text}") if text else [] for text in texts]
+    split = [WORD.findall(f" {text}") if text else [] for text in texts]
     order = aligner.add_all(list(set().union(*split)))
     index = dict(zip(order, range(len(order))))
     numbers = np.concatenate([np.zeros((0, 4), np.int64), *aligner.numbers])

@@ -17,6 +17,7 @@ from itertools import groupby, islice
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 PART = ("struct<type:string,text:string,ref:string,width:int,height:int,seconds:double,pages:int>")
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
@@ -163,7 +164,7 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     conv_type = formatted.schema["conv_id"].dataType.simpleString()
-    schema = pa.schema([("conv_id", pa.int64() if conv_type == "bigint" else pa.string()), ("n_turns", pa.int64()),
+    schema = pa.schema([("conv_id", to_arrow_type(formatted.schema["conv_id"].dataType)), ("n_turns", pa.int64()),
                         ("turns_sha256", pa.string()), ("loss_chars", pa.int64()), ("loss_sha256", pa.string()),
                         ("formatted_chars", pa.int64())])
     return (formatted.select("conv_id", "turn", "formatted", "loss").repartition("conv_id")

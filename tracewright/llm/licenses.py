@@ -12,6 +12,15 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+
+
+def free_software(name: str, version: str) -> list[str]:
+    """The ways in which the GNU licences' notice is written."""
+    return [f"This {work} is free software{first} you can redistribute it and/or modify it under the terms of the GNU {name} "
+            f"as published by the Free Software Foundation{second} either version {version} of the License, or (at your "
+            "option) any later version" for work in ("program", "library") for first in ";:" for second in ";,"]
+
+
 # Known licence sentences, by identifier. A blank line stands where a notice starts a new paragraph.
 SENTENCES = {
     "apache-named": ["Licensed under the Apache License, Version 2.0",
@@ -75,6 +84,21 @@ SENTENCES = {
     "cc-by": ["Licensed under CC BY 4.0",
               "This work is licensed under a Creative Commons Attribution 4.0 International License",
               "This work is licensed under the Creative Commons Attribution 4.0 International License"],
+    "gpl2-only": ["This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                  "General Public License version 2 as published by the Free Software Foundation",
+                  "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                  "General Public License as published by the Free Software Foundation; version 2 of the License"],
+    "lgpl21-grant": free_software("Lesser General Public License", "2.1"),
+    "lgpl3-grant": free_software("Lesser General Public License", "3"),
+    "agpl3-grant": free_software("Affero General Public License", "3"),
+    "epl2-grant": [f"This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                   f"License {version} which is available at {address}" for version in ("2.0", "v2.0", "v. 2.0")
+                   for address in ("http://www.eclipse.org/legal/epl-2.0", "https://www.eclipse.org/legal/epl-2.0")],
+    "unlicense": ["This is free and unencumbered software released into the public domain"],
+    "cc0-named": ["Licensed under CC0 1.0", "This work is licensed under CC0 1.0",
+                  "This work is licensed under the Creative Commons CC0 1.0 Universal License"],
+    "cc0-waiver": ["To the extent possible under law, the author has waived all copyright and related or neighboring "
+                   "rights to this work"],
     "reserved": ["All rights reserved"],
 }
 # Licence and the sentences that state it, in order; a rule is tried before those that it contains.
@@ -98,10 +122,33 @@ RULES = [
     ("CC-BY-NC-4.0", ["cc-by-nc"]),
     ("CC-BY-SA-4.0", ["cc-by-sa"]),
     ("CC-BY-4.0", ["cc-by"]),
+    ("GPL-2.0-only", ["gpl2-only"]),
+    ("LGPL-2.1-or-later", ["lgpl21-grant"]),
+    ("LGPL-3.0-or-later", ["lgpl3-grant"]),
+    ("AGPL-3.0-or-later", ["agpl3-grant"]),
+    ("EPL-2.0", ["epl2-grant"]),
+    ("Unlicense", ["unlicense"]),
+    ("CC0-1.0", ["cc0-named"]),
+    ("CC0-1.0", ["cc0-waiver"]),
     ("All-Rights-Reserved", ["reserved"]),
 ]
+# Licences that a line like "SPDX-License-Identifier: MIT" may name, beside those of the rules.
+TAGGED = [*dict.fromkeys(name for name, _ in RULES if name != "All-Rights-Reserved"),
+          "AGPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "BSL-1.0", "Zlib"]
+for tag in TAGGED:
+    sentence = f"tag-{tag.lower().replace('.', '-')}"
+    SENTENCES[sentence] = [f"SPDX-License-Identifier: {tag}"]
+    RULES.append((tag, [sentence]))
+# Sentences that vary, by an owner's name above all, and how the known sentences have them.
+GAP = r"[^\p{L}\p{N}]+"
+VARIANTS = [(rf"(?is)neither{GAP}the{GAP}names?{GAP}of\b.{{1,300}}?\bnor{GAP}the{GAP}names{GAP}of{GAP}(?:its|any|their){GAP}contributors",
+           "Neither the name of the copyright holder nor the names of its contributors"),
+          (rf"(?is)to{GAP}the{GAP}extent{GAP}possible{GAP}under{GAP}law\b.{{1,300}}?\bha(?:s|ve){GAP}waived",
+           "To the extent possible under law, the author has waived"),
+          # Several licences on one line get a line each.
+          (r"(?i)(SPDX-License-Identifier:)[ (]*([\w.+-]+) +(?:or|and) +([\w.+-]+)", "$1 $2\n$1 $3")]
 # Each known sentence has one of these, so texts without any need no closer look.
-MARKS = "(?i)licen[sc]e|copyright|permission|redistribut|rights reserved"
+MARKS = "(?i)licen[sc]e|copyright|permission|redistribut|rights reserved|public domain"
 STOP = r"[.!?:;]+\s+|[.!?:;]+$"
 # A line without words, as between the paragraphs of a comment, ends a sentence too.
 SENTENCE_END = STOP + r"|\n[^\p{L}\p{N}]*\n"
@@ -169,7 +216,10 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """
     pieces, sequences = known_pieces()
     known = F.map_from_arrays(F.array(*map(F.lit, pieces)), F.array(*map(F.lit, pieces.values())))
-    wrapped, by_line = (sentence_ids(F.col("text"), known, sequences, end) for end in (SENTENCE_END, LINE_END))
+    text = F.col("text")
+    for pattern, sentence in VARIANTS:
+        text = F.regexp_replace(text, pattern, sentence)
+    wrapped, by_line = (sentence_ids(text, known, sequences, end) for end in (SENTENCE_END, LINE_END))
     ids = F.when(F.col("text").rlike(MARKS),
                  F.when(F.size(wrapped) > F.size(by_line), wrapped).otherwise(by_line))
     return (docs.select("doc_id", F.coalesce(ids, F.array().cast("array<string>")).alias("sentences"))

@@ -5,6 +5,10 @@ whose score is the sum of its pieces' scores. A forward Viterbi pass gives the b
 to each position; those scores are the exact remaining cost for an A-star search backwards
 from the end, which therefore yields the paths best first.
 
+Vocabularies of the BPE kind come with the ranks of their merges instead of likelihoods. Those ranks are by
+frequency, so a piece's probability is taken to fall with its rank by Zipf's law. The ids that the library
+itself gives for such a vocabulary, by its merges, come from :func:`token_ids`.
+
 No piece reaches across words, so a text falls into short units and each distinct one is searched
 once, in sorted order. The n best segmentations of a document follow from the best ones of its units and the
 cheapest changes to them.
@@ -27,12 +31,16 @@ from sentencepiece import SentencePieceProcessor
 MODEL_FILE = "piece_bpe_32k.model"
 BEST = 2
 UNKNOWN_PENALTY = 10.0
+# Of the law of frequencies: rank r has a share in proportion to 1 / (r + ZIPF_SHIFT).
+ZIPF_SHIFT = 2.7
 # Pieces or characters in one batch of results.
 BATCH_SIZE = 1_000_000
 # Characters that are read together before they are encoded.
 TEXT_SIZE = 30_000_000
 # Stretches that no piece reaches across: pieces have spaces at their start only, and no line ends.
 UNIT = re.compile(r" *[^ \n]+| +|\n")
+# A space and what follows, up to the next space that has no white space, nor the mark for it, before it.
+WORD = re.compile(r" [^ ]*(?:(?<=[\s▁]) [^ ]*)*")
 
 
 class Vocabulary:
@@ -51,6 +59,10 @@ class Vocabulary:
             else:
                 self.pieces[piece.replace("▁", " ")] = (processor.get_score(i), (i,))
                 text.append(piece.replace("▁", " ").encode())
+        if all(score <= 0 and score.is_integer() for score, _ in self.pieces.values()):
+            shares = {piece: 1 / (ZIPF_SHIFT - score) for piece, (score, _) in self.pieces.items()}
+            total = sum(shares.values())
+            self.pieces = {piece: (math.log(shares[piece] / total), ids) for piece, (_, ids) in self.pieces.items()}
         if len(self.bytes) < 256 or not all(UNIT.fullmatch(piece) for piece in self.pieces):
             raise ValueError("only vocabularies with a piece for every byte and none across words")
         self.text = np.frombuffer(b"".join(text), np.uint8)
@@ -225,6 +237,43 @@ def encode_texts(docs: DataFrame, model_path: str, n: int = BEST) -> DataFrame:
     return docs.mapInArrow(run, ", ".join([*columns, "segmentations array<struct<score: double, ids: array<int>>>"]))
 
 
+def token_ids(docs: DataFrame, model_path: str) -> DataFrame:
+    """``docs`` without ``text`` and with the ``ids`` that the sentencepiece library gives for it.
+
+    Each distinct word of a batch is encoded once. A null or empty text has no ids. Repeated rows stay repeated.
+    """
+    model = docs.sparkSession.sparkContext.broadcast(read_model(model_path))
+    kept = [c for c in docs.columns if c not in ("text", "ids")]
+
+    def run(batches):
+        processor = SentencePieceProcessor(model_proto=model.value)
+        space = [processor.piece_to_id("▁")]
+        for batch in batches:
+            sizes = np.cumsum(pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
+            cuts = np.searchsorted(sizes, np.arange(TEXT_SIZE, sizes[-1], TEXT_SIZE)) + 1
+            for rows in np.split(np.arange(len(batch)), cuts):
+                split = [WORD.findall(f" {text}") if text else []
+                         for text in batch.column("text").take(pa.array(rows, pa.int64())).to_pylist()]
+                words = [*set().union(*split)]
+                index = dict(zip(words, range(len(words))))
+                # The library puts the first space there itself, but not before an empty text.
+                found = [ids or space for ids in processor.encode([word[1:] for word in words], num_threads=1)]
+                lengths = np.fromiter(map(len, found), np.int64, len(found))
+                ids = np.fromiter((i for own in found for i in own), np.int32, lengths.sum())
+                starts, columns = np.cumsum(lengths) - lengths, []
+                for own in split:
+                    at = np.fromiter(map(index.__getitem__, own), np.int64, len(own))
+                    columns.append(gather(ids, starts[at], lengths[at]))
+                if len(rows):
+                    column = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, columns)]), pa.int32()),
+                                                      pa.array(np.concatenate(columns), pa.int32()))
+                    part = batch.slice(int(rows[0]), len(rows))
+                    yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), column], [*kept, "ids"])
+
+    columns = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept]
+    return docs.mapInArrow(run, ", ".join([*columns, "ids array<int>"]))
+
+
 def decode_texts(encoded: DataFrame, model_path: str) -> DataFrame:
     """``encoded`` without its piece ``ids`` and with their ``text``; null ids give a null text."""
     model = encoded.sparkSession.sparkContext.broadcast(read_model(model_path))

@@ -134,11 +134,12 @@ def repeated_passages(docs: DataFrame, run_sentences: int = RUN_SENTENCES,
 
 def without_repeats(docs: DataFrame, run_sentences: int = RUN_SENTENCES,
                     run_words: int = RUN_WORDS) -> DataFrame:
-    """``docs`` with repeated passages taken out of ``text``, and ``removed_bytes`` added.
+    """``docs`` with repeated passages taken out of ``text``, and ``removed_bytes`` added or replaced.
 
     All rows stay, also those that lose their whole text; a null text stays null. Repeated
     rows with the same ``doc_id`` and text count as one document and are treated alike.
     """
+    docs = docs.drop("removed_bytes")
     nothing = F.array().cast("array<struct<start:long,size:long>>")
     start = F.struct(F.lit(0).cast("long").alias("upto"), nothing.alias("kept"))
 

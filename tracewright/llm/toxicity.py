@@ -121,17 +121,21 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, held_out, score, predicted`` for each row of ``docs``.
 
     Labels (``doc_id, toxic``) teach the model only where ``held_out`` is false; rows with a null
-    label, or a label for no document, teach nothing. Without labels of both kinds to learn
+    label, or a label for no document, teach nothing, and of contradicting labels toxic counts. Without labels of both kinds to learn
     from, every score is 0. Null and empty texts are scored like any other. Repeated rows
     stay repeated; columns besides ``doc_id`` and ``text`` are ignored.
     """
     part = fold(F.col("doc_id"))
     labels = (labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-              .where("toxic in (0, 1)").where(part != TEST_FOLD).dropDuplicates(["doc_id"]))
-    stems = learn_stems(docs, labels.where(part.isin(*STEM_FOLDS)))
+              .where("toxic in (0, 1)").where(part != TEST_FOLD).groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    kinds = {(row["part"], row["toxic"]) for row in labels.select(part.alias("part"), "toxic").distinct().collect()}
+    # With few labels a part of them may lack a kind; then all of them teach every step, and none is left to calibrate.
+    steps = (STEM_FOLDS, TREE_FOLDS, (CALIBRATION_FOLD,))
+    apart = all({toxic for i, toxic in kinds if i in folds} == {0, 1} for folds in steps)
+    stems = learn_stems(docs, labels.where(part.isin(*STEM_FOLDS)) if apart else labels)
     table = store(features(docs, stems)).withColumn("vector", array_to_vector("features"))
     taught = table.join(labels, "doc_id").select("vector", part.alias("part"), F.col("toxic").cast("double"))
-    for_trees = taught.where(F.col("part").isin(*TREE_FOLDS))
+    for_trees = taught.where(F.col("part").isin(*TREE_FOLDS)) if apart else taught
     result = table.select("doc_id", (part == TEST_FOLD).alias("held_out"), "vector")
     if for_trees.select("toxic").distinct().count() < 2:
         return result.select("doc_id", "held_out", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
@@ -140,7 +144,7 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
                           seed=7).fit(for_trees)
     chance = vector_to_array("probability")[1]
     # The calibration sees a weighted point for each thousandth, not each document.
-    points = (trees.transform(taught.where(F.col("part") == CALIBRATION_FOLD))
+    points = (trees.transform(taught.where((F.col("part") == CALIBRATION_FOLD) & F.lit(apart)))
               .groupBy(F.round(chance, 3).alias("chance"))
               .agg(F.avg("toxic").alias("toxic"), F.count("*").cast("double").alias("weight")))
     scored = trees.transform(result).withColumn("chance", chance)
