@@ -1,5 +1,7 @@
 """Streams and state tables give the batch answer, whatever arrives late, twice or after a stop."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from tracewright import schema
 from tracewright.operators import hygiene, scheduling
 from tracewright.plans import state
 from tracewright.schema import EVICT, FINISH, HOUR, KILL, SCHEDULE, SUBMIT
-from tracewright.streaming import analyses
+from tracewright.streaming import analyses, sinks
 
 from oracle import same_rows
 from rows import TASK_EVENTS, machine_events, task_events, with_shard
@@ -134,6 +136,39 @@ def test_machine_state_takes_in_machines_added_later(spark, scratch_dir):
     assert sorted(map(tuple, got)) == [(1, "down", 0.5, None, 20), (2, None, 0.25, 0.1, 5)]
 
 
+def test_a_mended_part_of_equal_size_is_merged_anew(spark, scratch_dir):
+    root = f"{scratch_dir}/root"
+    for event in (0, 1):
+        rows = [(10, 1, event, 0.5, None), (20, 2, 0, None, 0.5)]
+        machine_events(spark, rows).write.mode("overwrite").parquet(f"{root}/machine_events.parquet")
+        got = state.machine_state_merge(spark, root, dest=f"{scratch_dir}/state").collect()
+    assert sorted(map(tuple, got)) == [(1, "down", 0.5, None, 10), (2, "up", None, 0.5, 20)]
+
+
+def test_streams_start_before_any_file_arrives(spark, scratch_dir):
+    def run(analysis, schema):
+        name = analysis.__name__
+        stream = analyses.stream_reader(spark, f"{scratch_dir}/in/{name}", schema)
+        return analysis(stream, f"{scratch_dir}/{name}").collect()
+    lines = spark.createDataFrame([], LINES).schema
+    assert run(analyses.stream_eviction_rate_by_priority, TASK_EVENTS) == []
+    assert run(analyses.stream_task_event_dedup, TASK_EVENTS) == []
+    assert run(analyses.stream_job_state_upsert, JOB_EVENTS) == []
+    assert run(analyses.stream_shard_ingest, lines) == []
+
+
+@pytest.mark.parametrize("analysis", [analyses.stream_job_state_upsert, analyses.stream_user_submit_sessions])
+def test_results_stay_level_on_disk(spark, scratch_dir, monkeypatch, analysis):
+    monkeypatch.setattr(sinks, "MERGE_EVERY", 3)
+    rows = [_job_event(schema.WINDOW_START + i * HOUR, i % 4, SUBMIT) for i in range(14)]
+    for row in rows:
+        _arrive(spark.createDataFrame([row], JOB_EVENTS), f"{scratch_dir}/in")
+    out = f"{scratch_dir}/out"
+    got = analysis(analyses.stream_reader(spark, f"{scratch_dir}/in", JOB_EVENTS, 1), out)
+    assert sum(r[-1] if analysis is analyses.stream_job_state_upsert else r.submits for r in got.collect()) == 14
+    assert len([f for f in os.listdir(f"{out}/result") if f.startswith("batch=")]) <= 8
+
+
 def test_batch_and_stream_rates_agree(spark, scratch_dir, data_dir):
     events = spark.read.parquet(f"{data_dir}/odd/task_events.parquet")
     events.repartitionByRange(4, F.col("shard")).write.parquet(f"{scratch_dir}/in")

@@ -34,7 +34,7 @@ def machine_state_partial(machine_events: DataFrame, by: list) -> DataFrame:
 
 def merge_states(states: DataFrame, keys: list) -> DataFrame:
     """One state per key from partial ones: the latest of each value, and event counts added up."""
-    values = [c for c in states.columns if c not in {*keys, "part", "rows"}]
+    values = [c for c in states.columns if c not in {*keys, "part", "version"}]
     return states.groupBy(*keys).agg(
         *[(F.sum(c) if c == "events" else F.max(c)).alias(c) for c in values])
 

@@ -2,8 +2,8 @@
 
 A state table is stored as one mergeable partial state per key and part of the input
 (a shard, or a week of machine events). Each run compares the parts of the input with those
-merged before and merges only the parts that are new or have other row counts, so a stop, a
-repeated run or a part that arrives late or twice never loses or doubles an event. All new
+merged before and merges only the parts that are new or have other rows, so a stop, a
+repeated run or a part that arrives late, twice or mended never loses or doubles an event. All new
 parts are merged in one pass, and nothing already merged is written again.
 """
 
@@ -16,6 +16,15 @@ from tracewright.schema import DAY
 from tracewright.sources import exists, read_table, store
 
 
+def row_set_version(columns: list[str]) -> Column:
+    """An aggregate that tells sets of rows apart, whatever their order: their number and the sum of their hashes.
+
+    Hashes skip nulls, so each row is hashed together with where its nulls are.
+    """
+    row_hash = F.xxhash64(*columns, *[F.isnull(c) for c in columns]).cast("decimal(20,0)")
+    return F.concat_ws("_", F.count(F.lit(1)), F.sum(row_hash))
+
+
 def merge_parts(events: DataFrame, part: Column, dest: str, partial) -> DataFrame:
     """Merges the new parts of ``events`` into the partial states at ``dest`` and returns all current ones.
 
@@ -23,17 +32,17 @@ def merge_parts(events: DataFrame, part: Column, dest: str, partial) -> DataFram
     part. The list of parts, a few thousand numbers at most, is all that reaches Spark's driver.
     """
     spark = events.sparkSession
-    parts = store(events.groupBy(part.alias("part")).agg(F.count("*").alias("rows")))
+    parts = store(events.groupBy(part.alias("part")).agg(row_set_version(events.columns).alias("version")))
     states = partial(events.withColumn("part", part), ["part"]).join(parts, "part")
-    # A part's folder names its row count, so one that has grown is merged anew and its old states are passed over.
+    # A part's folder names its version, so one that has changed is merged anew and its old states are passed over.
     merged = spark.read.schema(states.schema).parquet(dest) if exists(spark, dest) else None
-    new = parts if merged is None else parts.join(merged.select("part", "rows").distinct(), ["part", "rows"], "left_anti")
+    new = parts if merged is None else parts.join(merged.select("part", "version").distinct(), ["part", "version"], "left_anti")
     numbers = [r["part"] for r in new.collect()]
     if numbers or merged is None:
         fresh = partial(events.where(part.isin(numbers)).withColumn("part", part), ["part"]).join(parts, "part")
         (fresh.hint("rebalance", "part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("part", "rows").parquet(dest))
-    return spark.read.schema(states.schema).parquet(dest).join(parts, ["part", "rows"], "left_semi")
+         .partitionBy("part", "version").parquet(dest))
+    return spark.read.schema(states.schema).parquet(dest).join(parts, ["part", "version"], "left_semi")
 
 
 def machine_state_merge(spark: SparkSession, root: str, days_per_part: int = 7, dest: str = None) -> DataFrame:

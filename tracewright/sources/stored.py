@@ -7,6 +7,7 @@ re-read and never a recomputation from the start.
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,14 +35,40 @@ def exists(spark: SparkSession, path: str) -> bool:
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
 
 
-def store(df: DataFrame) -> DataFrame:
-    """Writes ``df`` as a new Parquet table in the shared folder and reads it back.
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Creates a folder, and those above it, unless it is there."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(jvm_path)
 
-    The table is removed when the session's JVM ends.
-    """
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the caller has written itself."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
+
+
+def _write(df: DataFrame) -> tuple[DataFrame, str]:
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/stored/{uuid.uuid4().hex}"
     df.write.parquet(path)
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Writes ``df`` as a new Parquet table in the shared folder and reads it back.
+
+    The table is removed when the session's JVM ends.
+    """
+    return _write(df)[0]
+
+
+@contextmanager
+def stored(df: DataFrame):
+    """Like :func:`store`, for a block of code; the table is removed at its end."""
+    table, path = _write(df)
+    try:
+        yield table
+    finally:
+        remove_own(df.sparkSession, path)

@@ -14,10 +14,12 @@ from tracewright.functions import count_where, in_window, pct, sum_or_zero
 from tracewright.operators import ingest
 from tracewright.operators.state import JOB_KEY, job_state_view, job_submit_state
 from tracewright.schema import CSV_TABLES, EVICT, HOUR, KILL_OR_EVICT_EVENTS, SUBMIT, WINDOW_START
-from tracewright.sources import store, table_path
-from tracewright.streaming.sinks import read_updates, read_whole, run_stream, write_batches
+from tracewright.sources import table_path
+from tracewright.sources.stored import make_folder, stored
+from tracewright.streaming.sinks import read_updates, read_whole, results, run_stream, write_batches
 
 SESSION_GAP = "30 minutes"
+COUNTS = "source_table string, shard int, lines long, accepted long, rejected long"
 
 
 def event_time(micros="time"):
@@ -32,7 +34,7 @@ def stream_eviction_rate_by_priority(task_events: DataFrame, dest: str, until_do
         F.count(F.lit(1)).alias("events"))
     return run_stream(
         write_batches(counts, dest, "complete"), dest,
-        lambda: read_whole(task_events.sparkSession, dest)
+        lambda: read_whole(counts, dest)
         .withColumn("eviction_pct", pct("evictions", "events")).orderBy("priority"), until_done)
 
 
@@ -43,7 +45,7 @@ def stream_kill_evict_rate_by_class(task_events: DataFrame, dest: str, until_don
         F.count(F.lit(1)).alias("events"))
     return run_stream(
         write_batches(counts, dest, "complete"), dest,
-        lambda: read_whole(task_events.sparkSession, dest)
+        lambda: read_whole(counts, dest)
         .withColumn("rate_pct", pct("hits", "events")).orderBy("scheduling_class"), until_done)
 
 
@@ -57,8 +59,7 @@ def stream_hourly_task_event_counts(task_events: DataFrame, dest: str, until_don
               .agg(F.count(F.lit(1)).alias("events"))
               .select(((F.unix_micros(F.col("w.start")) - F.lit(WINDOW_START)) / F.lit(HOUR))
                       .cast("int").alias("hour"), "event_type", "events"))
-    return run_stream(write_batches(counts, dest, "complete"), dest,
-                      lambda: read_whole(task_events.sparkSession, dest), until_done)
+    return run_stream(write_batches(counts, dest, "complete"), dest, lambda: read_whole(counts, dest), until_done)
 
 
 def stream_usage_sliding_cpu(task_usage: DataFrame, dest: str, until_done: bool = True):
@@ -71,9 +72,8 @@ def stream_usage_sliding_cpu(task_usage: DataFrame, dest: str, until_done: bool
             .agg(F.count(F.lit(1)).alias("usage_rows"), sum_or_zero("cpu_rate").alias("cpu_sum"))
             .select("machine_id", F.unix_micros(F.col("w.start")).alias("window_start"),
                     "usage_rows", "cpu_sum"))
-    return run_stream(write_batches(sums, dest, "update"), dest,
-                      lambda: read_updates(task_usage.sparkSession, dest, ["machine_id", "window_start"]),
-                      until_done)
+    keys = ["machine_id", "window_start"]
+    return run_stream(write_batches(sums, dest, "update", keys), dest, lambda: read_updates(sums, dest, keys), until_done)
 
 
 def stream_user_submit_sessions(job_events: DataFrame, dest: str, until_done: bool = True):
@@ -90,14 +90,14 @@ def stream_user_submit_sessions(job_events: DataFrame, dest: str, until_done: bo
         "user_name", F.array_min("rows.time").alias("session_start"), F.array_max("rows.time").alias("session_end"),
         F.size("rows").cast("long").alias("submits"),
         F.size(F.array_distinct("rows.job_id")).cast("long").alias("jobs"))
-    return run_stream(write_batches(sessions, dest, "complete"), dest,
-                      lambda: read_whole(job_events.sparkSession, dest), until_done)
+    return run_stream(write_batches(sessions, dest, "complete"), dest, lambda: read_whole(sessions, dest), until_done)
 
 
 def stream_job_state_upsert(job_events: DataFrame, dest: str, until_done: bool = True):
     """Each job's latest event, class and user, first submission and number of distinct events."""
-    return run_stream(write_batches(job_submit_state(job_events), dest, "update"), dest,
-                      lambda: job_state_view(read_updates(job_events.sparkSession, dest, JOB_KEY)), until_done)
+    states = job_submit_state(job_events)
+    return run_stream(write_batches(states, dest, "update", JOB_KEY), dest,
+                      lambda: job_state_view(read_updates(states, dest, JOB_KEY)), until_done)
 
 
 def stream_task_event_dedup(task_events: DataFrame, dest: str, until_done: bool = True):
@@ -106,7 +106,7 @@ def stream_task_event_dedup(task_events: DataFrame, dest: str, until_done: bool
     The rows already seen live in the query's state store, kept in its checkpoint.
     """
     return run_stream(write_batches(task_events.dropDuplicates(), dest, "append"), dest,
-                      lambda: task_events.sparkSession.read.parquet(f"{dest}/result").drop("batch"), until_done)
+                      lambda: results(task_events.sparkSession, dest, task_events.schema).drop("batch"), until_done)
 
 
 def stream_shard_ingest(lines: DataFrame, dest: str, until_done: bool = True):
@@ -127,27 +127,29 @@ def stream_shard_ingest(lines: DataFrame, dest: str, until_done: bool = True):
                        .select(*shard, F.col("file_name").alias("loaded")).distinct())
             files = (files.join(earlier, shard, "left")
                      .where(F.coalesce(F.col("loaded") == F.col("file_name"), F.lit(True))).drop("loaded"))
-        files = store(files)
-        validated = store(ingest.validate_lines(
-            batch.join(files.drop("shard"), ["source_table", "file_name"], "left_semi")))
 
         def write(df: DataFrame, name: str, by=()):
             df.write.mode("overwrite").partitionBy(*by).parquet(f"{name}/batch={batch_id}")
-        for table in CSV_TABLES:
-            write(ingest.typed_rows(validated, table), table_path(dest, table), ["shard"])
-        write(ingest.rejected_lines(validated), table_path(dest, "quarantine"))
-        write(ingest.ingest_counts(validated), table_path(dest, "ingest_counts"))
-        # The one spelling of each shard that this batch has loaded.
-        write(ingest.preferred_files(files.drop("shard")).select(*shard, "file_name"), f"{dest}/files")
+
+        with stored(files) as files, stored(ingest.validate_lines(
+                batch.join(files.drop("shard"), ["source_table", "file_name"], "left_semi"))) as validated:
+            for table in CSV_TABLES:
+                write(ingest.typed_rows(validated, table), table_path(dest, table), ["shard"])
+            write(ingest.rejected_lines(validated), table_path(dest, "quarantine"))
+            write(ingest.ingest_counts(validated), table_path(dest, "ingest_counts"))
+            # The one spelling of each shard that this batch has loaded.
+            write(ingest.preferred_files(files.drop("shard")).select(*shard, "file_name"), f"{dest}/files")
 
     def read() -> DataFrame:
-        counts = spark.read.parquet(table_path(dest, "ingest_counts"))
+        make_folder(spark, table_path(dest, "ingest_counts"))
+        counts = spark.read.schema(COUNTS).parquet(table_path(dest, "ingest_counts"))
         return counts.groupBy(*shard).agg(*[F.sum(c).alias(c) for c in ("lines", "accepted", "rejected")])
     return run_stream(lines.writeStream.foreachBatch(load), dest, read, until_done)
 
 
 def stream_reader(spark: SparkSession, folder: str, schema, files_per_batch: int = None):
-    """A stream over the Parquet files arriving in ``folder``, oldest first."""
+    """A stream over the Parquet files arriving in ``folder``, oldest first; there may be none yet."""
+    make_folder(spark, folder)
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
