@@ -79,7 +79,7 @@ def test_pairs_at_the_threshold_share_a_cell(offset, count):
     unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
     centre = unit(rng.normal(size=(1, 64)))
     vectors = unit(offset * centre + (1 - offset ** 2) ** 0.5 * unit(rng.normal(size=(24_000, 64))))
-    tables = embeddings.learn_planes(vectors[:4_000], count, 0.98)
+    tables = embeddings.learn_tables(vectors[:4_000], count, 0.98)
     held_out = vectors[4_000:]
     away = rng.normal(size=held_out.shape)
     away = unit(away - (away * held_out).sum(axis=1, keepdims=True) * held_out)
@@ -103,3 +103,36 @@ def test_off_centre_vectors_match_all_pairs(spark):
 def test_no_vectors(spark):
     assert embeddings.near_duplicates(
         spark.createDataFrame([], "vec_id long, label int, embedding array<float>")).collect() == []
+
+
+@pytest.mark.parametrize("offset", [0, 0.8])
+def test_cells_stay_small_in_large_tables(offset):
+    # What share of vectors meets by chance follows from their signs, so a billion vectors needn't be made.
+    rng, count = np.random.default_rng(10), 1_000_000_000
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    vectors = unit(offset * unit(rng.normal(size=(1, 64))) + (1 - offset ** 2) ** 0.5 * unit(rng.normal(size=(12_000, 64))))
+    planes, limits = embeddings.learn_tables(vectors[:6_000], count, 0.98)[0]
+    sides = vectors[6_000:] @ planes > limits
+    same = sides.mean(axis=0) ** 2 + (1 - sides.mean(axis=0)) ** 2
+    correlation = np.corrcoef(sides.T) - np.eye(planes.shape[1])
+    assert count * same.prod() < 3 * embeddings.CROWD and np.abs(correlation).max() < 0.1
+
+
+def test_repeated_vectors_and_other_columns(spark):
+    rows = [(1, 0, [1.0, 0.0], "a"), (1, 0, [1.0, 0.0], "b"), (2, 0, [0.0, 1.0], "c")]
+    found = embeddings.near_duplicates(spark.createDataFrame(
+        rows, "vec_id long, label int, embedding array<double>, component string")).collect()
+    # Each row of a repeated vector links with the others.
+    assert sorted(map(tuple, found)) == [(1, 1, 1, True), (1, 1, 1, True), (2, 0, 2, True)]
+
+
+@pytest.mark.parametrize("kind", ["int", "string", "bigint"])
+def test_conversation_ids_keep_their_type(spark, kind):
+    # A made-up conversation with a repeated turn and a column that the result has too.
+    turns = spark.createDataFrame([(1, 0, "user", "hi"), (1, 0, "user", "hi"), (None, 0, "user", "x" * 100_000)],
+                                  "conv_id int, turn int, role string, text string").selectExpr(
+        f"cast(conv_id as {kind}) as conv_id", "turn", "role", "text", "1 as formatted")
+    for rows in (turns, turns.where("false")):
+        found = chat.conversation_digests(chat.format_turns(chat.text_turns(rows)))
+        assert found.schema["conv_id"].dataType.simpleString() == kind
+        assert sorted(r.n_turns for r in found.collect()) == ([1, 2] if rows is turns else [])

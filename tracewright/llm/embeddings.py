@@ -1,11 +1,11 @@
 """Near-duplicate embeddings with the same label, by cosine similarity.
 
 Iterative quantisation learns a rotation after which the signs of a vector's components
-make a balanced binary code: close vectors differ in few bits. Random directions lengthen
-the code, so that each of several hash tables has bits of its own, and enough tables are built
-that two vectors at the threshold agree in one of them with probability ``RECALL``. All planes
-pass through the origin: the chance that one parts two vectors then depends on their angle only,
-wherever the vectors lie. What shares a cell of a table is compared by the original vectors.
+make a balanced binary code: close vectors differ in few bits. Rotations learned from new starts give
+codes of their own, which fill several hash tables with bits, and enough tables are built
+that two vectors at the threshold agree in one of them with probability ``RECALL``. Signs are taken
+around the vectors' mean, so cells stay small wherever the vectors lie. What shares a cell of a table is
+compared by the original vectors.
 
 Only counts and one link for each vector leave a comparison, never the pairs. A crowded cell is
 cut into blocks that are compared two at a time, and exact copies are one vector with a weight.
@@ -28,6 +28,10 @@ RECALL = 0.999
 SAMPLE = 10_000
 ROUNDS = 50
 BLOCK = 1000
+# Vectors that share a cell by chance, on average: fewer would take more tables.
+CROWD = 16
+# Made-up pairs at the threshold by which recall is measured, at least.
+TRIALS = 4000
 
 
 def learn_rotation(vectors: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -42,13 +46,6 @@ def learn_rotation(vectors: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     return main @ turn
 
 
-def table_bits(vectors: np.ndarray, count: int) -> int:
-    """The bits of a hash table in which few of ``count`` vectors like the sampled ones share a cell."""
-    typical = np.median((vectors * np.roll(vectors, 1, axis=0)).sum(axis=1)) if len(vectors) else 0
-    same = 1 - math.acos(min(max(typical, 0), 0.999)) / math.pi
-    return min(32, max(8, math.ceil(math.log(count + 1) / -math.log(same))))
-
-
 def pairs_at(vectors: np.ndarray, cosine: float, rng: np.random.Generator) -> np.ndarray:
     """For each unit vector one at the given cosine, towards another of them and some noise."""
     away = np.roll(vectors, 1, axis=0) + rng.normal(size=vectors.shape) / math.sqrt(vectors.shape[1])
@@ -57,24 +54,36 @@ def pairs_at(vectors: np.ndarray, cosine: float, rng: np.random.Generator) -> np
     return cosine * vectors + math.sqrt(1 - cosine ** 2) * away
 
 
-def learn_planes(vectors: np.ndarray, count: int, min_cosine: float) -> list[np.ndarray]:
-    """The directions of each hash table, for ``count`` vectors like the sampled unit vectors.
+def table_bits(count: int) -> int:
+    """The bits of a balanced hash table in whose cells about ``CROWD`` of ``count`` vectors meet."""
+    return min(32, max(4, math.ceil(math.log2(max(count, 1) / CROWD))))
+
+
+def learn_tables(vectors: np.ndarray, count: int, min_cosine: float) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The directions and limits of each hash table, for ``count`` vectors like the sampled unit vectors.
 
-    There are as many tables as independent planes need for ``RECALL``, and more if pairs at the
-    threshold, made from the sample, are still missed.
+    Half of the sample teaches the rotations. The other half gives pairs at the threshold, and tables are added until
+    these pairs, and by their rate of agreement any others, are missed by all tables no more often than ``RECALL`` allows.
     """
-    size, rng = vectors.shape[1], np.random.default_rng(7)
-    bits = table_bits(vectors, count)
-    agree = (1 - math.acos(min_cosine) / math.pi) ** bits
-    least = math.ceil(math.log(1 - RECALL) / math.log(1 - agree)) if agree < 1 else 1
-    near, missed = pairs_at(vectors, min_cosine, rng), np.ones(len(vectors), bool)
-    spare, tables = learn_rotation(vectors, rng) if len(vectors) else np.empty((size, 0)), []
-    while len(tables) < least or missed.sum() > (1 - RECALL) * len(vectors):
+    size, rng, bits = vectors.shape[1], np.random.default_rng(7), table_bits(count)
+    teaching, others = vectors[::2], vectors[1::2]
+    if len(others) < 2:
+        teaching, others = np.empty((0, size)), rng.normal(size=(TRIALS, size))
+        others /= np.linalg.norm(others, axis=1, keepdims=True)
+    others = np.tile(others, (-(-TRIALS // len(others)), 1))
+    near, missed = pairs_at(others, min_cosine, rng), np.ones(len(others), bool)
+    middle = teaching.mean(axis=0) if len(teaching) else np.zeros(size)
+    spare, tables, agreed = np.empty((size, 0)), [], 0.0
+    while not tables or missed.sum() > (1 - RECALL) * len(missed) or \
+            (1 - agreed / len(tables)) ** len(tables) > 1 - RECALL:
         while spare.shape[1] < bits:
-            spare = np.hstack([spare, np.linalg.qr(rng.normal(size=(size, size)))[0]])
-        tables.append(spare[:, :bits])
-        spare = spare[:, bits:]
-        missed &= ((vectors @ tables[-1] > 0) != (near @ tables[-1] > 0)).any(axis=1)
+            more = learn_rotation(teaching, rng) if len(teaching) else np.linalg.qr(rng.normal(size=(size, size)))[0]
+            spare = np.hstack([spare, more])
+        planes, spare = spare[:, :bits], spare[:, bits:]
+        tables.append((planes, middle @ planes))
+        apart = table_cells(others, tables[-1:]) != table_cells(near, tables[-1:])
+        missed &= apart[:, 0]
+        agreed += 1 - apart.mean()
     return tables
 
 
@@ -85,9 +94,9 @@ def unit_rows(column: pa.Array, rows: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def table_cells(vectors: np.ndarray, tables: list[np.ndarray]) -> np.ndarray:
-    """The cell of each vector in each hash table: the signs along its directions as a number."""
-    return np.stack([(vectors @ planes > 0) @ (1 << np.arange(planes.shape[1])) for planes in tables],
+def table_cells(vectors: np.ndarray, tables: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The cell of each vector in each hash table: on which sides of its limits it lies, as a number."""
+    return np.stack([(vectors @ planes > limits) @ (1 << np.arange(planes.shape[1])) for planes, limits in tables],
                     axis=1).astype(np.uint32).view(np.int32)
 
 
@@ -101,7 +110,7 @@ def codes(vectors: DataFrame, planes, count: int, min_cosine: float) -> DataFram
             for size in np.unique(sizes).tolist():
                 rows = np.nonzero(sizes == size)[0]
                 if size not in own:
-                    own[size] = learn_planes(np.empty((0, size)), count, min_cosine)
+                    own[size] = learn_tables(np.empty((0, size)), count, min_cosine)
                 cells = table_cells(unit_rows(column, rows), own[size])
                 ends = np.arange(len(rows) + 1, dtype=np.int32) * cells.shape[1]
                 yield pa.RecordBatch.from_arrays(
@@ -158,7 +167,7 @@ def near_duplicates(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> Da
     sizes = sample.value_lengths().to_numpy()
     count = groups.count()
     planes = spark.sparkContext.broadcast(
-        {size: learn_planes(unit_rows(sample, np.nonzero(sizes == size)[0]), count, min_cosine)
+        {size: learn_tables(unit_rows(sample, np.nonzero(sizes == size)[0]), count, min_cosine)
          for size in np.unique(sizes).tolist()})
 
     cell = ["label", "size", "table", "cell"]
