@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tracewright.llm import (decontamination, languages, licenses, pieces, simhash, substrings,
+from tracewright.llm import (alignment, decontamination, language_model, languages, licenses, pieces, simhash, substrings,
                              token_counts, toxicity)
 
 WORDS = "the quick brown fox jumps over the lazy dog while nobody is watching it. "
@@ -29,7 +29,16 @@ def toxic(docs):
         [(i, i % 2) for i in range(1, 9)] + [(None, 1), (3, None)], "doc_id long, toxic int"))
 
 
+def language_scores(docs):
+    counts = language_model.word_counts(docs)
+    return language_model.score(docs, language_model.learn(docs, counts), counts)
+
+
 OPERATORS = {
+    "alignment": lambda docs: alignment.align_tokens(
+        docs, tokenizer(token_counts.TOKENIZER_FILE), tokenizer(pieces.MODEL_FILE)),
+    "language model": language_scores,
+    "token ids": lambda docs: pieces.token_ids(docs, tokenizer(pieces.MODEL_FILE)),
     "near duplicates": simhash.near_duplicates,
     "toxicity": toxic,
     "pieces": lambda docs: pieces.encode_texts(docs, tokenizer(pieces.MODEL_FILE)),
