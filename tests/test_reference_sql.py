@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tracewright.operators import (attributes_sql, export_sql, graph_sql, hygiene_sql, ingest_sql,
+from tracewright.operators import (attributes_sql, changes_sql, export_sql, graph_sql, hygiene_sql, ingest_sql,
                                    interruptions_sql, lifecycle_sql, machines_sql, scheduling_sql, state_sql,
                                    timeline_sql, usage_sql)
 from tracewright.plans import (attributes, export, graph, hygiene, ingest, interruptions, lifecycle,
@@ -130,6 +130,8 @@ CASES = {
                                     interruptions_sql.EVICTION_SUCCESSOR_PRIORITY_SQL),
     "machine_removal_interrupted_tasks": (interruptions.machine_removal_interrupted_tasks,
                                           interruptions_sql.MACHINE_REMOVAL_INTERRUPTED_TASKS_SQL),
+    "machines_failing_together": (interruptions.machines_failing_together,
+                                  changes_sql.MACHINES_FAILING_TOGETHER_SQL),
     "task_survival_by_priority": (interruptions.task_survival_by_priority,
                                   interruptions_sql.TASK_SURVIVAL_BY_PRIORITY_SQL),
     "cluster_allocation_timeline": (timeline.cluster_allocation_timeline,
