@@ -27,7 +27,7 @@ from tracewright.llm.token_counts import TOKENIZER_FILE
 from tracewright.sources.stored import store
 
 UNITS_AT_ONCE = 1000
-CHUNK_CHARACTERS = 20_000_000
+CHUNK_CHARACTERS = 8_000_000
 # The most frequent pairs, whose counts every task gets; the counts of the others are joined.
 HEAD_PAIRS = 1 << 21
 NUMBERS = ["n_a", "n_b", "n_groups", "n_links"]
@@ -139,6 +139,14 @@ class Aligner:
         return plain + other + ending
 
 
+class Numbered(dict):
+    """Distinct words, numbered as they are first asked for."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = len(self)
+        return self[word]
+
+
 def lists(values: np.ndarray, sizes) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(values))
 
@@ -150,12 +158,17 @@ def distinct(values: np.ndarray, seen: np.ndarray) -> np.ndarray:
     return values[seen[values] == places]
 
 
-def align_chunk(aligner: Aligner, ids: pa.Array, texts: list[str]) -> dict[str, pa.Array]:
+def align_chunk(aligner: Aligner, ids: pa.Array, texts: pa.Array) -> dict[str, pa.Array]:
     """One stored row: the documents' own results and, as arrays, what counts of pairs are added up by."""
     aligner.clear()
-    split = [WORD.findall(f" {text}") if text else [] for text in texts]
-    order = aligner.add_all(list(set().union(*split)))
-    index = dict(zip(order, range(len(order))))
+    # Of the texts only the numbers of their words are held.
+    index, split = Numbered(), []
+    for text in texts:
+        units = WORD.findall(f" {text.as_py()}") if text.as_py() else []
+        split.append(np.fromiter(map(index.__getitem__, units), np.int32, len(units)))
+    order = aligner.add_all(list(index))
+    place = np.empty(len(order), np.int32)
+    place[np.fromiter(map(index.__getitem__, order), np.int64, len(order))] = np.arange(len(order))
     numbers = np.concatenate([np.zeros((0, 4), np.int64), *aligner.numbers])
     pairs, links = np.unique(np.concatenate([np.zeros(0, np.int64), *aligner.links]), return_inverse=True)
     ends = np.cumsum(numbers[:, 3])
@@ -163,7 +176,7 @@ def align_chunk(aligner: Aligner, ids: pa.Array, texts: list[str]) -> dict[str,
     seen_words, seen_pairs = np.empty(len(order), np.int64), np.empty(len(pairs), np.int64)
     totals, digests, words = np.zeros((len(texts), 4), np.int64), [], []
     for doc, units in enumerate(split):
-        at = np.fromiter(map(index.__getitem__, units), np.int32, len(units))
+        at = place[units]
         parts = [*map(aligner.text.__getitem__, at)]
         if None in parts or not parts:
             digests.append("")
@@ -194,7 +207,7 @@ def aligned_chunks(docs: DataFrame, tokenizer_path: str, model_path: str) -> Dat
             for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
                 if start < end:
                     part = batch.slice(start, end - start)
-                    row = align_chunk(aligner, part.column("doc_id"), part.column("text").to_pylist())
+                    row = align_chunk(aligner, part.column("doc_id"), part.column("text"))
                     yield pa.RecordBatch.from_pydict(row)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
