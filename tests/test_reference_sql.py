@@ -6,11 +6,11 @@ import os
 
 import pytest
 
-from tracewright.operators import (attributes_sql, changes_sql, export_sql, graph_sql, hygiene_sql, ingest_sql,
-                                   interruptions_sql, lifecycle_sql, machines_sql, scheduling_sql, state_sql,
-                                   timeline_sql, usage_sql)
-from tracewright.plans import (attributes, export, graph, hygiene, ingest, interruptions, lifecycle,
-                               machines, scheduling, state, timeline, usage)
+from tracewright.operators import (attributes_sql, changes_sql, export_sql, graph_sql, hotspots_sql, hygiene_sql,
+                                   ingest_sql, interruptions_sql, lifecycle_sql, machines_sql, scheduling_sql,
+                                   sizing_sql, state_sql, timeline_sql, usage_sql)
+from tracewright.plans import (attributes, export, graph, hotspots, hygiene, ingest, interruptions, lifecycle,
+                               machines, scheduling, sizing, state, timeline, usage)
 
 from oracle import duck, same_rows
 
@@ -136,6 +136,18 @@ CASES = {
                                   interruptions_sql.TASK_SURVIVAL_BY_PRIORITY_SQL),
     "cluster_allocation_timeline": (timeline.cluster_allocation_timeline,
                                     timeline_sql.CLUSTER_ALLOCATION_TIMELINE_SQL),
+    "machine_overcommitment_report": (sizing.machine_overcommitment_report,
+                                      sizing_sql.MACHINE_OVERCOMMITMENT_REPORT_SQL),
+    "request_usage_correlation": (sizing.request_usage_correlation,
+                                  sizing_sql.REQUEST_USAGE_CORRELATION_SQL),
+    "request_rightsizing_report": (sizing.request_rightsizing_report,
+                                   sizing_sql.REQUEST_RIGHTSIZING_REPORT_SQL),
+    "job_straggler_report": (hotspots.job_straggler_report,
+                             hotspots_sql.JOB_STRAGGLER_REPORT_SQL),
+    "machine_failure_hotspots": (hotspots.machine_failure_hotspots,
+                                 hotspots_sql.MACHINE_FAILURE_HOTSPOTS_SQL),
+    "noisy_neighbour_report": (hotspots.noisy_neighbour_report,
+                               hotspots_sql.NOISY_NEIGHBOUR_REPORT_SQL),
     "report_export": (export.report_export, export_sql.REPORT_EXPORT_SQL),
 }
 
