@@ -83,12 +83,16 @@ def test_busiest_neighbours_match_every_pair(size):
              rng.choice([None, 0.1, 0.2, rng.random()]), rng.random() < 0.8) for i in range(size)]
     frame = pd.DataFrame(rows, columns=["row", "job_id", "start_time", "end_time", "cpu_rate", "judged"]).astype(
         {"cpu_rate": float, "judged": bool})
+    # Two cells, which have nothing to do with each other.
+    frame = frame.assign(machine_id=frame["row"] % 2, cell=5)
     expected = {}
     for row, job, start, end, _, judged in rows:
-        beside = [(-r[4], r[1]) for r in rows if r[1] != job and r[4] is not None and r[2] < end and r[3] > start]
+        beside = [(-r[4], r[1]) for r in rows[row % 2::2] if r[1] != job and r[4] is not None and r[2] < end and r[3] > start]
         if judged and beside:
             expected[row] = min(beside)[1]
-    found = hotspots.busiest_neighbours(frame)
+    ordered = frame.sort_values("machine_id")
+    batches = [ordered[i:i + 40] for i in range(0, size + 1, 40)]
+    found = pd.concat([pd.DataFrame({"row": [], "neighbour": []}), *hotspots.search_cells(iter(batches))])
     assert dict(zip(found.row, found.neighbour)) == expected
 
 

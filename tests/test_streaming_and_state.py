@@ -12,7 +12,7 @@ from tracewright.schema import EVICT, FINISH, HOUR, KILL, SCHEDULE, SUBMIT
 from tracewright.streaming import analyses, sinks
 
 from oracle import same_rows
-from rows import TASK_EVENTS, machine_events, task_events, with_shard
+from rows import TASK_EVENTS, machine_events, task_event, task_events, task_usage, with_shard
 
 JOB_EVENTS = with_shard(schema.JOB_EVENTS)
 LINES = "line_id long, source_table string, file_name string, line_number long, line string"
@@ -97,6 +97,27 @@ def test_stream_job_state_ignores_order_and_repeats(spark, scratch_dir):
     assert [tuple(r) for r in got] == [(7, FINISH, 5, 2, "b", 1, 3)]
 
 
+@pytest.mark.parametrize("events_first", [True, False])
+def test_stream_alerts_follow_requests_and_use_in_any_order(spark, scratch_dir, events_first):
+    events = [[task_event(1, 1, 0, SUBMIT, mem=0.2)], [task_event(2, 1, 0, SCHEDULE, mem=0.4), task_event(2, 1, 1, SUBMIT, mem=None)]]
+    usage = [[(1, 9, 1, 0, 5, 0.1, 0.3), (9, 17, 1, 0, 5, 0.1, 0.4)],
+             [(9, 17, 1, 0, 5, 0.1, 0.5), (1, 9, 1, 0, 5, 0.1, None), (1, 9, 1, 1, 5, 0.1, 9.0), (1, 9, 2, 0, 5, 0.1, 9.0)]]
+    inbox = {"events": [task_events(spark, rows) for rows in events], "usage": [task_usage(spark, rows) for rows in usage]}
+    steps = [(name, frame) for name in sorted(inbox, reverse=not events_first) for frame in inbox[name]]
+    found = []
+    for name, frame in [*steps, steps[0]]:
+        _arrive(frame, f"{scratch_dir}/{name}")
+        # A new query on the same checkpoint resumes after the files already read; the last file is a repeat.
+        got = analyses.stream_memory_overrun_alerts(
+            analyses.stream_reader(spark, f"{scratch_dir}/usage", inbox["usage"][0].schema),
+            analyses.stream_reader(spark, f"{scratch_dir}/events", TASK_EVENTS), f"{scratch_dir}/out").collect()
+        found.append(sorted(map(tuple, got)))
+    last = [(1, 0, 5, 9, 17, 0.5, 0.4)]
+    # With use first, the small request raises an alert that the larger one takes back.
+    early = [] if events_first else [(1, 0, 5, 1, 9, 0.3, 0.2), (1, 0, 5, 9, 17, 0.5, 0.2)]
+    assert found[2] == early and found[3:] == [last, last]
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
 def test_stream_ingest_loads_a_shard_over_several_batches(spark, scratch_dir, order):
     gz, plain = "part-00003-of-00500.csv.gz", "part-00003-of-00500.csv"

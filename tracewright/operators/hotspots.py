@@ -1,5 +1,7 @@
 """Where work goes wrong: jobs held up by slow tasks, machines on which tasks fail, and jobs that slow others down."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -7,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tracewright.functions import count_where, in_window, pct, seconds
 from tracewright.operators.quantiles import exact_percentiles
-from tracewright.schema import EVICT, FAILURE_EVENTS, FINISH, HOUR, LOST, SCHEDULE, TIME_AFTER
+from tracewright.schema import EVICT, FAILURE_EVENTS, FINISH, LOST, SCHEDULE, TIME_AFTER
 from tracewright.sources.stored import store
 
 TASK = ["job_id", "task_index"]
-BLOCK = 4_000_000
+CELL = 600_000_000  # ten minutes, about two measurements
 
 
 def job_stragglers(task_events: DataFrame) -> DataFrame:
@@ -62,45 +64,63 @@ def machine_failure_hotspots(task_events: DataFrame) -> DataFrame:
 
 
 def busiest_neighbours(rows: pd.DataFrame) -> pd.DataFrame:
-    """For each judged row of one machine: the row of another job with the largest CPU rate while it ran.
+    """For each judged row: the row of another job in its machine's cell with the largest CPU rate while it ran.
 
-    ``rows`` has ``row, job_id, start_time, end_time, cpu_rate, judged``. Candidates are tried from the busiest on, many at
-    a time, and rows that have found theirs drop out; on a shared machine most find it among the first few.
+    ``rows`` has ``row, machine_id, cell, job_id, start_time, end_time, cpu_rate, judged``. Every judged row tries its cell's rows from
+    the busiest on, all cells at once, until one fits; on a shared machine most find theirs among the first few.
     """
-    others = rows[rows.cpu_rate.notna()].sort_values(["cpu_rate", "job_id"], ascending=[False, True])
-    start, end, job, rate = (others[c].to_numpy() for c in ("start_time", "end_time", "job_id", "cpu_rate"))
+    rows = rows.assign(cell=rows.groupby(["machine_id", "cell"]).ngroup())
+    others = rows[rows.cpu_rate.notna()].sort_values(["cell", "cpu_rate", "job_id"], ascending=[True, False, True])
+    cell, start, end, job, rate = (others[c].to_numpy() for c in ("cell", "start_time", "end_time", "job_id", "cpu_rate"))
     own = rows[rows.judged]
-    own_start, own_end, own_job = (own[c].to_numpy() for c in ("start_time", "end_time", "job_id"))
-    found = np.full(len(own), -1)
-    open_rows, at, step = np.arange(len(own)), 0, 16
-    while len(open_rows) and at < len(others):
-        upto = slice(at, at + step)
-        beside = ((start[upto] < own_end[open_rows, None]) & (end[upto] > own_start[open_rows, None])
-                  & (job[upto] != own_job[open_rows, None]))
-        hit = beside.any(axis=1)
-        found[open_rows[hit]] = at + beside[hit].argmax(axis=1)
-        open_rows, at = open_rows[~hit], at + step
-        step = max(min(step * 2, BLOCK // max(len(open_rows), 1)), 1)
-    hit = found >= 0
-    return pd.DataFrame({"row": own["row"].to_numpy()[hit], "rate": rate[found[hit]], "neighbour": job[found[hit]]})
+    own_row, own_cell, own_start, own_end, own_job = (
+        own[c].to_numpy() for c in ("row", "cell", "start_time", "end_time", "job_id"))
+    tried, last = (np.searchsorted(cell, own_cell, side) for side in ("left", "right"))
+    searching = np.flatnonzero(tried < last)
+    found = np.zeros(len(own), bool)
+    while len(searching):
+        at = tried[searching]
+        fits = ((start[at] < own_end[searching]) & (end[at] > own_start[searching]) & (job[at] != own_job[searching]))
+        found[searching[fits]] = True
+        searching = searching[~fits]
+        tried[searching] += 1
+        searching = searching[tried[searching] < last[searching]]
+    return pd.DataFrame({"row": own_row[found], "rate": rate[tried[found]], "neighbour": job[tried[found]]})
+
+
+def search_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Applies :func:`busiest_neighbours` to rows in the order of their cells, many at a time but each cell as a whole."""
+    waiting = []
+    for batch in filter(len, batches):
+        cells = batch[["machine_id", "cell"]]
+        unfinished = (cells == cells.iloc[-1]).all(axis=1)
+        if not unfinished.all():
+            yield busiest_neighbours(pd.concat([*waiting, batch[~unfinished]]))
+            waiting = []
+        waiting.append(batch[unfinished])
+    if waiting:
+        yield busiest_neighbours(pd.concat(waiting))
 
 
 def noisy_neighbours(task_usage: DataFrame) -> DataFrame:
     """Per job: how often other jobs' tasks are slow while it is the busiest job beside them on their machine.
 
     A measurement is slow if its cycles per instruction exceed its job's mean by over two standard deviations. ``lift``
-    compares a job's share of slow measurements with that of all. Measurements are matched machine by machine and hour by
-    hour; one that spans hours is matched in each, and the busiest of its neighbours counts. Exact repeats count once.
+    compares a job's share of slow measurements with that of all. Measurements are matched within ten minutes of
+    a machine; one that spans several such cells is matched in each, and the busiest of its neighbours counts. Exact
+    repeats count once.
     """
     cpi = F.col("cycles_per_instruction")
     rows = store(task_usage.where("end_time > start_time").dropDuplicates()
                  .select("job_id", "machine_id", "start_time", "end_time", "cpu_rate", "cycles_per_instruction")
                  .withColumn("row", F.monotonically_increasing_id()))
     usual = rows.groupBy("job_id").agg((F.avg(cpi) + 2 * F.stddev_pop(cpi) + 1e-9).alias("limit"))
-    hour = F.explode(F.sequence(F.floor(F.col("start_time") / HOUR), F.floor((F.col("end_time") - 1) / HOUR)))
-    beside = (rows.select("row", "machine_id", "job_id", "start_time", "end_time", "cpu_rate",
-                          cpi.isNotNull().alias("judged"), hour.alias("hour"))
-              .groupBy("machine_id", "hour").applyInPandas(busiest_neighbours, "row long, rate double, neighbour long")
+    cell = F.explode(F.sequence(F.floor(F.col("start_time") / CELL), F.floor((F.col("end_time") - 1) / CELL)))
+    beside = (rows.where("machine_id is not null")
+              .select("row", "machine_id", "job_id", "start_time", "end_time", "cpu_rate",
+                      cpi.isNotNull().alias("judged"), cell.alias("cell"))
+              .repartition("machine_id", "cell").sortWithinPartitions("machine_id", "cell")
+              .mapInPandas(search_cells, "row long, rate double, neighbour long")
               .groupBy("row").agg(F.max(F.struct("rate", (-F.col("neighbour")).alias("job"))).alias("best")))
     judged = (rows.where(cpi.isNotNull()).join(usual, "job_id").select("row", "job_id", (cpi > F.col("limit")).alias("slow"))
               .join(beside, "row").groupBy((-F.col("best.job")).alias("neighbour"), "job_id")

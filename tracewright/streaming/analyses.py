@@ -100,6 +100,28 @@ def stream_job_state_upsert(job_events: DataFrame, dest: str, until_done: bool =
                       lambda: job_state_view(read_updates(states, dest, JOB_KEY)), until_done)
 
 
+def stream_memory_overrun_alerts(task_usage: DataFrame, task_events: DataFrame, dest: str, until_done: bool = True):
+    """Measurement windows in which a task uses more memory than it requested.
+
+    Both streams feed one query, which keeps the largest use of each window and, as a row without a window, the largest
+    request of each task. So rows may arrive in any order, and an alert goes once a request that covers it is known.
+    """
+    task = ["job_id", "task_index"]
+    keys = [*task, "machine_id", "start_time", "end_time"]
+    used = (task_usage.where("canonical_memory is not null")
+            .select(*keys, F.col("canonical_memory").alias("memory")))
+    requested = (task_events.where("memory_request is not null")
+                 .select(*task, F.col("memory_request").alias("memory")))
+    largest = used.unionByName(requested, allowMissingColumns=True).groupBy(*keys).agg(F.max("memory").alias("memory"))
+
+    def read() -> DataFrame:
+        rows = read_updates(largest, dest, keys)
+        requests = rows.where("start_time is null").select(*task, F.col("memory").alias("memory_request"))
+        return (rows.where("start_time is not null").withColumnRenamed("memory", "memory_used").join(requests, task)
+                .where("memory_used > memory_request"))
+    return run_stream(write_batches(largest, dest, "update", keys), dest, read, until_done)
+
+
 def stream_task_event_dedup(task_events: DataFrame, dest: str, until_done: bool = True):
     """Adds each distinct task event once to a clean table, whatever batch a repeat is in.
 
