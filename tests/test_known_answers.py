@@ -10,6 +10,7 @@ from tracewright import cli, schema
 from tracewright.operators import attributes, efficiency, graph, learning, lifecycle
 from tracewright.operators.components import connected_components
 from tracewright.plans import bundle, ingest, refresh, scheduling
+from tracewright.sources import list_shards
 from tracewright.schema import (EVICT, FAIL, FINISH, HOUR, KILL, MACHINE_ADD, MACHINE_REMOVE, SCHEDULE, SUBMIT,
                                 WINDOW_END, WINDOW_START)
 
@@ -195,3 +196,20 @@ def test_refresh_reports_what_new_lines_change(spark, scratch_dir):
         assert found["eviction_rate_by_priority", 2] == (0.0, 50.0)
         assert found["eviction_rate_by_priority", 7] == (None, 100.0)
         assert found["cpu_loss_all_removals", None] == (0.0, 0.0)
+    # Any job reads the extended trace through the root of both folders.
+    extended = refresh.add_shards(spark, root, spark.read.parquet(f"{root}/shard_lines.parquet"))
+    assert rows_of(scheduling.eviction_rate_by_priority(spark, extended)) == [(2, 1, 2, 50.0), (7, 1, 1, 100.0)]
+    assert scheduling.eviction_rate_by_priority(spark, root).count() == 1
+
+
+def test_shards_are_listed_from_folders_or_the_column(spark, scratch_dir):
+    events = task_events(spark, [(1, 1, 0, SUBMIT, 2, 0, None, "u", shard) for shard in (3, 4, 4, 12)])
+    events.write.parquet(f"{scratch_dir}/file/task_events.parquet")
+    events.write.partitionBy("shard").parquet(f"{scratch_dir}/folders/task_events.parquet")
+    for root in ("file", "folders"):
+        assert list_shards(spark, f"{scratch_dir}/{root}", "task_events") == [3, 4, 12]
+        spark.conf.set("spark.tracewright.shards", "4-11")
+        try:
+            assert list_shards(spark, f"{scratch_dir}/{root}", "task_events") == [4]
+        finally:
+            spark.conf.unset("spark.tracewright.shards")

@@ -2,7 +2,7 @@
 
     python -m tracewright [JOB] [--root TABLES] [--out FOLDER] [--shards FIRST-LAST]
 
-``--root`` names the folder holding the trace tables (``<name>.parquet``).
+``--root`` names the folder holding the trace tables (``<name>.parquet``), or several with commas between.
 Without a job or a root, the session settings ``spark.tracewright.job`` and
 ``spark.tracewright.root`` are used, so a job configured through
 ``spark-submit --conf`` runs with no arguments at all. ``--out`` sets the output
@@ -14,9 +14,9 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from tracewright.plans import (approximate, attributes, bundle, efficiency, export, graph, hygiene,
-                               ingest, learning, lifecycle, machines, refresh, scheduling, state,
-                               timeline, usage)
+from tracewright.plans import (approximate, attributes, bundle, efficiency, export, graph, hotspots, hygiene,
+                               ingest, interruptions, learning, lifecycle, machines, refresh, scheduling,
+                               sizing, state, timeline, usage)
 from tracewright.plans.common import run_dest
 from tracewright.sources.sinks import OUTPUT_CONF
 from tracewright.sources.tables import SHARDS_CONF
@@ -24,7 +24,8 @@ from tracewright.sources.tables import SHARDS_CONF
 JOB_CONF = "spark.tracewright.job"
 ROOT_CONF = "spark.tracewright.root"
 _MODULES = (machines, scheduling, usage, lifecycle, hygiene, timeline, attributes, ingest, state,
-            graph, approximate, export, bundle, learning, efficiency, refresh)
+            graph, approximate, export, bundle, learning, efficiency, interruptions, sizing,
+            hotspots, refresh)
 
 
 def jobs() -> dict:

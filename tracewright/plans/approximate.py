@@ -4,7 +4,7 @@ heavy hitters and a sampled eviction rate."""
 from pyspark.sql import DataFrame, SparkSession
 
 from tracewright.operators import approximate as ops
-from tracewright.sources import read_table
+from tracewright.sources import list_shards, read_table
 
 
 def approx_distinct_tasks_by_class(spark: SparkSession, root: str) -> DataFrame:
@@ -24,5 +24,4 @@ def approx_top_users_by_events(spark: SparkSession, root: str) -> DataFrame:
 
 def sampled_eviction_rate_by_priority(spark: SparkSession, root: str) -> DataFrame:
     te = read_table(spark, root, "task_events", ["priority", "event_type", "shard"])
-    shards = [r["shard"] for r in te.select("shard").distinct().collect()]
-    return ops.sampled_eviction_rate_by_priority(te, shards).orderBy("priority")
+    return ops.sampled_eviction_rate_by_priority(te, list_shards(spark, root, "task_events")).orderBy("priority")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tracewright.operators import machines, scheduling, usage
 from tracewright.plans.common import publish, run_dest
 from tracewright.plans.ingest import load_shards
-from tracewright.sources import read_table, table_path
+from tracewright.sources import read_table
 
 TABLES = ("machine_events", "job_events", "task_events", "task_usage")
 
@@ -30,18 +30,21 @@ def headline_figures(machine_events: DataFrame, job_events: DataFrame, task_even
     return whole
 
 
-def trace_refresh_report(spark: SparkSession, root: str) -> DataFrame:
-    """Loads the raw ``shard_lines`` in ``root`` and reports the headline figures without and with them.
+def add_shards(spark: SparkSession, root: str, lines: DataFrame) -> str:
+    """Loads raw ``lines`` as typed tables beside those in ``root``, and returns the root of both together.
 
-    The accepted lines go to typed tables of their own, in a new folder for each run, and extend the
-    tables in ``root`` without changing them, so running again adds no line twice.
+    Every job takes that root and so sees the extended trace. The lines go to a new folder for each run, and the tables
+    in ``root`` stay as they are, so running again adds no line twice.
     """
     loaded = run_dest(spark, "refresh")
-    load_shards(read_table(spark, root, "shard_lines"), loaded)
-    before = {name: read_table(spark, root, name) for name in TABLES}
-    # A table that got no new row has no files to tell its schema.
-    after = {name: table.unionByName(spark.read.schema(table.schema).parquet(table_path(loaded, name))
-                                     .select(table.columns)) for name, table in before.items()}
+    load_shards(lines, loaded)
+    return f"{root},{loaded}"
+
+
+def trace_refresh_report(spark: SparkSession, root: str) -> DataFrame:
+    """Adds the raw ``shard_lines`` in ``root`` to its tables and reports the headline figures before and after."""
+    extended = add_shards(spark, root, read_table(spark, root, "shard_lines"))
+    before, after = ({name: read_table(spark, folder, name) for name in TABLES} for folder in (root, extended))
     keys = ["report", "group_value"]
     report = (headline_figures(**before).withColumn("state", F.lit("before"))
               .unionByName(headline_figures(**after).withColumn("state", F.lit("after")))
