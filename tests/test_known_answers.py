@@ -202,6 +202,20 @@ def test_refresh_reports_what_new_lines_change(spark, scratch_dir):
     assert scheduling.eviction_rate_by_priority(spark, root).count() == 1
 
 
+def test_refresh_extends_a_table_without_shards(spark, scratch_dir):
+    root = f"{scratch_dir}/trace"
+    machine_events(spark, [(1, 1, MACHINE_ADD, 0.5, 0.5)]).drop("shard").write.parquet(f"{root}/machine_events.parquet")
+    for name, rows in (("job_events", spark.createDataFrame([], with_shard(schema.JOB_EVENTS))),
+                       ("task_events", task_events(spark, [])), ("task_usage", task_usage(spark, []))):
+        rows.write.parquet(f"{root}/{name}.parquet")
+    # A made-up new line: the machine is removed.
+    spark.createDataFrame([(0, "machine_events", "part-00000-of-00001.csv.gz", 1, "20,1,1,p,0.5,0.5")],
+                          "line_id long, source_table string, file_name string, line_number long, line string"
+                          ).write.parquet(f"{root}/shard_lines.parquet")
+    found = {r.report: (r.value_before, r.value_after) for r in refresh.trace_refresh_report(spark, root).collect()}
+    assert found["cpu_loss_all_removals"] == (0.0, 100.0)
+
+
 def test_shards_are_listed_from_folders_or_the_column(spark, scratch_dir):
     events = task_events(spark, [(1, 1, 0, SUBMIT, 2, 0, None, "u", shard) for shard in (3, 4, 4, 12)])
     events.write.parquet(f"{scratch_dir}/file/task_events.parquet")
