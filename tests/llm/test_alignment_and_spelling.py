@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from tracewright.llm import alignment, spelling
 from tracewright.llm.pieces import MODEL_FILE
 from tracewright.llm.token_counts import TOKENIZER_FILE
+from tracewright.sources import store
 
 PATHS = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (TOKENIZER_FILE, MODEL_FILE)]
 PARTS = ["a", "b", "the", "Word", " ", " ", "  ", "\n", "\t", "é", "日本", "😀", "▁", "Ａ", "\x00", "\x1c", "\x85",
@@ -103,3 +104,15 @@ def test_chains_of_forms_are_followed_to_the_end(spark):
 @pytest.mark.parametrize("rows", [[], [(None,)]])
 def test_no_words_give_an_empty_table(spark, rows):
     assert spelling.spelling_variants(spark.createDataFrame(rows, "text string")).collect() == []
+
+
+def test_each_chunk_is_read_on_its_own(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(alignment, "store", lambda df, **options: written.append(store(df, **options)) or written[-1])
+    monkeypatch.setattr(alignment, "CHUNK_CHARACTERS", 50)
+    texts = ["some words of a text"] * 30
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").coalesce(1)
+    found = {tuple(r)[1:] for r in alignment.align_tokens(docs, *PATHS).collect()}
+    assert len(found) == 1
+    # As many files as chunks, so that no reader holds several.
+    assert len(written[0].inputFiles()) == written[0].count() > 5

@@ -8,6 +8,8 @@ where tokens of both end lies a group of tokens that say the same.
 No token reaches across the start of a word, so each distinct word of a chunk of documents is
 encoded and aligned once, many words at a time. A chunk is stored as arrays of numbers, so that its
 texts needn't be read again once the pairs of linked tokens have been counted over all documents.
+The long arrays are stored as bytes and each chunk in a file of its own: Spark reads many rows of a file at
+once, and would hold every number of a nested array together with its levels.
 """
 
 import hashlib
@@ -31,6 +33,8 @@ CHUNK_CHARACTERS = 8_000_000
 # The most frequent pairs, whose counts every task gets; the counts of the others are joined.
 HEAD_PAIRS = 1 << 21
 NUMBERS = ["n_a", "n_b", "n_groups", "n_links"]
+# Arrays of 32-bit numbers that are stored as bytes.
+PACKED = ["doc_words", "words", "word_links", "links"]
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -189,9 +193,9 @@ def align_chunk(aligner: Aligner, ids: pa.Array, texts: pa.Array) -> dict[str, p
         holders[distinct(gather(links, starts[once], numbers[once, 3]), seen_pairs)] += 1
     row = {"doc_id": lists(ids, [len(ids)]), "groups_sha256": lists(digests, [len(ids)])}
     row |= {name: lists(totals[:, i], [len(ids)]) for i, name in enumerate(NUMBERS)}
-    flat = {"doc_words": np.array([*map(len, words)], np.int32), "words": np.concatenate([np.zeros(0, np.int32), *words]),
-            "word_links": numbers[:, 3].astype(np.int32), "links": links.astype(np.int32), "pairs": pairs, "holders": holders}
-    return row | {name: lists(values, [len(values)]) for name, values in flat.items()}
+    flat = [[*map(len, words)], np.concatenate([np.zeros(0, np.int32), *words]), numbers[:, 3], links]
+    row |= {name: pa.array([np.asarray(values, np.int32).tobytes()]) for name, values in zip(PACKED, flat)}
+    return row | {"pairs": lists(pairs, [len(pairs)]), "holders": lists(holders, [len(pairs)])}
 
 
 def aligned_chunks(docs: DataFrame, tokenizer_path: str, model_path: str) -> DataFrame:
@@ -213,7 +217,7 @@ def aligned_chunks(docs: DataFrame, tokenizer_path: str, model_path: str) -> Dat
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, (
         f"doc_id array<{id_type}>, groups_sha256 array<string>, n_a array<long>, n_b array<long>, n_groups array<long>, "
-        "n_links array<long>, doc_words array<int>, words array<int>, word_links array<int>, links array<int>, "
+        "n_links array<long>, doc_words binary, words binary, word_links binary, links binary, "
         "pairs array<long>, holders array<long>"))
 
 
@@ -244,7 +248,7 @@ def align_tokens(docs: DataFrame, tokenizer_path: str, model_path: str, head_pai
     Null and empty texts, and texts that either vocabulary doesn't give back byte for byte, have zeros and an empty
     digest. Repeated rows stay repeated, each counting as a document; other columns are ignored.
     """
-    chunks = store(aligned_chunks(docs, tokenizer_path, model_path))
+    chunks = store(aligned_chunks(docs, tokenizer_path, model_path), maxRecordsPerFile=1)
     counts = store(pair_counts(chunks))
     head = counts.orderBy(F.desc("n"), "pair").limit(head_pairs).orderBy("pair").toArrow()
     known = docs.sparkSession.sparkContext.broadcast([head[name].to_numpy() for name in ("pair", "n", "best")])
@@ -253,9 +257,10 @@ def align_tokens(docs: DataFrame, tokenizer_path: str, model_path: str, head_pai
         pair, n, best = known.value
         for batch in batches:
             for i in range(len(batch)):
-                row = {name: batch.column(name)[i].values for name in batch.schema.names}
-                doc_words, words, word_links, links, pairs = (
-                    row[name].to_numpy() for name in ("doc_words", "words", "word_links", "links", "pairs"))
+                row = {name: batch.column(name)[i].values for name in ("doc_id", *NUMBERS, "groups_sha256", "pairs")}
+                doc_words, words, word_links, links = (
+                    np.frombuffer(batch.column(name)[i].as_buffer(), np.int32) for name in PACKED)
+                pairs = row["pairs"].to_numpy()
                 at = np.searchsorted(pair, pairs)
                 at[at == len(pair)] = 0
                 found = pair[at] == pairs if len(pair) else np.zeros(len(pairs), bool)
