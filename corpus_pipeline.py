@@ -64,9 +64,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, as the vocabulary's own library gives them."""
+    """The best segmentations of each document by score, and its token ids as the vocabulary's own library gives them."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE)
-    return (pieces.token_ids(docs.select("doc_id", "lang", "source", "text"), path)
+    return (pieces.encode_texts(docs.select("doc_id", "lang", "source", "text"), path, text_size=pieces.PART_SIZE, with_ids=True)
             .withColumn("n_pieces", F.size("ids")))
 
 

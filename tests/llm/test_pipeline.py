@@ -1,11 +1,14 @@
 """The corpus pipeline: its stages drop what they should and keep the rest."""
 
+import os
 import random
 
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
+from tracewright.llm import pieces
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -85,3 +88,13 @@ def test_a_text_in_three_languages_stays(spark, scratch_dir):
 def test_an_empty_table_stays_empty(spark, scratch_dir):
     assert run_stages(spark, scratch_dir, []) == []
     assert corpus_pipeline.run(spark, scratch_dir).collect() == []
+
+
+def test_documents_get_their_best_segmentations_and_the_ids_of_the_library(spark, scratch_dir):
+    rows = [(1, "The quick brown fox jumps over it"), (2, None), (3, ""), (4, "The  end\n of é😀"), (4, "The end")]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], COLUMNS).coalesce(1)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE)
+    found = corpus_pipeline.encode_pieces(spark, docs, scratch_dir).collect()
+    assert [r.segmentations for r in found] == [r.segmentations for r in pieces.encode_texts(docs, path).collect()]
+    assert len(found[0].segmentations) == 2 and found[0].segmentations[0].score > found[0].segmentations[1].score
+    assert [r.ids for r in found] == SentencePieceProcessor(model_file=path).encode([t or "" for _, t in rows])

@@ -19,7 +19,7 @@ import math
 import os
 import re
 from array import array
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,8 @@ ZIPF_SHIFT = 2.7
 BATCH_SIZE = 1_000_000
 # Characters that are read together before they are encoded.
 TEXT_SIZE = 30_000_000
+# The same where memory is scarce.
+PART_SIZE = 8_000_000
 # Stretches that no piece reaches across: pieces have spaces at their start only, and no line ends.
 UNIT = re.compile(r" *[^ \n]+| +|\n")
 # A space and what follows, up to the next space that has no white space, nor the mark for it, before it.
@@ -199,16 +201,39 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, model_path: str, n: int = BEST) -> DataFrame:
+def library_ids(processor: SentencePieceProcessor, texts: list[str]) -> pa.ListArray:
+    """The ids that the sentencepiece library gives for each text, encoding each distinct word once."""
+    # Of the texts only the numbers of their words are held.
+    index, split = {}, []
+    for text in texts:
+        words = WORD.findall(f" {text}") if text else []
+        split.append(np.fromiter((index.setdefault(word, len(index)) for word in words), np.int32, len(words)))
+    # The library puts the first space there itself, but not before an empty text.
+    space = [processor.piece_to_id("▁")]
+    ids, lengths = array("i"), np.empty(len(index), np.int64)
+    for at, word in enumerate(index):
+        found = processor.encode(word[1:]) or space
+        ids.extend(found)
+        lengths[at] = len(found)
+    ids, starts = np.asarray(ids), np.cumsum(lengths) - lengths
+    columns = [gather(ids, starts[at], lengths[at]) for at in split]
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, columns)]), pa.int32()),
+                                    pa.array(np.concatenate([np.zeros(0, np.int32), *columns]), pa.int32()))
+
+
+def encode_texts(docs: DataFrame, model_path: str, n: int = BEST, text_size: int = TEXT_SIZE,
+                 with_ids: bool = False) -> DataFrame:
     """``docs`` without ``text`` and with ``segmentations``, its ``n`` best ones by score.
 
     Each has a ``score`` and its piece ``ids``. A null text counts as empty and has a single
-    segmentation without pieces. Repeated rows stay repeated.
+    segmentation without pieces. Repeated rows stay repeated. ``with_ids`` adds ``ids`` as :func:`token_ids` does.
+    About ``text_size`` characters are read together: fewer take less memory and more time.
     """
     model = docs.sparkSession.sparkContext.broadcast(read_model(model_path))
-    kept = [c for c in docs.columns if c not in ("text", "segmentations")]
+    added = ["segmentations", "ids"] if with_ids else ["segmentations"]
+    kept = [c for c in docs.columns if c not in ("text", *added)]
 
-    def arrow(rows, found):
+    def arrow(rows, found, own):
         ids = [ids for doc in found for _, ids in doc]
         lists = pa.ListArray.from_arrays(
             pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(np.concatenate(ids)))
@@ -216,59 +241,50 @@ def encode_texts(docs: DataFrame, model_path: str, n: int = BEST) -> DataFrame:
         column = pa.ListArray.from_arrays(
             pa.array(np.cumsum([0, *map(len, found)]), pa.int32()),
             pa.StructArray.from_arrays([scores, lists], ["score", "ids"]))
-        return pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), column], [*kept, "segmentations"])
+        return pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), column, *own], [*kept, *added])
 
     def run(batches):
-        vocabulary = Vocabulary(model.value)
+        vocabulary, processor = Vocabulary(model.value), SentencePieceProcessor(model_proto=model.value)
         for batch in batches:
             sizes = np.cumsum(pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
-            for part in np.split(np.arange(len(batch)), np.searchsorted(sizes, np.arange(TEXT_SIZE, sizes[-1], TEXT_SIZE))):
+            for part in np.split(np.arange(len(batch)), np.searchsorted(sizes, np.arange(text_size, sizes[-1], text_size))):
                 texts = [text or "" for text in batch.column("text").take(pa.array(part)).to_pylist()]
+                own = [library_ids(processor, texts)] if with_ids else []
                 units = Units(texts, vocabulary)
                 found, size = [], 0
                 for at, text in zip(part.tolist(), texts):
                     found.append(encode(text, units, n))
                     size += sum(len(ids) for _, ids in found[-1])
                     if size >= BATCH_SIZE or at == part[-1]:
-                        yield arrow(batch.slice(at + 1 - len(found), len(found)), found)
+                        start = at + 1 - len(found)
+                        yield arrow(batch.slice(start, len(found)), found,
+                                    [ids.slice(start - part[0], len(found)) for ids in own])
                         found, size = [], 0
 
     columns = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept]
-    return docs.mapInArrow(run, ", ".join([*columns, "segmentations array<struct<score: double, ids: array<int>>>"]))
+    columns += ["segmentations array<struct<score: double, ids: array<int>>>", "ids array<int>"][:len(added)]
+    return docs.mapInArrow(run, ", ".join(columns))
 
 
 def token_ids(docs: DataFrame, model_path: str) -> DataFrame:
     """``docs`` without ``text`` and with the ``ids`` that the sentencepiece library gives for it.
 
-    Each distinct word of a batch is encoded once. A null or empty text has no ids. Repeated rows stay repeated.
+    A null or empty text has no ids. Repeated rows stay repeated.
     """
     model = docs.sparkSession.sparkContext.broadcast(read_model(model_path))
     kept = [c for c in docs.columns if c not in ("text", "ids")]
 
     def run(batches):
         processor = SentencePieceProcessor(model_proto=model.value)
-        space = [processor.piece_to_id("▁")]
         for batch in batches:
             sizes = np.cumsum(pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
-            cuts = np.searchsorted(sizes, np.arange(TEXT_SIZE, sizes[-1], TEXT_SIZE)) + 1
-            for rows in np.split(np.arange(len(batch)), cuts):
-                split = [WORD.findall(f" {text}") if text else []
-                         for text in batch.column("text").take(pa.array(rows, pa.int64())).to_pylist()]
-                words = [*set().union(*split)]
-                index = dict(zip(words, range(len(words))))
-                # The library puts the first space there itself, but not before an empty text.
-                found = [ids or space for ids in processor.encode([word[1:] for word in words], num_threads=1)]
-                lengths = np.fromiter(map(len, found), np.int64, len(found))
-                ids = np.fromiter((i for own in found for i in own), np.int32, lengths.sum())
-                starts, columns = np.cumsum(lengths) - lengths, []
-                for own in split:
-                    at = np.fromiter(map(index.__getitem__, own), np.int64, len(own))
-                    columns.append(gather(ids, starts[at], lengths[at]))
-                if len(rows):
-                    column = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, columns)]), pa.int32()),
-                                                      pa.array(np.concatenate(columns), pa.int32()))
-                    part = batch.slice(int(rows[0]), len(rows))
-                    yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), column], [*kept, "ids"])
+            cuts = np.searchsorted(sizes, np.arange(PART_SIZE, sizes[-1], PART_SIZE)) + 1
+            for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
+                if start < end:
+                    part = batch.slice(start, end - start)
+                    yield pa.RecordBatch.from_arrays(
+                        [*(part.column(c) for c in kept), library_ids(processor, part.column("text").to_pylist())],
+                        [*kept, "ids"])
 
     columns = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept]
     return docs.mapInArrow(run, ", ".join([*columns, "ids array<int>"]))
