@@ -2,9 +2,11 @@
 
 import gzip
 import os
+import time
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tracewright import cli, schema
 from tracewright.operators import attributes, efficiency, graph, learning, lifecycle
@@ -52,6 +54,25 @@ def test_constraints_compare_plain_numbers_only(spark):
     assert rows_of(attributes.unsatisfiable_constraint_tasks(wants, values, machines)) == [(2, 0, 1), (3, 0, 2)]
 
 
+def test_constraints_of_many_values_are_looked_up(spark):
+    n = 100_000
+    # Machine i has a value of its own under "a" and the last digit of i under "b"; task i wants that value and a digit over 5.
+    machines = spark.range(n).select(F.col("id").alias("machine_id"))
+    pairs = F.array(F.struct(F.lit("a").alias("k"), F.concat(F.lit("v"), "id").alias("v"), F.lit(0).alias("op")),
+                    F.struct(F.lit("b").alias("k"), (F.col("id") % 10).cast("string").alias("v"), F.lit(2).alias("op")))
+    rows = spark.range(n).select("id", F.inline(pairs))
+    values = rows.select(F.lit(0).cast("long").alias("time"), F.col("id").alias("machine_id"), F.col("k").alias("attribute_name"),
+                         F.col("v").alias("attribute_value"), F.lit(0).alias("attribute_deleted"))
+    wants = rows.select(F.lit(0).cast("long").alias("time"), F.col("id").alias("job_id"), F.lit(0).alias("task_index"),
+                        F.col("op").alias("comparison_operator"), F.col("k").alias("attribute_name"),
+                        F.when(F.col("k") == "b", "5").otherwise(F.col("v")).alias("attribute_value"))
+    start = time.monotonic()
+    found = attributes.unsatisfiable_constraint_tasks(wants, values, machines)
+    assert tuple(found.selectExpr("count(*)", "count_if(job_id % 10 <= 5 and constraints = 2)").first()) == (60_000, 60_000)
+    # Comparing every value with every machine takes minutes.
+    assert time.monotonic() - start < 60
+
+
 def test_a_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(900, 900), (901, None)], "a long, b long")
     found = connected_components(links, "a", "b").collect()

@@ -6,10 +6,10 @@ pair is absent. A constraint is (operator, name, value): 0 equal text,
 1 numerically less, 2 numerically greater, 3 not equal or absent (with a null
 value: absent).
 
-Constraints are evaluated once per distinct predicate and per distinct set of
+Constraints are counted once per distinct predicate and checked once per distinct set of
 predicates, never per task and machine: tasks of a job usually share their
-constraints, so the work grows with the variety of constraints and with the
-number of machines carrying an attribute, not with the size of the logs.
+constraints. A set is checked against the machines that meet its rarest predicate, and only
+where the counts leave it open.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -82,19 +82,12 @@ def _numeric_counts(snap: DataFrame, thresholds: DataFrame) -> DataFrame:
             .dropDuplicates(["attribute_name", "attribute_value"]))
 
 
-def constraint_matching_machines(task_constraints: DataFrame, machine_attributes: DataFrame,
-                                 machine_events: DataFrame) -> DataFrame:
-    """For each distinct task constraint, how many machines satisfy it.
+def _matching_machines(preds: DataFrame, snap: DataFrame, total: int) -> DataFrame:
+    """How many of ``total`` machines satisfy each distinct (operator, name, value) predicate.
 
-    Counts are computed per distinct (operator, name, value) predicate from
-    per-(name, value) and per-name machine counts, then joined back to the
-    constraints. ``machines`` of operator 3 is the machine total minus the
-    machines that break it.
+    The counts follow from per-(name, value) and per-name machine counts. ``machines`` of operator 3 is the
+    machine total minus the machines that break it.
     """
-    machines, snap = _machines_and_attributes(machine_events, machine_attributes)
-    total = machines.agg(F.count(F.lit(1))).scalar()
-    constraints = task_constraints.select("job_id", "task_index", *PRED).distinct()
-    preds = constraints.select(*PRED).distinct()
     per_value = (snap.where(F.col("attribute_value").isNotNull())
                  .groupBy("attribute_name", "attribute_value")
                  .agg(F.count(F.lit(1)).alias("with_value")))
@@ -105,32 +98,55 @@ def constraint_matching_machines(task_constraints: DataFrame, machine_attributes
     op = F.col("comparison_operator")
     with_value = F.coalesce(F.col("with_value"), F.lit(0))
     with_name = F.coalesce(F.col("with_name"), F.lit(0))
-    counted = (preds
-               .join(per_value, ["attribute_name", "attribute_value"], "left")
-               .join(per_name, "attribute_name", "left")
-               .join(numeric, ["attribute_name", "attribute_value"], "left")
-               .select(*PRED, F.when(op == EQUAL, with_value)
-                       .when(op == LESS, F.coalesce(F.col("below"), F.lit(0)))
-                       .when(op == GREATER, F.coalesce(F.col("above"), F.lit(0)))
-                       .when(op == NOT_EQUAL,
-                             F.when(F.col("attribute_value").isNull(), total - with_name)
-                             .otherwise(total - with_value))
-                       .cast("bigint").alias("machines")))
+    return (preds
+            .join(per_value, ["attribute_name", "attribute_value"], "left")
+            .join(per_name, "attribute_name", "left")
+            .join(numeric, ["attribute_name", "attribute_value"], "left")
+            .select(*PRED, F.when(op == EQUAL, with_value)
+                    .when(op == LESS, F.coalesce(F.col("below"), F.lit(0)))
+                    .when(op == GREATER, F.coalesce(F.col("above"), F.lit(0)))
+                    .when(op == NOT_EQUAL,
+                          F.when(F.col("attribute_value").isNull(), total - with_name)
+                          .otherwise(total - with_value))
+                    .cast("bigint").alias("machines")))
+
+
+def constraint_matching_machines(task_constraints: DataFrame, machine_attributes: DataFrame,
+                                 machine_events: DataFrame) -> DataFrame:
+    """For each distinct task constraint, how many machines satisfy it.
+
+    Counts are computed per distinct predicate, then joined back to the constraints.
+    """
+    machines, snap = _machines_and_attributes(machine_events, machine_attributes)
+    total = machines.agg(F.count(F.lit(1))).scalar()
+    constraints = task_constraints.select("job_id", "task_index", *PRED).distinct()
+    counted = _matching_machines(constraints.select(*PRED).distinct(), snap, total)
     c, k = constraints.alias("c"), counted.alias("k")
     return c.join(k, [F.col(f"c.{x}").eqNullSafe(F.col(f"k.{x}")) for x in PRED]).select(
         "job_id", "task_index", *[F.col(f"c.{x}") for x in PRED], "machines")
 
 
+def _satisfies(attributes, pred):
+    """Whether a machine with this map of attributes satisfies a predicate."""
+    op, wanted = pred["comparison_operator"], pred["attribute_value"]
+    value = F.try_element_at(attributes, pred["attribute_name"])
+    present = F.coalesce(F.map_contains_key(attributes, pred["attribute_name"]), F.lit(False))
+    return F.coalesce(F.when(op == EQUAL, value == wanted)
+                      .when(op == LESS, as_number(value) < as_number(wanted))
+                      .when(op == GREATER, as_number(value) > as_number(wanted))
+                      .when(op == NOT_EQUAL, F.when(wanted.isNull(), ~present).otherwise(~value.eqNullSafe(wanted))),
+                      F.lit(False))
+
+
 def unsatisfiable_constraint_tasks(task_constraints: DataFrame, machine_attributes: DataFrame,
                                    machine_events: DataFrame) -> DataFrame:
     """Tasks whose constraints no single machine satisfies all at once.
 
-    Tasks are grouped by their set of distinct predicates, and each distinct
-    set is checked once, against one machine of each attribute profile. A set with operators 0-2 ("positive") finds the
-    machines meeting all of them by joining each predicate with the machines
-    that carry its attribute, then removes machines that break one of its
-    operator-3 predicates. A set of operator-3 predicates only is satisfiable
-    unless every machine breaks one of them.
+    Tasks are grouped by their set of distinct predicates. The number of machines that satisfy each predicate
+    settles most sets: one that no machine satisfies makes its set unsatisfiable, and a set whose predicates together
+    exclude fewer machines than there are is satisfiable. Any other set is checked whole against the machines that
+    satisfy the rarest of its predicates with operators 0-2, found by value or by comparison. Without such a
+    predicate it is checked against all machines; its predicates exclude at least as many, so that is no more work.
     """
     machines, snap = _machines_and_attributes(machine_events, machine_attributes)
     constraints = task_constraints.select("job_id", "task_index", *PRED).distinct()
@@ -138,46 +154,36 @@ def unsatisfiable_constraint_tasks(task_constraints: DataFrame, machine_attribut
     snap = snap.join(constraints.select("attribute_name").distinct(), "attribute_name", "left_semi")
     profiles = snap.groupBy("machine_id").agg(
         F.array_sort(F.collect_list(F.struct("attribute_name", "attribute_value"))).alias("profile"))
-    machines = store(machines.join(profiles, "machine_id", "left")
-                     .groupBy("profile").agg(F.min("machine_id").alias("machine_id")).select("machine_id"))
-    snap = store(snap.join(machines, "machine_id", "left_semi"))
-    total = machines.agg(F.count(F.lit(1))).scalar()
-    pred = F.struct(*PRED)
+    profiles = store(machines.join(profiles, "machine_id", "left").select(F.coalesce("profile", F.array()).alias("profile"))
+                     .distinct())
+    total = profiles.count()
+    attributes = F.map_from_entries("profile").alias("attributes")
+    carried = profiles.select(attributes, F.explode("profile").alias("a")).select("attributes", "a.*")
+
     tasks = (constraints.groupBy("job_id", "task_index")
-             .agg(F.array_sort(F.collect_set(pred)).alias("preds")))
-    sets = (tasks.select("preds").distinct()
-            .withColumn("k_pos", F.size(F.filter(
-                "preds", lambda p: p["comparison_operator"] != NOT_EQUAL))))
-    members = sets.select("preds", "k_pos", F.explode("preds").alias("p")).select(
-        "preds", "k_pos", *[F.col("p").getField(c).alias(c) for c in PRED])
-
-    positive = members.where(F.col("comparison_operator") != NOT_EQUAL)
-    pos_preds = positive.select(*PRED).distinct()
-    mx, px = as_number("attribute_value"), as_number("p_value")
-    op = F.col("comparison_operator")
-    pos_sat = (pos_preds.withColumnRenamed("attribute_value", "p_value")
-               .join(snap, "attribute_name")
-               .where(((op == EQUAL) & (F.col("attribute_value") == F.col("p_value")))
-                      | ((op == LESS) & (mx < px)) | ((op == GREATER) & (mx > px)))
-               .select("comparison_operator", "attribute_name",
-                       F.col("p_value").alias("attribute_value"), "machine_id"))
-    candidates = (positive.join(pos_sat, PRED)
-                  .groupBy("preds", "k_pos", "machine_id").agg(F.count(F.lit(1)).alias("met"))
-                  .where(F.col("met") == F.col("k_pos"))
-                  .select("preds", "machine_id"))
-
-    negative = members.where(op == NOT_EQUAL).select("preds", "attribute_name",
-                                                     F.col("attribute_value").alias("p_value"))
-    breaks = (negative.join(snap, "attribute_name")
-              .where(F.col("p_value").isNull() | (F.col("attribute_value") == F.col("p_value")))
-              .select("preds", "machine_id").distinct())
-    satisfiable_pos = (candidates.join(breaks, ["preds", "machine_id"], "left_anti")
-                       .select("preds").distinct())
-    neg_only = sets.where(F.col("k_pos") == 0).select("preds")
-    satisfiable_neg = (neg_only.join(breaks.groupBy("preds")
-                                     .agg(F.count(F.lit(1)).alias("broken")), "preds", "left")
-                       .where(F.coalesce(F.col("broken"), F.lit(0)) < total)
-                       .select("preds"))
-    satisfiable = satisfiable_pos.unionByName(satisfiable_neg)
+             .agg(F.array_sort(F.collect_set(F.struct(*PRED))).alias("preds")))
+    members = (tasks.select("preds").distinct().select("preds", F.explode("preds").alias("p"))
+               .select("preds", "p.*"))
+    m, k = members.alias("m"), _matching_machines(members.select(*PRED).distinct(), carried, total).alias("k")
+    found = F.coalesce("machines", F.lit(0))
+    rarest = F.min(F.struct((F.col("m.comparison_operator") == NOT_EQUAL).alias("excludes"), found.alias("machines"),
+                            *[F.col(f"m.{x}") for x in PRED]))
+    sets = store(m.join(k, [F.col(f"m.{x}").eqNullSafe(F.col(f"k.{x}")) for x in PRED])
+                 .groupBy("preds").agg(F.min(found).alias("least"), F.sum(total - found).alias("excluded"), rarest.alias("r"))
+                 .where("least > 0").select("preds", "excluded", "r.*"))
+
+    unsure = sets.where(F.col("excluded") >= total)
+    one_by_one = unsure.where("excludes").select("preds").crossJoin(profiles.select(attributes))
+    equal = unsure.where(F.col("comparison_operator") == EQUAL).select("preds", "attribute_name", "attribute_value").join(
+        carried, ["attribute_name", "attribute_value"])
+    sign = F.when(F.col("comparison_operator") == LESS, 1).otherwise(-1)
+    compared = (unsure.where(F.col("comparison_operator").isin(LESS, GREATER))
+                .select("preds", "attribute_name", sign.alias("sign"), as_number("attribute_value").alias("limit"))
+                .join(carried.select("attributes", "attribute_name", as_number("attribute_value").alias("x")), "attribute_name")
+                .where(F.col("x") * F.col("sign") < F.col("limit") * F.col("sign")))
+    candidates = [part.select("preds", "attributes") for part in (one_by_one, equal, compared)]
+    checked = (candidates[0].unionByName(candidates[1]).unionByName(candidates[2])
+               .where(F.forall("preds", lambda pred: _satisfies(F.col("attributes"), pred))))
+    satisfiable = sets.where(F.col("excluded") < total).select("preds").unionByName(checked.select("preds").distinct())
     return (tasks.join(satisfiable, "preds", "left_anti")
             .select("job_id", "task_index", F.size("preds").cast("bigint").alias("constraints")))
