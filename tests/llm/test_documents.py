@@ -4,9 +4,11 @@ import math
 import os
 import random
 import re
+import weakref
 from itertools import combinations, product
 from zlib import crc32
 
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -161,6 +163,24 @@ def test_pieces_decode_to_the_text(spark):
     assert {r.doc_id: r.text for r in pieces.decode_texts(encoded, path).collect()} == dict(rows) | {3: ""}
 
 
+def test_words_of_one_part_are_dropped_before_the_next(vocabulary, monkeypatch):
+    held, most = weakref.WeakSet(), []
+
+    class Units(pieces.Units):
+        def __init__(self, *args):
+            held.add(self)
+            most.append(len(held))
+            super().__init__(*args)
+
+    monkeypatch.setattr(pieces, "Units", Units)
+    texts = [f"text {i} of some words" for i in range(40)] + [None, ""]
+    batch = pa.RecordBatch.from_pydict({"doc_id": [*range(42)], "text": texts})
+    found = pa.Table.from_batches(pieces.encode_batch(batch, ["doc_id"], vocabulary, 2, 100)).to_pylist()
+    assert len(most) > 5 and max(most) == 1
+    whole = pa.Table.from_batches(pieces.encode_batch(batch, ["doc_id"], vocabulary, 2, 10_000)).to_pylist()
+    assert found == whole and [r["doc_id"] for r in found] == [*range(42)]
+
+
 def test_languages_of_held_out_and_mixed_texts(spark):
     rng = random.Random(4)
     letters = {"xx": "abcdefgh", "yy": "mnopqrst", "zz": "uvwxyzij"}

@@ -19,6 +19,7 @@ import math
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -38,7 +39,7 @@ BATCH_SIZE = 1_000_000
 # Characters that are read together before they are encoded.
 TEXT_SIZE = 30_000_000
 # The same where memory is scarce.
-PART_SIZE = 8_000_000
+PART_SIZE = 1_000_000
 # Stretches that no piece reaches across: pieces have spaces at their start only, and no line ends.
 UNIT = re.compile(r" *[^ \n]+| +|\n")
 # A space and what follows, up to the next space that has no white space, nor the mark for it, before it.
@@ -221,6 +222,46 @@ def library_ids(processor: SentencePieceProcessor, texts: list[str]) -> pa.ListA
                                     pa.array(np.concatenate([np.zeros(0, np.int32), *columns]), pa.int32()))
 
 
+def parts(batch: pa.RecordBatch, text_size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in stretches with about ``text_size`` characters of ``text`` each."""
+    sizes = np.cumsum(pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
+    cuts = np.searchsorted(sizes, np.arange(text_size, sizes[-1], text_size)) + 1
+    for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
+        if start < end:
+            yield batch.slice(start, end - start)
+
+
+def encode_part(rows: pa.RecordBatch, kept: list[str], vocabulary: Vocabulary, n: int,
+                processor: SentencePieceProcessor | None) -> Iterator[pa.RecordBatch]:
+    """The ``kept`` columns of ``rows`` with ``segmentations``, and with the library's ``ids`` if its ``processor`` is given."""
+    texts = [text or "" for text in rows.column("text").to_pylist()]
+    own = [library_ids(processor, texts)] if processor else []
+    units, found, size, start = Units(texts, vocabulary), [], 0, 0
+    for end, text in enumerate(texts, 1):
+        found.append(encode(text, units, n))
+        size += sum(len(ids) for _, ids in found[-1])
+        if size >= BATCH_SIZE or end == len(texts):
+            ids = [ids for doc in found for _, ids in doc]
+            lists = pa.ListArray.from_arrays(
+                pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(np.concatenate(ids)))
+            scores = pa.array([score for doc in found for score, _ in doc], pa.float64())
+            column = pa.ListArray.from_arrays(
+                pa.array(np.cumsum([0, *map(len, found)]), pa.int32()),
+                pa.StructArray.from_arrays([scores, lists], ["score", "ids"]))
+            done = rows.slice(start, len(found))
+            yield pa.RecordBatch.from_arrays(
+                [*(done.column(c) for c in kept), column, *(ids.slice(start, len(found)) for ids in own)],
+                [*kept, "segmentations", *["ids"] * len(own)])
+            found, size, start = [], 0, end
+
+
+def encode_batch(batch: pa.RecordBatch, kept: list[str], vocabulary: Vocabulary, n: int, text_size: int,
+                 processor: SentencePieceProcessor | None = None) -> Iterator[pa.RecordBatch]:
+    """As :func:`encode_part`, part by part: what is found out about the words of one is dropped before the next."""
+    for rows in parts(batch, text_size):
+        yield from encode_part(rows, kept, vocabulary, n, processor)
+
+
 def encode_texts(docs: DataFrame, model_path: str, n: int = BEST, text_size: int = TEXT_SIZE,
                  with_ids: bool = False) -> DataFrame:
     """``docs`` without ``text`` and with ``segmentations``, its ``n`` best ones by score.
@@ -233,33 +274,11 @@ def encode_texts(docs: DataFrame, model_path: str, n: int = BEST, text_size: int
     added = ["segmentations", "ids"] if with_ids else ["segmentations"]
     kept = [c for c in docs.columns if c not in ("text", *added)]
 
-    def arrow(rows, found, own):
-        ids = [ids for doc in found for _, ids in doc]
-        lists = pa.ListArray.from_arrays(
-            pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(np.concatenate(ids)))
-        scores = pa.array([score for doc in found for score, _ in doc], pa.float64())
-        column = pa.ListArray.from_arrays(
-            pa.array(np.cumsum([0, *map(len, found)]), pa.int32()),
-            pa.StructArray.from_arrays([scores, lists], ["score", "ids"]))
-        return pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), column, *own], [*kept, *added])
-
     def run(batches):
-        vocabulary, processor = Vocabulary(model.value), SentencePieceProcessor(model_proto=model.value)
+        vocabulary = Vocabulary(model.value)
+        processor = SentencePieceProcessor(model_proto=model.value) if with_ids else None
         for batch in batches:
-            sizes = np.cumsum(pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
-            for part in np.split(np.arange(len(batch)), np.searchsorted(sizes, np.arange(text_size, sizes[-1], text_size))):
-                texts = [text or "" for text in batch.column("text").take(pa.array(part)).to_pylist()]
-                own = [library_ids(processor, texts)] if with_ids else []
-                units = Units(texts, vocabulary)
-                found, size = [], 0
-                for at, text in zip(part.tolist(), texts):
-                    found.append(encode(text, units, n))
-                    size += sum(len(ids) for _, ids in found[-1])
-                    if size >= BATCH_SIZE or at == part[-1]:
-                        start = at + 1 - len(found)
-                        yield arrow(batch.slice(start, len(found)), found,
-                                    [ids.slice(start - part[0], len(found)) for ids in own])
-                        found, size = [], 0
+            yield from encode_batch(batch, kept, vocabulary, n, text_size, processor)
 
     columns = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept]
     columns += ["segmentations array<struct<score: double, ids: array<int>>>", "ids array<int>"][:len(added)]
@@ -277,14 +296,10 @@ def token_ids(docs: DataFrame, model_path: str) -> DataFrame:
     def run(batches):
         processor = SentencePieceProcessor(model_proto=model.value)
         for batch in batches:
-            sizes = np.cumsum(pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
-            cuts = np.searchsorted(sizes, np.arange(PART_SIZE, sizes[-1], PART_SIZE)) + 1
-            for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
-                if start < end:
-                    part = batch.slice(start, end - start)
-                    yield pa.RecordBatch.from_arrays(
-                        [*(part.column(c) for c in kept), library_ids(processor, part.column("text").to_pylist())],
-                        [*kept, "ids"])
+            for part in parts(batch, PART_SIZE):
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(c) for c in kept), library_ids(processor, part.column("text").to_pylist())],
+                    [*kept, "ids"])
 
     columns = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept]
     return docs.mapInArrow(run, ", ".join([*columns, "ids array<int>"]))
